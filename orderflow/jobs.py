@@ -279,6 +279,29 @@ def container_open_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.container_open_volume(classified_backlog(_tables(spark, base_dir)))
 
 
+def weekly_delivery_load(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_RULES.as_of,
+                         method: str = DISTRIBUTED) -> DataFrame:
+    """Expected deliveries per planning path and week, from the delivery plan."""
+    planned, settings = _planned(spark, base_dir)
+    plan = delivery.restart_plan(planned, settings, as_of=as_of, method=method)
+    return delivery.weekly_delivery_load(plan)
+
+
+def exception_ageing(spark: SparkSession, base_dir: str,
+                     as_of: dt.date = DEFAULT_RULES.as_of) -> DataFrame:
+    """Open exception lines per deciding rule and sales-order age band."""
+    t = _tables(spark, base_dir)
+    settings = BacklogSettings(t.backlog_config)
+    df = classified_backlog(t, settings, best_cbm=False)
+    flagged = status.with_exception_flag(df, settings, rule_column="exception_rule")
+    return reports.exception_ageing(flagged, as_of)
+
+
+def vendor_factory_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from factory confirmation to factory finish per vendor."""
+    return reports.vendor_factory_lead_time(assemble.backlog_lines(_tables(spark, base_dir)))
+
+
 # --- feed ------------------------------------------------------------------------------------
 
 def feed_load(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

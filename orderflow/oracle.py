@@ -24,6 +24,7 @@ _SHARED: dict[str, tuple[str, str]] = {
     "PLAN_A_CONTAINER_RANK": (_PLANS, "plan_a_container_rank"),
     "PLAN_B": (_PLANS, "plan_b"),
     "PLAN_C": (_PLANS, "plan_c"),
+    "RESTART_PLAN": (_PLANS, "restart_plan"),
     "BACKLOG_DETAIL_ROWS": (_PLANS, "backlog_detail_rows"),
 }
 
@@ -71,6 +72,9 @@ _JOBS: dict[str, tuple[str, str]] = {
     "open_backlog_by_vendor_status": (_PLANS, "open_backlog_by_vendor_status"),
     "container_open_volume": (_PLANS, "container_open_volume"),
     "feed_load": (_SOURCES, "feed_load"),
+    "weekly_delivery_load": (_PLANS, "weekly_delivery_load"),
+    "exception_ageing": (_PLANS, "exception_ageing"),
+    "vendor_factory_lead_time": (_PLANS, "vendor_factory_lead_time"),
 }
 
 _TOKEN = re.compile(r"__([A-Z_]+?)__")

@@ -187,3 +187,17 @@ def restart_plan(planned: DataFrame, settings: BacklogSettings, rules: BacklogRu
     b = plan_b(planned, settings, rules, as_of, method)
     c = plan_c(planned, settings, rules, as_of, method)
     return a.unionByName(b).unionByName(c)
+
+
+def weekly_delivery_load(plan: DataFrame) -> DataFrame:
+    """Expected deliveries per planning path and week (weeks start on Monday).
+
+    Lines, unshipped volume and distinct containers per week show whether the
+    plan keeps to the weekly container capacity.
+    """
+    week = F.date_trunc("week", F.col("exp_deliv_date")).cast("date")
+    return plan.groupBy("restart_path", week.alias("delivery_week")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("unshipped").alias("unshipped_volume"),
+        F.countDistinct("container_name").alias("containers"),
+    )

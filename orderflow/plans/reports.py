@@ -27,6 +27,7 @@ from orderflow.operators.ordered import DISTRIBUTED, SortKey, rank
 from orderflow.operators.status import (
     CANONICAL,
     DELIVERED,
+    EXCEPTION,
     EXCEPTIONS,
     OPEN,
     is_unshipped,
@@ -255,3 +256,52 @@ def exception_reasons(classified_with_rule: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("amount"),
         F.countDistinct("po_item_wid").alias("po_lines"),
     )
+
+
+# Age bands of a sales order, in days from its order date: inclusive upper
+# bound and label.  Older orders fall in OLDEST_BAND.
+AGE_BANDS = [(30, "0-30"), (90, "31-90"), (180, "91-180"), (365, "181-365")]
+OLDEST_BAND = "over 365"
+
+
+def age_band(days: Column) -> Column:
+    """Band label of an age in days; 'unknown' without a date, 'future' below 0."""
+    band = F.when(days.isNull(), "unknown").when(days < 0, "future")
+    for upper, label in AGE_BANDS:
+        band = band.when(days <= upper, label)
+    return band.otherwise(OLDEST_BAND)
+
+
+def exception_ageing(flagged: DataFrame, as_of) -> DataFrame:
+    """Open exception lines per deciding rule and sales-order age band.
+
+    ``flagged`` carries ``open_closed_orders``, ``exception_flag`` and the
+    deciding ``exception_rule``.  Stale bands show exceptions nobody fixed.
+    """
+    age = F.datediff(F.lit(as_of), F.col("so_date"))
+    open_exceptions = flagged.where(
+        (F.col("exception_flag") == EXCEPTION) & (F.col("open_closed_orders") == OPEN))
+    return open_exceptions.groupBy(
+        F.col("exception_rule").alias("rule"), age_band(age).alias("age_band")
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("total_amount").alias("amount"),
+        F.min("so_date").alias("oldest_so_date"),
+    )
+
+
+def vendor_factory_lead_time(backlog: DataFrame) -> DataFrame:
+    """Days from factory confirmation to actual factory finish, per vendor.
+
+    Only lines with both dates count (calendar days, UTC).  Planners compare
+    these with the lead times the delivery plan assumes for unshipped lines.
+    """
+    lead = F.datediff(day_of("act_factory_finish_date"), day_of("confirmation_date"))
+    dated = backlog.where(F.col("confirmation_date").isNotNull()
+                          & F.col("act_factory_finish_date").isNotNull())
+    return dated.withColumn("_lead", lead).groupBy("vendor").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("_lead").alias("avg_lead_days"),
+        F.min("_lead").alias("min_lead_days"),
+        F.max("_lead").alias("max_lead_days"),
+    )
