@@ -181,29 +181,34 @@ def _planned(spark: SparkSession, base_dir: str, rules: BacklogRules = DEFAULT_R
     return delivery.planned_lines(classified, settings, rules), settings
 
 
+def _plan_input(spark: SparkSession, base_dir: str, method: str):
+    planned, settings = _planned(spark, base_dir)
+    return delivery.plan_input(planned, method), settings
+
+
 def plan_a_flag_rank(spark: SparkSession, base_dir: str, method: str = DISTRIBUTED) -> DataFrame:
     """Path-A delivery dates ranked by house-bill release only."""
-    planned, _ = _planned(spark, base_dir)
+    planned, _ = _plan_input(spark, base_dir, method)
     return delivery.plan_a(planned, rank_by=delivery.FLAG_RANK, method=method)
 
 
 def plan_a_container_rank(spark: SparkSession, base_dir: str, method: str = DISTRIBUTED) -> DataFrame:
     """Path-A delivery dates, containers released first in first out, 60 per week."""
-    planned, _ = _planned(spark, base_dir)
+    planned, _ = _plan_input(spark, base_dir, method)
     return delivery.plan_a(planned, rank_by=delivery.CONTAINER_RANK, method=method)
 
 
 def plan_b(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_RULES.as_of,
            method: str = DISTRIBUTED) -> DataFrame:
     """Path-B delivery dates from the running unshipped volume."""
-    planned, settings = _planned(spark, base_dir)
+    planned, settings = _plan_input(spark, base_dir, method)
     return delivery.plan_b(planned, settings, as_of=as_of, method=method)
 
 
 def plan_c(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_RULES.as_of,
            method: str = DISTRIBUTED) -> DataFrame:
     """Path-C delivery dates from the running unshipped volume per vendor."""
-    planned, settings = _planned(spark, base_dir)
+    planned, settings = _plan_input(spark, base_dir, method)
     return delivery.plan_c(planned, settings, as_of=as_of, method=method)
 
 
@@ -230,7 +235,7 @@ def priority_extract(spark: SparkSession, base_dir: str, method: str = DISTRIBUT
 def backlog_detail_report(spark: SparkSession, base_dir: str,
                           output_dir: str | None = None) -> DataFrame:
     """Backlog detail report, written as one CSV file with a header."""
-    report = reports.backlog_detail_report(_tables(spark, base_dir))
+    report = reports.materialized_report(reports.backlog_detail_rows(_tables(spark, base_dir)))
     publish(report, f"{resolve_output_dir(spark, output_dir)}/backlog_detail_report",
             fmt="csv", options=CSV_OPTIONS, single_file=True)
     return report
@@ -239,7 +244,7 @@ def backlog_detail_report(spark: SparkSession, base_dir: str,
 def exceptions_report(spark: SparkSession, base_dir: str,
                       output_dir: str | None = None) -> DataFrame:
     """Exceptions report, written as one CSV file with a header."""
-    report = reports.exceptions_report(_tables(spark, base_dir))
+    report = reports.materialized_report(reports.exceptions_rows(_tables(spark, base_dir)))
     publish(report, f"{resolve_output_dir(spark, output_dir)}/exceptions_report",
             fmt="csv", options=CSV_OPTIONS, single_file=True)
     return report
@@ -248,7 +253,8 @@ def exceptions_report(spark: SparkSession, base_dir: str,
 def snapshot_publish(spark: SparkSession, base_dir: str, output_dir: str | None = None,
                      user: str | None = None) -> DataFrame:
     """Publish the backlog detail report as the current stamped snapshot."""
-    report = reports.backlog_detail_report(_tables(spark, base_dir), sort=True)
+    # A table has no row order: the snapshot is published unsorted.
+    report = reports.backlog_detail_report(_tables(spark, base_dir), sort=False)
     target = f"{resolve_output_dir(spark, output_dir)}/backlog_snapshot"
     publish(with_refresh_stamp(report, user=user), target)
     return read_current(spark, target)

@@ -57,6 +57,13 @@ VOLUME_ORDER = [SortKey("carton_status_delivery_sort"), SortKey("act_factory_fin
 VOLUME_TIE_BREAK = [SortKey("po_item_wid"), SortKey("container_name"),
                     SortKey("carton_status"), SortKey("unshipped")]
 
+# Columns of the planned lines that the three paths read.
+PLAN_INPUT_COLUMNS = [
+    "po_item_wid", "container_name", "vendor", "carton_status", "restart_path",
+    "house_bill_of_lading_release_date", "arrival_port_actual_arrival_date",
+    "carton_status_delivery_sort", "act_factory_finish_date", "so_date", "unshipped",
+]
+
 
 def planned_lines(classified: DataFrame, settings: BacklogSettings,
                   rules: BacklogRules = DEFAULT_RULES, paths=(PATH_A, PATH_B, PATH_C)) -> DataFrame:
@@ -78,6 +85,20 @@ def planned_lines(classified: DataFrame, settings: BacklogSettings,
     return df.where(keep).drop("_excluded_vendor").withColumn("unshipped", unshipped)
 
 
+def plan_input(planned: DataFrame, method: str = DISTRIBUTED) -> DataFrame:
+    """The planned lines narrowed to the columns the paths read.
+
+    For the distributed method they are checkpointed: the star join behind
+    them then runs once, and the range partitioning of the ranks and running
+    sums samples and shuffles the checkpoint instead of recomputing the join.
+    """
+    narrow = planned.select(*PLAN_INPUT_COLUMNS)
+    if method != DISTRIBUTED:
+        return narrow
+    ensure_checkpoint_dir(narrow.sparkSession)
+    return narrow.checkpoint(eager=True)
+
+
 def _dates(df: DataFrame, rules: BacklogRules) -> DataFrame:
     proto = F.date_add(
         F.col("restart_date"),
@@ -176,12 +197,10 @@ def restart_plan(planned: DataFrame, settings: BacklogSettings, rules: BacklogRu
                  as_of: dt.date | None = None, method: str = DISTRIBUTED) -> DataFrame:
     """All three paths in one table; lines of path 'ERROR' are not planned.
 
-    The planned lines are checkpointed once so the three paths read them
-    without assembling the backlog again.
+    The planned lines are narrowed and checkpointed once (``plan_input``) so
+    the three paths read them without assembling the backlog again.
     """
-    if method == DISTRIBUTED:
-        ensure_checkpoint_dir(planned.sparkSession)
-        planned = planned.checkpoint(eager=True)
+    planned = plan_input(planned, method)
     a = plan_a(planned, rules, CONTAINER_RANK, method).withColumn(
         "con_rank", F.col("con_rank").cast("decimal(38,4)"))
     b = plan_b(planned, settings, rules, as_of, method)

@@ -33,6 +33,7 @@ from orderflow.operators.status import (
     is_unshipped,
 )
 from orderflow.plans.backlog import classified_backlog
+from orderflow.session import ensure_checkpoint_dir
 from orderflow.sources.tables import BacklogTables
 
 # Columns of the backlog detail and exceptions reports, in order.
@@ -150,6 +151,20 @@ def report_view(rows: DataFrame, sort: bool = True) -> DataFrame:
     return out
 
 
+def materialized_report(rows: DataFrame) -> DataFrame:
+    """The report in report order, computed once and kept in the checkpoint folder.
+
+    The 25 report columns are checkpointed before sorting, so the sort's
+    sampling pass and its shuffle read them instead of recomputing the star
+    join; the sorted result is checkpointed too, so writing the file and
+    reading the returned frame do not sort again.  Partition order of the
+    checkpoint is the report order.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    narrow = report_view(rows, sort=False).checkpoint(eager=True)
+    return report_view(narrow, sort=True).checkpoint(eager=True)
+
+
 def backlog_detail_report(t: BacklogTables, settings: BacklogSettings | None = None,
                           rules: BacklogRules = DEFAULT_RULES, sort: bool = True) -> DataFrame:
     """Open, relevant PO lines with status, container and milestone dates."""
@@ -185,6 +200,11 @@ def priority_extract(t: BacklogTables, settings: BacklogSettings | None = None,
                 .when(pd_col.isNotNull(), 1).otherwise(2))
     df = df.where(keep).select(*PRIORITY_COLUMNS[:-2], "best_cbm",
                                pd_class.alias("_pd_class"))
+    if method == DISTRIBUTED:
+        # The rank reads its input twice (distinct keys, then the rows); the
+        # narrow extract is checkpointed so the star join runs once.
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     order = [SortKey(c) for c in PRIORITY_COLUMNS[:2]] + [SortKey("_pd_class")] + [
         SortKey(c) for c in PRIORITY_COLUMNS[2:9]]
     return rank(df, order, out="priority", method=method).select(*PRIORITY_COLUMNS)
