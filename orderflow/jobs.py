@@ -19,7 +19,7 @@ from orderflow.operators.ordered import DISTRIBUTED
 from orderflow.plans import delivery, reports
 from orderflow.plans.backlog import classified_backlog
 from orderflow.session import resolve_output_dir
-from orderflow.sinks.publish import publish, read_current
+from orderflow.sinks.publish import SPREADSHEET_MAX_ROWS, publish, publish_report, read_current
 from orderflow.sinks.stamps import with_refresh_stamp
 from orderflow.sources.feed import load_feed
 from orderflow.sources.tables import BacklogTables
@@ -232,21 +232,27 @@ def priority_extract(spark: SparkSession, base_dir: str, method: str = DISTRIBUT
     return reports.priority_extract(_tables(spark, base_dir), method=method)
 
 
-def backlog_detail_report(spark: SparkSession, base_dir: str,
-                          output_dir: str | None = None) -> DataFrame:
-    """Backlog detail report, written as one CSV file with a header."""
+def backlog_detail_report(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                          max_single_file_rows: int = SPREADSHEET_MAX_ROWS) -> DataFrame:
+    """Backlog detail report, written as CSV with a header.
+
+    One file up to ``max_single_file_rows`` rows, else ordered part files.
+    """
     report = reports.materialized_report(reports.backlog_detail_rows(_tables(spark, base_dir)))
-    publish(report, f"{resolve_output_dir(spark, output_dir)}/backlog_detail_report",
-            fmt="csv", options=CSV_OPTIONS, single_file=True)
+    publish_report(report, f"{resolve_output_dir(spark, output_dir)}/backlog_detail_report",
+                   options=CSV_OPTIONS, max_single_file_rows=max_single_file_rows)
     return report
 
 
-def exceptions_report(spark: SparkSession, base_dir: str,
-                      output_dir: str | None = None) -> DataFrame:
-    """Exceptions report, written as one CSV file with a header."""
+def exceptions_report(spark: SparkSession, base_dir: str, output_dir: str | None = None,
+                      max_single_file_rows: int = SPREADSHEET_MAX_ROWS) -> DataFrame:
+    """Exceptions report, written as CSV with a header.
+
+    One file up to ``max_single_file_rows`` rows, else ordered part files.
+    """
     report = reports.materialized_report(reports.exceptions_rows(_tables(spark, base_dir)))
-    publish(report, f"{resolve_output_dir(spark, output_dir)}/exceptions_report",
-            fmt="csv", options=CSV_OPTIONS, single_file=True)
+    publish_report(report, f"{resolve_output_dir(spark, output_dir)}/exceptions_report",
+                   options=CSV_OPTIONS, max_single_file_rows=max_single_file_rows)
     return report
 
 

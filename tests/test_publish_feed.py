@@ -9,7 +9,13 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.sinks.publish import PublishError, current_version, publish, read_current
+from orderflow.sinks.publish import (
+    PublishError,
+    current_version,
+    publish,
+    publish_report,
+    read_current,
+)
 from orderflow.sinks.stamps import format_refresh_time, with_refresh_stamp
 from orderflow.sources.feed import (
     FEED_COLUMNS,
@@ -71,6 +77,43 @@ def test_single_file_csv_keeps_row_order(spark, scratch):
     assert [int(x) for x in lines[1:]] == list(range(199, -1, -1))
 
 
+def _csv_rows(path):
+    parts = sorted(p for p in os.listdir(path) if p.endswith(".csv"))
+    headers, rows = [], []
+    for part in parts:
+        with open(os.path.join(path, part)) as fh:
+            lines = fh.read().splitlines()
+        if lines:
+            headers.append(lines[0])
+            rows.extend(int(x) for x in lines[1:])
+    return parts, headers, rows
+
+
+def test_report_within_the_row_bound_is_one_file(spark, scratch):
+    df = spark.range(0, 200, numPartitions=4).orderBy(F.col("id").desc()).checkpoint(eager=True)
+    path = publish_report(df, f"{scratch}/small_report", options={"header": "true"},
+                          max_single_file_rows=200)
+    parts, headers, rows = _csv_rows(path)
+    assert len(parts) == 1
+    assert headers == ["id"]
+    assert rows == list(range(199, -1, -1))
+
+
+def test_report_over_the_row_bound_is_ordered_parts(spark, scratch):
+    ordered = (spark.range(0, 200, numPartitions=3)
+               .repartitionByRange(4, F.col("id").desc())
+               .sortWithinPartitions(F.col("id").desc())
+               .checkpoint(eager=True))
+    path = publish_report(ordered, f"{scratch}/large_report", options={"header": "true"},
+                          max_single_file_rows=199)
+    parts, headers, rows = _csv_rows(path)
+    assert len(parts) == 4
+    assert set(headers) == {"id"}
+    assert rows == list(range(199, -1, -1))
+    back = read_current(spark, f"{scratch}/large_report", options={"header": "true"})
+    assert back.count() == 200
+
+
 # --- feed deliveries -------------------------------------------------------------------------
 
 def test_feed_load_takes_newest_delivery(spark, scratch):
