@@ -299,6 +299,15 @@ def weekly_delivery_load(spark: SparkSession, base_dir: str, as_of: dt.date = DE
     return delivery.weekly_delivery_load(plan)
 
 
+def plan_capacity_breaches(spark: SparkSession, base_dir: str,
+                           as_of: dt.date = DEFAULT_RULES.as_of,
+                           method: str = DISTRIBUTED) -> DataFrame:
+    """Weeks in which a planning path expects more containers than its capacity."""
+    planned, settings = _planned(spark, base_dir)
+    plan = delivery.restart_plan(planned, settings, as_of=as_of, method=method)
+    return delivery.plan_capacity_breaches(plan)
+
+
 def exception_ageing(spark: SparkSession, base_dir: str,
                      as_of: dt.date = DEFAULT_RULES.as_of) -> DataFrame:
     """Open exception lines per deciding rule and sales-order age band."""

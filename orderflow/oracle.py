@@ -73,6 +73,7 @@ _JOBS: dict[str, tuple[str, str]] = {
     "container_open_volume": (_PLANS, "container_open_volume"),
     "feed_load": (_SOURCES, "feed_load"),
     "weekly_delivery_load": (_PLANS, "weekly_delivery_load"),
+    "plan_capacity_breaches": (_PLANS, "plan_capacity_breaches"),
     "exception_ageing": (_PLANS, "exception_ageing"),
     "vendor_factory_lead_time": (_PLANS, "vendor_factory_lead_time"),
 }

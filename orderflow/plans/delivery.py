@@ -220,3 +220,35 @@ def weekly_delivery_load(plan: DataFrame) -> DataFrame:
         F.sum("unshipped").alias("unshipped_volume"),
         F.countDistinct("container_name").alias("containers"),
     )
+
+
+def plan_capacity_breaches(plan: DataFrame, rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
+    """Weeks in which a path expects more containers than it can receive.
+
+    Path A is one capacity group (``containers_per_week_a`` containers a
+    week); paths B and C are one group per vendor, whose weekly capacity is
+    the plan's ``cbm_con_cap``.  Containers are the distinct named containers
+    of the lines expected in the week (Monday-starting, from
+    ``exp_deliv_date``); lines without an expected date belong to no week.  A
+    group without a capacity setting is never reported.
+    """
+    is_a = F.col("restart_path") == PATH_A
+    per_week = (
+        plan.where(F.col("exp_deliv_date").isNotNull())
+        .select(
+            "restart_path",
+            F.when(is_a, F.lit(None).cast("string")).otherwise(F.col("vendor")).alias("vendor"),
+            F.date_trunc("week", F.col("exp_deliv_date")).cast("date").alias("delivery_week"),
+            F.when(is_a, F.lit(rules.containers_per_week_a)).otherwise(F.col("cbm_con_cap"))
+            .alias("_capacity"),
+            "container_name",
+        )
+        .groupBy("restart_path", "vendor", "delivery_week")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.countDistinct("container_name").alias("containers"),
+            F.max("_capacity").alias("weekly_capacity"),
+        )
+    )
+    return per_week.where(F.col("containers") > F.col("weekly_capacity")).withColumn(
+        "excess", F.col("containers") - F.col("weekly_capacity"))
