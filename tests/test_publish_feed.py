@@ -164,6 +164,30 @@ def test_landing_watcher_publishes_newest_delivery(spark, scratch):
     assert _rows(read_current(spark, target), "container_number") == [("CONTB",), ("CONTC",)]
 
 
+def test_landing_watcher_keeps_newer_feed_when_an_older_file_lands_late(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    now = time.time()
+    _write_delivery(landing, "feed_new.csv", ["CONTN,2022-06-01,,,,"], now - 10)
+    target = f"{scratch}/feed_table"
+    checkpoint = f"{scratch}/watch_checkpoint"
+    first = watch_feed_landing(spark, landing, target, checkpoint)
+    first.awaitTermination(120)
+    assert first.exception() is None
+    # A resent delivery from an hour earlier lands after the newer one was loaded.
+    _write_delivery(landing, "feed_resent_old.csv", ["CONTO,,,,,"], now - 3600)
+    second = watch_feed_landing(spark, landing, target, checkpoint)
+    second.awaitTermination(120)
+    assert second.exception() is None
+    assert _rows(read_current(spark, target), "container_number") == [("CONTN",)]
+    # A genuinely newer delivery still replaces the table.
+    _write_delivery(landing, "feed_newest.csv", ["CONTZ,,,,,"], now)
+    third = watch_feed_landing(spark, landing, target, checkpoint)
+    third.awaitTermination(120)
+    assert third.exception() is None
+    assert _rows(read_current(spark, target), "container_number") == [("CONTZ",)]
+
+
 # --- stamps ----------------------------------------------------------------------------------
 
 def test_refresh_time_is_us_central_text():
