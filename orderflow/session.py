@@ -32,6 +32,9 @@ def build_session(app_name: str = "orderflow", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        # Checkpoint files of a frame are removed once the frame is garbage
+        # collected, so repeated jobs do not fill the shared checkpoint folder.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
