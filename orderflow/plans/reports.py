@@ -90,11 +90,18 @@ def _report_exclusions(df: DataFrame, settings: BacklogSettings) -> DataFrame:
     return df.withColumn("_passes", passes).drop("_x_vendor", "_x_container", "_x_po")
 
 
-def backlog_detail_rows(t: BacklogTables, settings: BacklogSettings | None = None,
-                        rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
-    """Backlog detail report rows, with all backlog columns (report types applied)."""
-    settings = settings or BacklogSettings(t.backlog_config)
-    df = classified_backlog(t, settings, rules, CANONICAL, open_closed=False, best_cbm=False)
+def _detail_base(t: BacklogTables, settings: BacklogSettings,
+                 rules: BacklogRules) -> DataFrame:
+    return classified_backlog(t, settings, rules, CANONICAL, open_closed=False, best_cbm=False)
+
+
+def with_detail_membership(df: DataFrame, settings: BacklogSettings,
+                           rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
+    """Add ``_in_report``: the classified line belongs to the backlog detail report.
+
+    The destination arrival of lines that pass the exclusions is parsed
+    strictly (unreadable text fails the job) and replaces the text column.
+    """
     df = _report_exclusions(df, settings)
     passes = F.col("_passes")
     dest = F.when(passes, iso_date_strict(F.col("destination_actual_arrival_date"),
@@ -105,9 +112,17 @@ def backlog_detail_rows(t: BacklogTables, settings: BacklogSettings | None = Non
         _on_or_after_or_null(F.col("so_date"), rules.so_date_cutoff),
         _on_or_after_or_null(F.col("so_launch_date"), rules.launch_cutoff),
     ])
-    return df.where(keep).drop("_passes").select(
+    return df.withColumn("_in_report", keep).drop("_passes")
+
+
+def backlog_detail_rows(t: BacklogTables, settings: BacklogSettings | None = None,
+                        rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
+    """Backlog detail report rows, with all backlog columns (report types applied)."""
+    settings = settings or BacklogSettings(t.backlog_config)
+    df = with_detail_membership(_detail_base(t, settings, rules), settings, rules)
+    return df.where(F.col("_in_report")).select(
         *[c for c in df.columns if c not in (
-            "_passes", "confirmation_date", "act_factory_finish_date",
+            "_in_report", "confirmation_date", "act_factory_finish_date",
             "departure_port_actual_departure_date", "arrival_port_actual_departure_date")],
         day_of("confirmation_date").alias("confirmation_date"),
         day_of("act_factory_finish_date").alias("act_factory_finish_date"),
@@ -210,31 +225,39 @@ def priority_extract(t: BacklogTables, settings: BacklogSettings | None = None,
     return rank(df, order, out="priority", method=method).select(*PRIORITY_COLUMNS)
 
 
-def _stage_counts(df: DataFrame, stage: str, column: str) -> DataFrame:
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit(stage).alias("stage"), column, "n")
+def _stage_profile(t: BacklogTables, settings: BacklogSettings | None, rules: BacklogRules,
+                   column: str) -> DataFrame:
+    """Lines per ``column`` value in the assembled backlog and in the detail report.
+
+    Both stages come from one aggregate over one assembly: each line counts
+    once for 'assembled' and once more for 'report' when it belongs to the
+    report; a value with no report lines has no 'report' row.
+    """
+    settings = settings or BacklogSettings(t.backlog_config)
+    df = with_detail_membership(_detail_base(t, settings, rules), settings, rules)
+    counts = df.groupBy(column).agg(
+        F.count(F.lit(1)).alias("_assembled"),
+        F.count(F.when(F.col("_in_report"), F.lit(1))).alias("_report"),
+    )
+    stages = F.explode(F.array(
+        F.struct(F.lit("assembled").alias("stage"), F.col("_assembled").alias("n")),
+        F.struct(F.lit("report").alias("stage"), F.col("_report").alias("n")),
+    )).alias("_s")
+    return (counts.select(column, stages)
+            .where(F.col("_s.n") > 0)
+            .select(F.col("_s.stage").alias("stage"), column, F.col("_s.n").alias("n")))
 
 
 def status_profile(t: BacklogTables, settings: BacklogSettings | None = None,
                    rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
     """Lines per carton status in the assembled backlog and in the report."""
-    settings = settings or BacklogSettings(t.backlog_config)
-    assembled = classified_backlog(t, settings, rules, CANONICAL, open_closed=False,
-                                   best_cbm=False)
-    report = backlog_detail_rows(t, settings, rules)
-    return _stage_counts(assembled, "assembled", "carton_status").unionByName(
-        _stage_counts(report, "report", "carton_status"))
+    return _stage_profile(t, settings, rules, "carton_status")
 
 
 def order_type_profile(t: BacklogTables, settings: BacklogSettings | None = None,
                        rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
     """Lines per order-type index in the assembled backlog and in the report."""
-    settings = settings or BacklogSettings(t.backlog_config)
-    assembled = classified_backlog(t, settings, rules, CANONICAL, open_closed=False,
-                                   best_cbm=False)
-    report = backlog_detail_rows(t, settings, rules)
-    return _stage_counts(assembled, "assembled", "std_index").unionByName(
-        _stage_counts(report, "report", "std_index"))
+    return _stage_profile(t, settings, rules, "std_index")
 
 
 def backlog_totals_by_po_month(backlog: DataFrame) -> DataFrame:
