@@ -19,7 +19,7 @@ Dense rank and rank reduce to a running sum over the distinct order keys
 distinct step aggregates partially, so a hot key never lands whole in a task.
 
 ``method='window'`` computes the same result with a native window; it is the
-reference definition used by the tests and is fine for small inputs.
+plain definition the tests compare against and is fine for small inputs.
 """
 
 from __future__ import annotations
