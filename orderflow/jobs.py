@@ -367,6 +367,12 @@ def feed_date_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     return checks.feed_date_errors(_tables(spark, base_dir).carrier_feed)
 
 
+def feed_container_date_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Containers whose feed port arrival differs from the container record's."""
+    t = _tables(spark, base_dir)
+    return checks.feed_container_date_conflicts(t.carrier_feed, t.containers)
+
+
 def containers_missing_from_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Container names on PO lines missing from the newest feed delivery."""
     t = _tables(spark, base_dir)

@@ -2,7 +2,7 @@
 
 Each check finds rows that silently change the assembled backlog: names that
 multiply rows when joined, lines that drop out of a join, shipments without
-an order line, unreadable feed dates.  All are aggregates or anti joins on the
+an order line, unreadable feed dates, feed and container records that disagree.  All are aggregates or anti joins on the
 raw tables; aggregates run before anti joins so the shuffle carries one row
 per key.
 """
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.dates import is_iso_date
-from orderflow.operators.relations import newest_delivery, shipment_totals
+from orderflow.functions.dates import is_iso_date, iso_date_lenient
+from orderflow.operators.relations import container_dates, newest_delivery, shipment_totals
 from orderflow.sources.tables import FEED_DATE_COLUMNS
 
 
@@ -86,3 +86,31 @@ def containers_missing_from_feed(po_lines: DataFrame, carrier_feed: DataFrame) -
     reported = newest_delivery(carrier_feed).select(
         F.col("container_number").alias("container_name")).distinct()
     return per_name.join(reported, "container_name", "left_anti")
+
+
+def feed_container_date_conflicts(carrier_feed: DataFrame, containers: DataFrame) -> DataFrame:
+    """Containers whose feed port arrival differs from the container record's arrival.
+
+    The newest feed delivery's port arrival text is read leniently (text that
+    is not an ISO date counts as missing) and compared with the container
+    record's decoded arrival date on the exact container name.  One row per
+    container name and pair of differing dates; ``days_apart`` is the
+    container date minus the feed date, ``n`` the matching feed-row and
+    container-record pairs.
+    """
+    feed = newest_delivery(carrier_feed).select(
+        F.col("container_number").alias("container_name"),
+        iso_date_lenient("arrival_port_actual_arrival_date").alias("feed_arrival_date"),
+    ).where(F.col("feed_arrival_date").isNotNull())
+    cont = container_dates(containers).select(
+        "container_name", F.col("actual_arrival_port_date").alias("container_arrival_date"),
+    ).where(F.col("container_arrival_date").isNotNull())
+    pairs = feed.join(cont, "container_name", "inner").where(
+        F.col("feed_arrival_date") != F.col("container_arrival_date"))
+    counted = pairs.groupBy("container_name", "feed_arrival_date", "container_arrival_date").agg(
+        F.count(F.lit(1)).alias("n"))
+    return counted.select(
+        "container_name", "feed_arrival_date", "container_arrival_date",
+        F.datediff(F.col("container_arrival_date"), F.col("feed_arrival_date")).alias("days_apart"),
+        "n",
+    )

@@ -58,6 +58,7 @@ _JOBS: dict[str, tuple[str, str]] = {
     "never_shipped_lines": (_OPS, "never_shipped_lines"),
     "feed_date_errors": (_OPS, "feed_date_errors"),
     "containers_missing_from_feed": (_OPS, "containers_missing_from_feed"),
+    "feed_container_date_conflicts": (_OPS, "feed_container_date_conflicts"),
     "plan_a_flag_rank": (_PLANS, "plan_a_flag_rank"),
     "plan_a_container_rank": (_PLANS, "plan_a_container_rank"),
     "plan_b": (_PLANS, "plan_b"),
