@@ -134,8 +134,15 @@ def backlog_detail_rows(t: BacklogTables, settings: BacklogSettings | None = Non
 
 
 def exceptions_rows(t: BacklogTables, settings: BacklogSettings | None = None,
-                    rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
-    """Exceptions report rows (exceptions rule set, recent lines only)."""
+                    rules: BacklogRules = DEFAULT_RULES,
+                    launch_or_missing: str = "arrival_port_actual_arrival_date") -> DataFrame:
+    """Exceptions report rows (exceptions rule set, recent lines only).
+
+    Besides the recency cutoffs, a line is kept when it launched on or after
+    ``rules.exceptions_launch_floor`` or when ``launch_or_missing`` is
+    missing.  The planners' report tests the feed's port arrival there; pass
+    another milestone column to test that one instead.
+    """
     settings = settings or BacklogSettings(t.backlog_config)
     df = classified_backlog(t, settings, rules, EXCEPTIONS, open_closed=False, best_cbm=False)
     df = _report_exclusions(df, settings)
@@ -148,7 +155,7 @@ def exceptions_rows(t: BacklogTables, settings: BacklogSettings | None = None,
         _on_or_after_or_null(F.col("so_date"), recent),
         _on_or_after_or_null(F.col("so_launch_date"), recent),
         (F.col("so_launch_date") >= F.lit(rules.exceptions_launch_floor))
-        | F.col("arrival_port_actual_arrival_date").isNull(),
+        | F.col(launch_or_missing).isNull(),
     ])
     return df.where(keep).drop("_passes").select(
         *[c for c in df.columns if c not in ("_passes", "confirmation_date",
