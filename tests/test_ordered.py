@@ -80,10 +80,14 @@ def test_all_null_group_sums_to_null(frame):
 
 @pytest.mark.parametrize("fn", [dense_rank, rank])
 @pytest.mark.parametrize("partitions", [2, 9])
-def test_ranks_match_window_with_ties(frame, fn, partitions):
+@pytest.mark.parametrize("small_keys", [0, 1_000])
+def test_ranks_match_window_with_ties(frame, fn, partitions, small_keys):
+    # small_keys=0 forces the distributed running sum over the distinct keys; 1,000 lets
+    # the bounded key set take the window-and-broadcast path.
     order = [SortKey("k1", nulls_first=True), SortKey("k2")]
     want = _by_id(fn(frame, order, ["grp"], out="r", method=WINDOW), "r")
-    got = _by_id(fn(frame, order, ["grp"], out="r", num_partitions=partitions), "r")
+    got = _by_id(fn(frame, order, ["grp"], out="r", num_partitions=partitions,
+                    small_keys=small_keys), "r")
     assert got == want
 
 
@@ -91,10 +95,13 @@ def test_dense_rank_of_one_hot_key(spark):
     # every row tied on the order key: one rank for all, however many rows
     df = spark.createDataFrame([(i, 1) for i in range(300)] + [(300, 2), (301, None)],
                                "id long, k int")
-    got = Counter(_by_id(dense_rank(df, ["k"], out="r", num_partitions=8), "r").values())
-    assert got == Counter({1: 300, 2: 1, 3: 1})
-    got = Counter(_by_id(rank(df, ["k"], out="r", num_partitions=8), "r").values())
-    assert got == Counter({1: 300, 301: 1, 302: 1})
+    for small_keys in (0, 10):
+        got = Counter(_by_id(dense_rank(df, ["k"], out="r", num_partitions=8,
+                                        small_keys=small_keys), "r").values())
+        assert got == Counter({1: 300, 2: 1, 3: 1})
+        got = Counter(_by_id(rank(df, ["k"], out="r", num_partitions=8,
+                                  small_keys=small_keys), "r").values())
+        assert got == Counter({1: 300, 301: 1, 302: 1})
 
 
 def test_unknown_method_is_refused(frame):
