@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.config import DEFAULT_RULES, BacklogRules, BacklogSettings
 from orderflow.operators import assemble, checks, relations, status
