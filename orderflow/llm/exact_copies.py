@@ -1,7 +1,7 @@
 """Exact duplicate texts found by one distributed sort of the texts themselves.
 
-Rows are range-partitioned on (normalised text, id) with sampled splitters and
-sorted inside each partition by Spark's external sort, so equal texts lie next
+Rows are range-partitioned on the normalised text and the id with sampled
+splitters and sorted inside each partition by Spark's external sort, so equal texts lie next
 to each other.  A scan compares each text with its neighbour in full and closes
 a group when they differ.  Because the id takes part in the splitters, a text
 that fills a third of the table is dealt over many partitions; only the first
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.frames import checkpointed
 
+PREFIX_CHARACTERS = 32
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 _SCHEMA = ("id long, part int, run long, best long, size long, "
@@ -96,7 +97,11 @@ def exact_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     largest = keep == "largest"
     texts = docs.select(F.col(id_column).cast("long").alias("id"),
                         ascii_lower(F.col(text_column)).alias("norm"))
-    ordered = texts.repartitionByRange("norm", "id").sortWithinPartitions("norm", "id")
+    # Splitters go through the driver, so they hold the start of a text and a hash of
+    # the rest; equal texts stay adjacent in that order too.
+    place = [F.substring("norm", 1, PREFIX_CHARACTERS), F.xxhash64("norm")]
+    ordered = (texts.repartitionByRange(*place, "id")
+               .sortWithinPartitions(*place, "norm", "id"))
     rows = checkpointed(ordered.mapInArrow(_group_neighbours(largest), _SCHEMA))
 
     # Two groups at most per partition can continue in a neighbouring one.
