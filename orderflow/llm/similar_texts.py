@@ -99,8 +99,9 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similari
     order = np.argsort(gram, kind="stable")
     owner, gram = owner[order], gram[order]
     both = np.zeros((len(left), len(right)), np.float32)
-    step = max(256, (8 << 20) // len(sets))
-    for low in range(0, int(gram[-1]) + 1 if len(gram) else 0, step):
+    total = int(gram[-1]) + 1 if len(gram) else 0
+    step = max(1, min(total, (8 << 20) // len(sets)))
+    for low in range(0, total, step):
         a, b = np.searchsorted(gram, (low, low + step))
         table = np.zeros((len(sets), step), np.float32)
         table[owner[a:b], gram[a:b] - low] = 1
