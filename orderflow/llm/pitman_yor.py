@@ -253,8 +253,29 @@ def frequent_words(counts: DataFrame, model: PitmanYorModel) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["word", "n", "p"]).sort_values("word")
 
 
-_PARTIAL = ("row_key long, id long, is_row int, n_tokens long, n_known long, "
-            "base_score double, score double")
+_SUMS = "shard int, row_keys binary, ids binary, sizes binary, known binary, base binary, score binary"
+_NUMBERS = {"row_keys": np.int64, "ids": np.int64, "sizes": np.int64, "known": np.int64,
+            "base": np.float64, "score": np.float64}
+
+
+def _column(frame: pd.DataFrame, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(frame[name]), kind)
+
+
+def _add_up(sums: pd.DataFrame) -> pd.DataFrame:
+    """Whole sums of the texts of one shard; what has no size is a part of one.
+
+    Rows that repeat id and text have one key and share its sums evenly.
+    """
+    value = {name: _column(sums, name, kind) for name, kind in _NUMBERS.items()}
+    _, text = np.unique(value["row_keys"], return_inverse=True)
+    row = np.flatnonzero(value["sizes"])
+    rows = np.bincount(text[row], minlength=text.max() + 1)
+    share = lambda name: (np.bincount(text, value[name]) / rows)[text[row]]
+    return pd.DataFrame({
+        "id": value["ids"][row], "n_tokens": value["sizes"][row],
+        "n_known": np.rint(share("known")).astype(np.int64),
+        "base_score": share("base"), "score": share("score")})
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
@@ -309,40 +330,28 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
                 ["shard", "asked", "row_keys", "ids", "sizes", "known", "base", "score"])
 
     def answer(counts: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-        """Sums per text over the words of one shard, and the texts' own rows."""
-        read = lambda frame, name, kind: np.frombuffer(b"".join(frame[name]), kind)
+        """Sums per text over the words of one shard, addressed to the texts' own shards."""
         own, sent = sent[sent["asked"] == b""], sent[sent["asked"] != b""]
-        texts = pd.DataFrame({
-            "row_key": read(own, "row_keys", np.int64), "id": read(own, "ids", np.int64),
-            "is_row": 1, "n_tokens": read(own, "sizes", np.int64),
-            "n_known": read(own, "known", np.int64), "base_score": read(own, "base", np.float64),
-            "score": read(own, "score", np.float64)})
-        asked, keys = read(sent, "asked", np.uint64), read(sent, "row_keys", np.int64)
+        own = own.drop(columns="asked")
+        asked, keys = _column(sent, "asked", np.uint64), _column(sent, "row_keys", np.uint64)
         if not len(asked):
-            return texts
-        shard = int(sent["shard"].iloc[0])
+            return own
         model_keys, n = (_arrays(counts.iloc[0]) if len(counts)
                          else (np.empty(0, np.uint64), np.empty(0, np.int64)))
-        count, chance = model.predict(shard, model_keys, n, asked)
-        row, owner = np.unique(keys, return_inverse=True)
-        words = pd.DataFrame({
-            "row_key": row, "id": 0, "is_row": 0, "n_tokens": 0,
-            "n_known": np.bincount(owner, count > 0).astype(np.int64),
-            "base_score": np.bincount(owner, base(count)),
-            "score": np.bincount(owner, np.log10(chance))})
-        return pd.concat([texts, words])
+        count, chance = model.predict(int(sent["shard"].iloc[0]), model_keys, n, asked)
+        text, owner = np.unique(keys, return_inverse=True)
+        none = np.zeros(len(text), np.int64)
+        parts = _by_shard((text % np.uint64(model.shards)).astype(np.int64), [
+            text, none, none, np.bincount(owner, count > 0).astype(np.int64),
+            np.bincount(owner, base(count)), np.bincount(owner, np.log10(chance))], model.shards)
+        return pd.concat([own, pd.DataFrame(list(parts), columns=own.columns)])
 
     sent = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
                        ).mapInArrow(look_up, "shard int, asked binary, row_keys binary, ids binary, "
                                     "sizes binary, known binary, base binary, score binary")
-    partial = counts.groupBy("shard").cogroup(sent.groupBy("shard")).applyInPandas(answer, _PARTIAL)
-    # Rows that repeat id and text share a key: their sums are split evenly again.
-    whole = partial.groupBy("row_key").agg(
-        F.max(F.when(F.col("is_row") == 1, F.col("id"))).alias("id"), F.sum("is_row").alias("rows"),
-        *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")))
-    each = lambda c: (F.col(c) / F.col("rows")).alias(c)
-    return (whole.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
-            .select(F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_column), each("n_tokens").cast("long").alias("n_tokens"),
-                    each("n_known").cast("long").alias("n_known"),
-                    F.lit(model.tokens).cast("long").alias("train_tokens"),
-                    each("base_score"), each("score")))
+    whole = (counts.groupBy("shard").cogroup(sent.groupBy("shard")).applyInPandas(answer, _SUMS)
+             .groupBy("shard").applyInPandas(
+                 _add_up, "id long, n_tokens long, n_known long, base_score double, score double"))
+    return whole.select(
+        F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_column), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
