@@ -21,6 +21,7 @@ from orderflow.llm.frames import text_slices
 
 BUCKETS = 1 << 16
 SAMPLE_DOCUMENTS = 4_000
+TRAINING_STEPS = 12_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _AGAIN = 1  # bucket of the feature for a repeated word
 
@@ -71,11 +72,15 @@ class QualityModel:
 
 
 def train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dimensions: int = 16,
-          epochs: int = 4, rate: float = 0.3, seed: int = 11) -> QualityModel:
-    """Fit the embeddings; ``features`` has buckets and their shares per document."""
+          steps: int = TRAINING_STEPS, rate: float = 0.3, seed: int = 11) -> QualityModel:
+    """Fit the embeddings; ``features`` has buckets and their shares per document.
+
+    Takes about ``steps`` documents, so a small sample is gone through more often.
+    """
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1, 1, (BUCKETS, dimensions)).astype(np.float32) / dimensions
     layer, bias = np.zeros((dimensions, 2), np.float32), np.zeros(2, np.float32)
+    epochs = round(steps / len(labels)) or 1 if len(labels) else 0
     steps = max(1, epochs * len(labels))
     done = 0
     for _ in range(epochs):
