@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Settings kinds of the backlog_config table.
@@ -69,35 +69,20 @@ DEFAULT_RULES = BacklogRules()
 class BacklogSettings:
     """Settings rows of ``backlog_config``, exposed as small DataFrames.
 
-    The table is fixed-size configuration; its row count is checked once and
-    the derived lookups are broadcast only when that count is within
-    ``max_broadcast_rows``.  Larger tables fall back to ordinary joins.
+    Spark measures them and broadcasts them where they are small.
     """
 
-    def __init__(self, config: DataFrame, max_broadcast_rows: int = 100_000):
+    def __init__(self, config: DataFrame):
         self.config = config
-        self.max_broadcast_rows = max_broadcast_rows
-        self._bounded: bool | None = None
-
-    @property
-    def bounded(self) -> bool:
-        if self._bounded is None:
-            self._bounded = self.config.count() <= self.max_broadcast_rows
-        return self._bounded
-
-    def _small(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.bounded else df
 
     def values(self, kind: str) -> DataFrame:
         """Distinct values of one settings kind, column ``value``."""
-        df = self.config.where(F.col("kind") == kind).select("value").distinct()
-        return self._small(df)
+        return self.config.where(F.col("kind") == kind).select("value").distinct()
 
     def amounts(self, kind: str) -> DataFrame:
         """(value, amount) rows of one kind; one amount per value (the largest)."""
-        df = (self.config.where(F.col("kind") == kind)
-              .groupBy("value").agg(F.max("amount").alias("amount")))
-        return self._small(df)
+        return (self.config.where(F.col("kind") == kind)
+                .groupBy("value").agg(F.max("amount").alias("amount")))
 
     def flag(self, df: DataFrame, column: str, kind: str, flag: str) -> DataFrame:
         """Add boolean ``flag``: ``column`` equals one of the values of ``kind``.
@@ -112,8 +97,3 @@ class BacklogSettings:
         """Add ``out``: the amount of the ``kind`` row whose value equals ``column``."""
         amt = self.amounts(kind).select(F.col("value").alias(f"__{out}"), F.col("amount").alias(out))
         return df.join(amt, df[column] == amt[f"__{out}"], "left").drop(f"__{out}")
-
-
-def in_values(c: Column, values: tuple[str, ...]) -> Column:
-    """``c IN (values)``: NULL when ``c`` is NULL, as SQL has it."""
-    return c.isin(*values)

@@ -18,7 +18,7 @@ from orderflow.operators.ordered import DISTRIBUTED
 from orderflow.plans import delivery, reports
 from orderflow.plans.backlog import classified_backlog
 from orderflow.session import resolve_output_dir
-from orderflow.sinks.publish import SPREADSHEET_MAX_ROWS, publish, publish_report, read_current
+from orderflow.sinks.publish import publish, read_current
 from orderflow.sinks.stamps import with_refresh_stamp
 from orderflow.sources.feed import load_feed
 from orderflow.sources.tables import BacklogTables
@@ -223,7 +223,9 @@ def restart_plan(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_RU
 
 # --- reports ---------------------------------------------------------------------------------
 
-CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": ""}
+# Written values read back unchanged: quotes are doubled and spaces at the edges stay.
+CSV_OPTIONS = {"header": "true", "nullValue": "", "emptyValue": "", "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def priority_extract(spark: SparkSession, base_dir: str, method: str = DISTRIBUTED) -> DataFrame:
@@ -232,26 +234,26 @@ def priority_extract(spark: SparkSession, base_dir: str, method: str = DISTRIBUT
 
 
 def backlog_detail_report(spark: SparkSession, base_dir: str, output_dir: str | None = None,
-                          max_single_file_rows: int = SPREADSHEET_MAX_ROWS) -> DataFrame:
-    """Backlog detail report, written as CSV with a header.
+                          single_file: bool = False) -> DataFrame:
+    """Backlog detail report, written as a folder of ordered CSV files with a header each.
 
-    One file up to ``max_single_file_rows`` rows, else ordered part files.
+    ``single_file`` has one task write one file, for reports known to be small.
     """
     report = reports.materialized_report(reports.backlog_detail_rows(_tables(spark, base_dir)))
-    publish_report(report, f"{resolve_output_dir(spark, output_dir)}/backlog_detail_report",
-                   options=CSV_OPTIONS, max_single_file_rows=max_single_file_rows)
+    publish(report, f"{resolve_output_dir(spark, output_dir)}/backlog_detail_report",
+            options=CSV_OPTIONS, fmt="csv", single_file=single_file)
     return report
 
 
 def exceptions_report(spark: SparkSession, base_dir: str, output_dir: str | None = None,
-                      max_single_file_rows: int = SPREADSHEET_MAX_ROWS) -> DataFrame:
-    """Exceptions report, written as CSV with a header.
+                      single_file: bool = False) -> DataFrame:
+    """Exceptions report, written as a folder of ordered CSV files with a header each.
 
-    One file up to ``max_single_file_rows`` rows, else ordered part files.
+    ``single_file`` has one task write one file, for reports known to be small.
     """
     report = reports.materialized_report(reports.exceptions_rows(_tables(spark, base_dir)))
-    publish_report(report, f"{resolve_output_dir(spark, output_dir)}/exceptions_report",
-                   options=CSV_OPTIONS, max_single_file_rows=max_single_file_rows)
+    publish(report, f"{resolve_output_dir(spark, output_dir)}/exceptions_report",
+            options=CSV_OPTIONS, fmt="csv", single_file=single_file)
     return report
 
 
@@ -319,7 +321,9 @@ def exception_ageing(spark: SparkSession, base_dir: str,
 
 def vendor_factory_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days from factory confirmation to factory finish per vendor."""
-    return reports.vendor_factory_lead_time(assemble.backlog_lines(_tables(spark, base_dir)))
+    t = _tables(spark, base_dir)
+    return reports.vendor_factory_lead_time(
+        t.po_lines, t.purchase_orders, relations.po_transaction_lines(t.erp_lines, t.erp_transactions))
 
 
 # --- feed ------------------------------------------------------------------------------------

@@ -105,12 +105,13 @@ def feed_container_date_conflicts(carrier_feed: DataFrame, containers: DataFrame
     cont = container_dates(containers).select(
         "container_name", F.col("actual_arrival_port_date").alias("container_arrival_date"),
     ).where(F.col("container_arrival_date").isNotNull())
+    # Repeated rows are counted on each side before the join, not paired by it.
+    feed = feed.groupBy(*feed.columns).agg(F.count(F.lit(1)).alias("_feed_rows"))
+    cont = cont.groupBy(*cont.columns).agg(F.count(F.lit(1)).alias("_records"))
     pairs = feed.join(cont, "container_name", "inner").where(
         F.col("feed_arrival_date") != F.col("container_arrival_date"))
-    counted = pairs.groupBy("container_name", "feed_arrival_date", "container_arrival_date").agg(
-        F.count(F.lit(1)).alias("n"))
-    return counted.select(
+    return pairs.select(
         "container_name", "feed_arrival_date", "container_arrival_date",
         F.datediff(F.col("container_arrival_date"), F.col("feed_arrival_date")).alias("days_apart"),
-        "n",
+        (F.col("_feed_rows") * F.col("_records")).alias("n"),
     )

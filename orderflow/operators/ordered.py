@@ -116,14 +116,8 @@ def running_sum(df: DataFrame, value: str, order_by: Sequence[SortKey | str],
     return joined.withColumn(out, summed).drop(*drop)
 
 
-# Most distinct order keys a rank handles with a native window and a
-# broadcast back to the rows (about 10 MB of keys and ranks).
-SMALL_KEYS = 100_000
-
-
 def _rank(df: DataFrame, order_by: Sequence[SortKey | str], partition_by: Sequence[str],
-          out: str, dense: bool, method: str, num_partitions: int | None,
-          small_keys: int = SMALL_KEYS) -> DataFrame:
+          out: str, dense: bool, method: str, num_partitions: int | None) -> DataFrame:
     keys = _keys(order_by)
     if method == WINDOW:
         w = Window.partitionBy(*partition_by).orderBy(*[k.column() for k in keys])
@@ -134,24 +128,13 @@ def _rank(df: DataFrame, order_by: Sequence[SortKey | str], partition_by: Sequen
     names = list(partition_by) + [k.name for k in keys]
     distinct = df.groupBy(*names).agg(F.count(F.lit(1)).alias("__n"))
     weight = F.lit(1).cast("long") if dense else F.col("__n")
-    # The distinct keys are aggregated once (partially, so a hot key never
-    # lands whole in a task) and kept; their count picks the method.
-    ensure_checkpoint_dir(df.sparkSession)
-    distinct = distinct.withColumn("__w", weight).checkpoint(eager=True)
-    small = distinct.count() <= small_keys
-    if small:
-        w = (Window.partitionBy(*partition_by).orderBy(*[k.column() for k in keys])
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = distinct.withColumn("__upto", F.sum("__w").over(w))
-    else:
-        ranked = running_sum(distinct, "__w", keys, partition_by, out="__upto", method=method,
-                             num_partitions=num_partitions)
+    # A hot key is one row here: it is counted partially before the shuffle.
+    ranked = running_sum(distinct.withColumn("__w", weight), "__w", keys, partition_by,
+                         out="__upto", method=method, num_partitions=num_partitions)
     ranked = ranked.select(
         *[F.col(c).alias(f"__k{i}") for i, c in enumerate(names)],
         (F.col("__upto") - F.col("__w") + 1).cast("long").alias(out),
     )
-    if small:
-        ranked = F.broadcast(ranked)
     pairs = [(c, f"__k{i}") for i, c in enumerate(names)]
     joined = df.join(ranked, _null_safe_on(df, ranked, pairs), "inner")
     return joined.drop(*[f"__k{i}" for i in range(len(names))])
@@ -159,21 +142,16 @@ def _rank(df: DataFrame, order_by: Sequence[SortKey | str], partition_by: Sequen
 
 def dense_rank(df: DataFrame, order_by: Sequence[SortKey | str], partition_by: Sequence[str] = (),
                out: str = "dense_rank", method: str = DISTRIBUTED,
-               num_partitions: int | None = None, small_keys: int = SMALL_KEYS) -> DataFrame:
+               num_partitions: int | None = None) -> DataFrame:
     """Add ``out`` = DENSE_RANK() over ``order_by`` within ``partition_by``.
 
-    Up to ``small_keys`` distinct (group, order key) combinations are ranked
-    by a native window and broadcast back; more are ranked by the
-    distributed running sum.
+    The distinct order keys are ranked by the distributed running sum and joined
+    back to the rows.
     """
-    return _rank(df, order_by, partition_by, out, True, method, num_partitions, small_keys)
+    return _rank(df, order_by, partition_by, out, True, method, num_partitions)
 
 
 def rank(df: DataFrame, order_by: Sequence[SortKey | str], partition_by: Sequence[str] = (),
-         out: str = "rank", method: str = DISTRIBUTED, num_partitions: int | None = None,
-         small_keys: int = SMALL_KEYS) -> DataFrame:
-    """Add ``out`` = RANK(): 1 + number of rows strictly earlier in the order.
-
-    The method is chosen from the number of distinct keys as for ``dense_rank``.
-    """
-    return _rank(df, order_by, partition_by, out, False, method, num_partitions, small_keys)
+         out: str = "rank", method: str = DISTRIBUTED, num_partitions: int | None = None) -> DataFrame:
+    """Add ``out`` = RANK(): 1 + number of rows strictly earlier in the order."""
+    return _rank(df, order_by, partition_by, out, False, method, num_partitions)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.dates import key_to_date
 from orderflow.functions.text import blank_to_null
+from orderflow.operators.joins import left_join_spread_nulls
 from orderflow.sources.tables import FEED_DATE_COLUMNS
 
 PURCHASE_ORDER_TYPE = "Purchase Order"
@@ -242,7 +243,8 @@ def container_dates(containers: DataFrame) -> DataFrame:
 def sales_order_number_fallback(purchase_orders: DataFrame, sales_orders: DataFrame) -> DataFrame:
     """Store order number of each PO, preferring the one on its sales order."""
     so = sales_orders.select("order_wid", F.col("store_order_id").alias("_so_num"))
-    return purchase_orders.join(so, "order_wid", "left").select(
+    return left_join_spread_nulls(
+        purchase_orders, so, ["order_wid"], ["order_wid"], spread_by=["purchase_order_wid"]).select(
         "purchase_order_wid",
         F.col("store_order_id").alias("so_num_ns"),
         F.coalesce(F.col("_so_num"), F.col("store_order_id")).alias("so_num_co"),
@@ -256,9 +258,10 @@ def order_ageing(po_lines: DataFrame, purchase_orders: DataFrame, sales_orders:
     so = sales_orders.select("order_wid", "created_at_wid_ct")
     items = sales_order_items.select("sales_order_item_wid", "bndl_fabric_selected_wid")
     lines = po_lines.select("po_item_wid", "purchase_order_wid", "sales_order_item_wid")
-    j = (lines.join(hdr, "purchase_order_wid", "left")
-         .join(so, "order_wid", "left")
-         .join(items, "sales_order_item_wid", "left"))
+    j = lines.join(hdr, "purchase_order_wid", "left")
+    j = left_join_spread_nulls(j, so, ["order_wid"], ["order_wid"], spread_by=["po_item_wid"])
+    j = left_join_spread_nulls(j, items, ["sales_order_item_wid"], ["sales_order_item_wid"],
+                               spread_by=["po_item_wid"])
     so_date = key_to_date(F.col("created_at_wid_ct"))
     bndl_date = key_to_date(F.col("bndl_fabric_selected_wid"))
     day = F.lit(as_of)

@@ -229,8 +229,9 @@ def plan_capacity_breaches(plan: DataFrame, rules: BacklogRules = DEFAULT_RULES)
     week); paths B and C are one group per vendor, whose weekly capacity is
     the plan's ``cbm_con_cap``.  Containers are the distinct named containers
     of the lines expected in the week (Monday-starting, from
-    ``exp_deliv_date``); lines without an expected date belong to no week.  A
-    group without a capacity setting is never reported.
+    ``exp_deliv_date``) and, on paths B and C, the distinct planned containers
+    (``con_cnt``) of lines not shipped yet, which rarely have a name.  Blank names
+    count as none; lines without an expected date belong to no week.  A group without a capacity setting is never reported.
     """
     is_a = F.col("restart_path") == PATH_A
     per_week = (
@@ -241,12 +242,15 @@ def plan_capacity_breaches(plan: DataFrame, rules: BacklogRules = DEFAULT_RULES)
             F.date_trunc("week", F.col("exp_deliv_date")).cast("date").alias("delivery_week"),
             F.when(is_a, F.lit(rules.containers_per_week_a)).otherwise(F.col("cbm_con_cap"))
             .alias("_capacity"),
-            "container_name",
+            F.when(~is_a & F.coalesce(is_unshipped(F.col("carton_status")), F.lit(False)),
+                   F.concat(F.lit("planned "), F.col("con_cnt").cast("string")))
+            .otherwise(F.when(F.trim("container_name") != "", F.col("container_name")))
+            .alias("_container"),
         )
         .groupBy("restart_path", "vendor", "delivery_week")
         .agg(
             F.count(F.lit(1)).alias("lines"),
-            F.countDistinct("container_name").alias("containers"),
+            F.countDistinct("_container").alias("containers"),
             F.max("_capacity").alias("weekly_capacity"),
         )
     )

@@ -21,7 +21,7 @@ from orderflow.config import (
     BacklogRules,
     BacklogSettings,
 )
-from orderflow.functions.dates import day_of, iso_date_lenient, iso_date_strict
+from orderflow.functions.dates import day_of, iso_date_lenient, iso_date_strict, key_to_date
 from orderflow.functions.text import not_equal_keep_null
 from orderflow.operators.ordered import DISTRIBUTED, SortKey, rank
 from orderflow.operators.status import (
@@ -340,18 +340,30 @@ def exception_ageing(flagged: DataFrame, as_of) -> DataFrame:
     )
 
 
-def vendor_factory_lead_time(backlog: DataFrame) -> DataFrame:
+def vendor_factory_lead_time(po_lines: DataFrame, purchase_orders: DataFrame,
+                             transaction_lines: DataFrame,
+                             rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
     """Days from factory confirmation to actual factory finish, per vendor.
 
-    Only lines with both dates count (calendar days, UTC).  Planners compare
-    these with the lead times the delivery plan assumes for unshipped lines.
+    Each PO line of a recent order counts once, with the latest of either date
+    where its ERP line is repeated; only lines with both dates count (calendar
+    days, UTC).  Planners compare these with the lead times that the delivery plan
+    assumes for unshipped lines.
     """
-    lead = F.datediff(day_of("act_factory_finish_date"), day_of("confirmation_date"))
-    dated = backlog.where(F.col("confirmation_date").isNotNull()
-                          & F.col("act_factory_finish_date").isNotNull())
-    return dated.withColumn("_lead", lead).groupBy("vendor").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.avg("_lead").alias("avg_lead_days"),
-        F.min("_lead").alias("min_lead_days"),
-        F.max("_lead").alias("max_lead_days"),
-    )
+    orders = purchase_orders.where(
+        F.year(key_to_date(F.col("po_created_date_wid"))) >= rules.po_year_floor
+    ).select("purchase_order_wid", "erp_po_id", "vendor")
+    dates = transaction_lines.groupBy(
+        F.col("transaction_id").alias("erp_po_id"),
+        F.col("transaction_line_id").cast("int").alias("po_line_number"),
+    ).agg(F.max("confirmation_date").alias("confirmed"),
+          F.max("act_factory_finish_date").alias("finished"))
+    lines = (po_lines.select("purchase_order_wid", F.col("po_line_number").cast("int"))
+             .join(orders, "purchase_order_wid").join(dates, ["erp_po_id", "po_line_number"]))
+    return (lines.withColumn("_lead", F.datediff(day_of("finished"), day_of("confirmed")))
+            .where(F.col("_lead").isNotNull()).groupBy("vendor").agg(
+                F.count(F.lit(1)).alias("lines"),
+                F.avg("_lead").alias("avg_lead_days"),
+                F.min("_lead").alias("min_lead_days"),
+                F.max("_lead").alias("max_lead_days"),
+            ))

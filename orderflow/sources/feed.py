@@ -19,6 +19,10 @@ from orderflow.sources.tables import FEED_DATE_COLUMNS
 
 FEED_COLUMNS = ("container_number", *FEED_DATE_COLUMNS)
 FEED_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in FEED_COLUMNS])
+# The header must name the declared columns in order.  An empty field is missing and
+# "" is an empty text: the NULL mark is a character that no feed holds.
+FEED_CSV_OPTIONS = {"header": True, "enforceSchema": False, "mode": "FAILFAST",
+                    "nullValue": "\u0001"}
 
 
 class FeedLoadError(PublishError):
@@ -29,13 +33,11 @@ def read_feed_files(spark: SparkSession, landing_dir: str, pattern: str = "*.csv
     """Delivered feed files with ``delivered_at`` and ``feed_file`` of each file.
 
     The header must name the declared columns; a row that does not fit the
-    schema fails the read (FAILFAST).  An empty field and "" both read as
-    missing values.
+    schema fails the read (FAILFAST).  An empty field reads as missing, "" as
+    empty text.
     """
     df = (spark.read.schema(FEED_CSV_SCHEMA)
-          .option("header", True)
-          .option("enforceSchema", False)
-          .option("mode", "FAILFAST")
+          .options(**FEED_CSV_OPTIONS)
           .option("pathGlobFilter", pattern)
           .csv(landing_dir))
     return df.select(

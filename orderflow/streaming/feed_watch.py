@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.sources.feed import FEED_COLUMNS, FEED_CSV_SCHEMA, load_feed
+from orderflow.sinks.publish import read_log
+from orderflow.sources.feed import FEED_COLUMNS, FEED_CSV_OPTIONS, FEED_CSV_SCHEMA, load_feed
 
 DELIVERIES = "_deliveries"
 _DELIVERY_SCHEMA = T.StructType([
@@ -33,11 +34,8 @@ _DELIVERY_SCHEMA = T.StructType([
 
 def newest_published_delivery(spark: SparkSession, target: str) -> dt.datetime | None:
     """Delivery time of the newest feed delivery the watcher has published."""
-    try:
-        log = spark.read.schema(_DELIVERY_SCHEMA).parquet(f"{target.rstrip('/')}/{DELIVERIES}")
-        return log.agg(F.max("delivered_at")).first()[0]
-    except Exception:  # nothing published by the watcher yet
-        return None
+    log = read_log(spark, f"{target.rstrip('/')}/{DELIVERIES}", _DELIVERY_SCHEMA)
+    return log.agg(F.max("delivered_at")).first()[0] if log is not None else None
 
 
 def watch_feed_landing(spark: SparkSession, landing_dir: str, target: str,
@@ -45,8 +43,7 @@ def watch_feed_landing(spark: SparkSession, landing_dir: str, target: str,
                        pattern: str = "*.csv") -> StreamingQuery:
     """Start the landing-folder watcher; returns the running query."""
     stream = (spark.readStream.schema(FEED_CSV_SCHEMA)
-              .option("header", True)
-              .option("mode", "FAILFAST")
+              .options(**FEED_CSV_OPTIONS)
               .option("pathGlobFilter", pattern)
               .csv(landing_dir)
               .select(*FEED_COLUMNS,

@@ -17,13 +17,16 @@ PLAN_FIELDS = T.StructType([
     T.StructField("container_name", T.StringType()),
     T.StructField("cbm_con_cap", T.IntegerType()),
     T.StructField("exp_deliv_date", T.DateType()),
+    T.StructField("carton_status", T.StringType()),
+    T.StructField("con_cnt", T.IntegerType()),
 ])
 
 MONDAY = dt.date(2023, 3, 6)
 
 
 def _plan(spark, rows):
-    return spark.createDataFrame(rows, PLAN_FIELDS)
+    return spark.createDataFrame([(*r, "On Water", 0)[:7] if len(r) == 5 else r for r in rows],
+                                 PLAN_FIELDS)
 
 
 def _result(df):
@@ -56,6 +59,14 @@ def test_breaches_per_path_and_vendor(spark):
     ]
 
 
+def test_unshipped_lines_count_by_planned_container(spark):
+    rows = [(PATH_C, "VC", name, 2, MONDAY, "PO Created", n)
+            for name, n in ((None, 1), ("", 2), (None, 2), ("X1", 3))]
+    rows += [(PATH_B, "VB", name, 1, MONDAY, "On Water", 5) for name in ("C1", "", " ", None)]
+    assert _result(plan_capacity_breaches(_plan(spark, rows))) == [
+        (PATH_C, "VC", MONDAY, 4, 3, 2, 1)]
+
+
 def test_empty_plan_has_no_breaches(spark):
     assert plan_capacity_breaches(_plan(spark, [])).count() == 0
 

@@ -13,7 +13,6 @@ from orderflow.sinks.publish import (
     PublishError,
     current_version,
     publish,
-    publish_report,
     read_current,
 )
 from orderflow.sinks.stamps import format_refresh_time, with_refresh_stamp
@@ -24,7 +23,7 @@ from orderflow.sources.feed import (
     read_feed_files,
 )
 from orderflow.sources.jdbc import warehouse_query_options
-from orderflow.streaming.feed_watch import watch_feed_landing
+from orderflow.streaming.feed_watch import newest_published_delivery, watch_feed_landing
 
 HEADER = ",".join(FEED_COLUMNS)
 
@@ -89,28 +88,17 @@ def _csv_rows(path):
     return parts, headers, rows
 
 
-def test_report_within_the_row_bound_is_one_file(spark, scratch):
-    df = spark.range(0, 200, numPartitions=4).orderBy(F.col("id").desc()).checkpoint(eager=True)
-    path = publish_report(df, f"{scratch}/small_report", options={"header": "true"},
-                          max_single_file_rows=200)
-    parts, headers, rows = _csv_rows(path)
-    assert len(parts) == 1
-    assert headers == ["id"]
-    assert rows == list(range(199, -1, -1))
-
-
-def test_report_over_the_row_bound_is_ordered_parts(spark, scratch):
+def test_report_is_ordered_parts(spark, scratch):
     ordered = (spark.range(0, 200, numPartitions=3)
                .repartitionByRange(4, F.col("id").desc())
                .sortWithinPartitions(F.col("id").desc())
                .checkpoint(eager=True))
-    path = publish_report(ordered, f"{scratch}/large_report", options={"header": "true"},
-                          max_single_file_rows=199)
+    path = publish(ordered, f"{scratch}/report", fmt="csv", options={"header": "true"})
     parts, headers, rows = _csv_rows(path)
     assert len(parts) == 4
     assert set(headers) == {"id"}
     assert rows == list(range(199, -1, -1))
-    back = read_current(spark, f"{scratch}/large_report", options={"header": "true"})
+    back = read_current(spark, f"{scratch}/report", options={"header": "true"})
     assert back.count() == 200
 
 
@@ -188,6 +176,36 @@ def test_landing_watcher_keeps_newer_feed_when_an_older_file_lands_late(spark, s
     assert _rows(read_current(spark, target), "container_number") == [("CONTZ",)]
 
 
+def test_landing_watcher_refuses_columns_in_another_order(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    swapped = [FEED_COLUMNS[0], FEED_COLUMNS[2], FEED_COLUMNS[1], *FEED_COLUMNS[3:]]
+    with open(f"{landing}/feed.csv", "w") as file:
+        file.write(",".join(swapped) + "\nCONTA,2022-06-01,,,,\n")
+    query = watch_feed_landing(spark, landing, f"{scratch}/feed_table", f"{scratch}/checkpoint")
+    with pytest.raises(Exception, match="(?i)header"):
+        query.awaitTermination(120)
+    assert current_version(spark, f"{scratch}/feed_table") is None
+
+
+def test_unreadable_logs_are_not_taken_for_empty_ones(spark, scratch):
+    for log in ("_deliveries", "_commits"):
+        os.makedirs(f"{scratch}/{log}")
+        with open(f"{scratch}/{log}/part-0.parquet", "w") as file:
+            file.write("deliberately no Parquet file, made up for this test")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        newest_published_delivery(spark, scratch)
+    with pytest.raises(Exception, match="(?i)parquet"):
+        current_version(spark, scratch)
+    assert newest_published_delivery(spark, f"{scratch}/nowhere") is None
+
+
+def test_quoted_blank_is_kept_apart_from_a_missing_value(spark, scratch):
+    _write_delivery(scratch, "feed.csv", ['CONTA,"",,,,'], time.time())
+    row = read_feed_files(spark, scratch).first()
+    assert (row[FEED_COLUMNS[1]], row[FEED_COLUMNS[2]]) == ("", None)
+
+
 # --- stamps ----------------------------------------------------------------------------------
 
 def test_refresh_time_is_us_central_text():
