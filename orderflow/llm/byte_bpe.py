@@ -92,9 +92,9 @@ class RankBpe:
                 continue
         self._encoder = PretokenEncoder(self._encode_new, whole)
 
-    def _encode_new(self, pieces: list[str]) -> list[np.ndarray]:
+    def _encode_new(self, pieces: list[str]) -> list[list[int]]:
         mapped = [_characters(p.encode("utf-8", "surrogatepass")) for p in pieces]
-        return [np.asarray(ids, dtype=np.int64) - _RESERVED
+        return [[i - _RESERVED for i in ids]
                 for ids in self._processor.encode(mapped, num_threads=1)]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:

@@ -93,7 +93,7 @@ def _encoder(name: str) -> PretokenEncoder:
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     return PretokenEncoder(lambda pieces: [
-        e.ids for e in tokenizer.encode_batch(pieces, add_special_tokens=False)])
+        e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",

@@ -9,9 +9,9 @@ the tokenizer.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Sequence
 
-import numpy as np
 import regex
 
 
@@ -43,7 +43,7 @@ class PretokenEncoder:
     """
 
     def __init__(self, encode_new: Callable[[Sequence[str]], Sequence[Sequence[int]]],
-                 known: dict[str, bytes] | None = None, max_entries: int = 400_000):
+                 known: dict[str, bytes] | None = None, max_entries: int = 1_000_000):
         self._encode_new = encode_new
         self._known = known or {}
         self._max_entries = max_entries
@@ -58,6 +58,6 @@ class PretokenEncoder:
         for at in range(0, len(new), 20_000):
             some = new[at:at + 20_000]
             for piece, ids in zip(some, self._encode_new(some), strict=True):
-                self._ids[piece] = np.asarray(ids, dtype="<u4").tobytes()
+                self._ids[piece] = array("I", ids).tobytes()
         get = self._ids.__getitem__
         return [b"".join(map(get, some)) for some in pieces]
