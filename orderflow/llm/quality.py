@@ -128,7 +128,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             .mapInArrow(features, "label int, buckets binary, shares binary")
             .limit(sample).collect())
     rows.sort(key=lambda r: (r["buckets"], r["shares"], r["label"]))
-    return train([(np.frombuffer(r["buckets"], "<u2").astype(np.int64),
+    return train([(np.frombuffer(r["buckets"], "<u2"),
                    np.frombuffer(r["shares"], "<f4")) for r in rows],
                  np.array([r["label"] for r in rows], np.int64))
 
