@@ -29,7 +29,7 @@ from orderflow.operators.joins import left_join_spread_nulls
 from orderflow.operators.relations import (
     container_dates,
     flagged_purchase_orders,
-    latest_delivery_choice,
+    latest_delivery_key,
     newest_delivery,
     po_transaction_lines,
     reconciled_volume,
@@ -82,8 +82,7 @@ def _header_side(t: BacklogTables, year_floor: int, grain: str) -> DataFrame:
         key_to_date(F.col("created_at_wid_ct")).alias("so_date"),
     )
     if grain == PO_LINE:
-        latest = latest_delivery_choice(t.deliveries).select("order_wid", "delivery_pod_wid")
-        so = so.join(latest, "order_wid", "left")
+        so = so.join(latest_delivery_key(t.deliveries), "order_wid", "left")
     po = left_join_spread_nulls(po, so, ["order_wid"], ["order_wid"],
                                 spread_by=["purchase_order_wid"])
     return po.withColumn(
@@ -109,11 +108,12 @@ def _container_side(t: BacklogTables) -> DataFrame:
         blank_to_null(F.col("container_number")).alias("flexport_container_number"),
         *[blank_to_null(F.col(c)).alias(c) for c in FEED_DATE_COLUMNS],
     )
-    names = (cont.select("container_name")
-             .union(feed.select(F.col("_feed_name").alias("container_name")))
-             .distinct())
-    side = names.join(cont, "container_name", "left")
-    return side.join(feed, side["container_name"] == feed["_feed_name"], "left").drop("_feed_name")
+    # Lines match containers by name, so unnamed rows can go before the join.
+    cont = cont.where(F.col("container_name").isNotNull())
+    feed = feed.where(F.col("_feed_name").isNotNull())
+    side = cont.join(feed, cont["container_name"] == feed["_feed_name"], "full_outer")
+    return side.withColumn("container_name", F.coalesce("container_name", "_feed_name")).drop(
+        "_feed_name")
 
 
 def _erp_side(t: BacklogTables) -> DataFrame:

@@ -30,7 +30,7 @@ latest AS (
         SELECT order_wid, delivery_pod_wid,
                row_number() OVER (PARTITION BY order_wid
                                   ORDER BY pod_date DESC NULLS FIRST,
-                                           domestic_shipment_details_wid ASC) AS rn
+                                           delivery_pod_wid DESC NULLS FIRST) AS rn
         FROM dlv) x
     WHERE rn = 1
 ),

@@ -17,9 +17,10 @@ single core.  The distributed form used here:
 Dense rank and rank reduce to a running sum over the distinct order keys
 (weights 1 or the key's row count), joined back to the rows on the keys; the
 distinct step aggregates partially, so a hot key never lands whole in a task.
-The distinct keys are checkpointed and counted: a bounded number of them is
-ranked by a native window and broadcast back (no shuffle of the rows), more
-go through the distributed running sum.
+
+Where the order starts with columns that cut the rows into many bounded
+segments (such as days), ``segmented_running_sum`` needs no range partitioning:
+it shuffles the rows once, by group and segment.
 
 ``method='window'`` computes the same result with a native window; it is the
 plain definition the tests compare against and is fine for small inputs.
@@ -116,6 +117,32 @@ def running_sum(df: DataFrame, value: str, order_by: Sequence[SortKey | str],
     return joined.withColumn(out, summed).drop(*drop)
 
 
+def segmented_running_sum(df: DataFrame, value: str, segment_by: Sequence[Column],
+                          order_by: Sequence[SortKey | str], partition_by: Sequence[str] = (),
+                          out: str = "running_sum") -> DataFrame:
+    """``running_sum`` in the order ``segment_by`` (ascending, NULLs first), then ``order_by``.
+
+    Rows are summed within their segment, and each segment starts from the sum
+    of the segments before it, which come from one small row per segment.  No
+    task holds more than one segment of a group, so segments must be bounded.
+    """
+    # As one struct, group and segment match whatever is NULL in them, and the
+    # window and the join need the same partitioning: the rows move once.
+    key = F.struct(*[F.col(c).alias(f"g{i}") for i, c in enumerate(partition_by)],
+                   *[c.alias(f"s{i}") for i, c in enumerate(segment_by)])
+    rows = df.withColumn("__segment", key)
+    within = (Window.partitionBy("__segment").orderBy(*[k.column() for k in _keys(order_by)])
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    before = (Window.partitionBy(*[f"__segment.g{i}" for i in range(len(partition_by))])
+              .orderBy("__segment").rowsBetween(Window.unboundedPreceding, -1))
+    starts = rows.groupBy("__segment").agg(F.sum(value).alias("__total")).select(
+        "__segment", F.sum("__total").over(before).alias("__start"))
+    summed = rows.withColumn("__within", F.sum(value).over(within)).join(starts, "__segment")
+    total = F.coalesce(F.col("__within") + F.col("__start"), F.col("__within"), F.col("__start"))
+    return summed.withColumn(out, total.cast(summed.schema["__within"].dataType)).drop(
+        "__segment", "__within", "__start")
+
+
 def _rank(df: DataFrame, order_by: Sequence[SortKey | str], partition_by: Sequence[str],
           out: str, dense: bool, method: str, num_partitions: int | None) -> DataFrame:
     keys = _keys(order_by)

@@ -177,6 +177,22 @@ def latest_delivery_choice(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def latest_delivery_key(deliveries: DataFrame) -> DataFrame:
+    """Per order: the delivery date key of its most recent delivery.
+
+    An undated delivery counts as the most recent one; of undated keys NULL goes
+    before 0.  Only integers are aggregated, so Spark can do it by hashing.
+    """
+    key = F.col("delivery_pod_wid")
+    dated = key_to_date(key).isNotNull()
+    best = deliveries.groupBy("order_wid").agg(
+        F.max(key.isNull()).alias("_missing"),
+        F.max(F.when(~dated, key)).alias("_undated"),
+        F.max(F.when(dated, key)).alias("_latest"))
+    return best.select("order_wid", F.when(~F.col("_missing"), F.coalesce("_undated", "_latest"))
+                       .alias("delivery_pod_wid"))
+
+
 def latest_delivery(sales_orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Most recent last-mile delivery of every sales order (NULLs when none)."""
     orders = sales_orders.select("order_wid")

@@ -8,7 +8,8 @@
 
 Ranks and running sums use the distributed forms of
 ``orderflow.operators.ordered``: the paths hold very few groups, so a native
-window would run each path in a single task.
+window would run each path in a single task.  The running volume is summed per
+day of the delivery order, so its rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -26,8 +27,14 @@ from orderflow.config import (
     BacklogRules,
     BacklogSettings,
 )
-from orderflow.operators.ordered import DISTRIBUTED, SortKey, dense_rank, running_sum
-from orderflow.session import ensure_checkpoint_dir
+from orderflow.functions.dates import day_of
+from orderflow.operators.ordered import (
+    DISTRIBUTED,
+    SortKey,
+    dense_rank,
+    running_sum,
+    segmented_running_sum,
+)
 from orderflow.operators.status import (
     AT_DRAYAGE,
     AT_GTZ,
@@ -36,6 +43,7 @@ from orderflow.operators.status import (
     OPEN,
     is_unshipped,
 )
+from orderflow.session import ensure_checkpoint_dir
 
 PATH_A = "Restart A"
 PATH_B = "Restart B"
@@ -153,6 +161,19 @@ def _lead_time(status: Column, rules: BacklogRules) -> Column:
             .when(status == AT_GTZ, lt[AT_GTZ])).cast("int")
 
 
+def _running_volume(df: DataFrame, partition_by: list[str], method: str) -> DataFrame:
+    """Add ``con_rank``: the unshipped volume up to each line, in delivery order."""
+    order = VOLUME_ORDER + VOLUME_TIE_BREAK
+    if method != DISTRIBUTED:
+        return running_sum(df, "unshipped", order, partition_by, out="con_rank", method=method)
+    # Segments follow the order: by status, then by the day of the factory finish,
+    # then lines without one by the day of the sales order.
+    finish = F.col("act_factory_finish_date")
+    segments = [F.col("carton_status_delivery_sort"), finish.isNull(),
+                F.coalesce(day_of(finish), F.col("so_date"))]
+    return segmented_running_sum(df, "unshipped", segments, order, partition_by, out="con_rank")
+
+
 def _volume_plan(df: DataFrame, restart_date: Column, rules: BacklogRules) -> DataFrame:
     """Containers and weeks from the running volume ``con_rank``."""
     vpc = rules.volume_per_container
@@ -176,8 +197,7 @@ def plan_b(planned: DataFrame, settings: BacklogSettings, rules: BacklogRules =
     as_of = as_of or rules.as_of
     df = planned.where(F.col("restart_path") == PATH_B)
     df = settings.amount_of(df, "vendor", PATH_B_VENDOR, "cbm_con_cap")
-    df = running_sum(df, "unshipped", VOLUME_ORDER + VOLUME_TIE_BREAK, ["restart_path"],
-                     out="con_rank", method=method)
+    df = _running_volume(df, [], method)
     return _volume_plan(df, F.lit(as_of), rules)
 
 
@@ -187,8 +207,7 @@ def plan_c(planned: DataFrame, settings: BacklogSettings, rules: BacklogRules =
     as_of = as_of or rules.as_of
     df = planned.where(F.col("restart_path") == PATH_C)
     df = settings.amount_of(df, "vendor", PATH_C_VENDOR, "cbm_con_cap")
-    df = running_sum(df, "unshipped", VOLUME_ORDER + VOLUME_TIE_BREAK, ["restart_path", "vendor"],
-                     out="con_rank", method=method)
+    df = _running_volume(df, ["vendor"], method)
     restart = F.greatest(F.lit(as_of), F.lit(rules.restart_c_floor))
     return _volume_plan(df, restart, rules)
 
@@ -231,7 +250,8 @@ def plan_capacity_breaches(plan: DataFrame, rules: BacklogRules = DEFAULT_RULES)
     of the lines expected in the week (Monday-starting, from
     ``exp_deliv_date``) and, on paths B and C, the distinct planned containers
     (``con_cnt``) of lines not shipped yet, which rarely have a name.  Blank names
-    count as none; lines without an expected date belong to no week.  A group without a capacity setting is never reported.
+    count as none; lines without an expected date belong to no week.  A group
+    without a capacity setting is never reported.
     """
     is_a = F.col("restart_path") == PATH_A
     per_week = (

@@ -3,8 +3,7 @@ WITH b AS (SELECT p.* FROM __PLANNED__ p WHERE restart_path = 'Restart B'),
 cap AS (SELECT value, max(amount) AS amount FROM backlog_config WHERE kind = 'path_b_vendor' GROUP BY value),
 r AS (
     SELECT b.*, cap.amount AS cbm_con_cap,
-           sum(unshipped) OVER (PARTITION BY restart_path
-               ORDER BY carton_status_delivery_sort ASC NULLS LAST, act_factory_finish_date ASC NULLS LAST,
+           sum(unshipped) OVER (ORDER BY carton_status_delivery_sort ASC NULLS LAST, act_factory_finish_date ASC NULLS LAST,
                         so_date ASC NULLS LAST, po_item_wid ASC NULLS LAST,
                         container_name ASC NULLS LAST, carton_status ASC NULLS LAST,
                         unshipped ASC NULLS LAST

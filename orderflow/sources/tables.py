@@ -113,6 +113,15 @@ class BacklogTables:
         self.spark = spark
         self.base_dir = base_dir
 
+    def replacing(self, **tables: DataFrame) -> BacklogTables:
+        """The same tables with the named ones replaced, such as another carrier feed."""
+        unknown = set(tables) - set(TABLE_SCHEMAS)
+        if unknown:
+            raise KeyError(f"unknown backlog tables: {sorted(unknown)}")
+        other = BacklogTables(self.spark, self.base_dir)
+        vars(other).update({**vars(self), **tables})
+        return other
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base_dir, name)
 

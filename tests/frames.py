@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from orderflow.sources.tables import TABLE_SCHEMAS, BacklogTables
+
 BACKLOG_FIELDS = [
     ("po_item_wid", T.LongType()), ("purchase_order_wid", T.LongType()),
     ("po_number", T.StringType()), ("po_line_number", T.IntegerType()),
@@ -69,5 +71,13 @@ def config(spark: SparkSession, rows: list[tuple] | None = None) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def tables(spark: SparkSession, **rows: list[dict]) -> BacklogTables:
+    """Backlog tables with the given rows; unspecified columns are NULL, other tables empty."""
+    return BacklogTables(spark, "").replacing(**{
+        name: spark.createDataFrame([tuple(r.get(c) for c in schema.fieldNames())
+                                     for r in rows.get(name, [])], schema)
+        for name, schema in TABLE_SCHEMAS.items()})
+
+
 def dec(x) -> Decimal | None:
     return None if x is None else Decimal(str(x))

@@ -11,6 +11,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.operators.ordered import (
     DISTRIBUTED,
@@ -19,6 +20,7 @@ from orderflow.operators.ordered import (
     dense_rank,
     rank,
     running_sum,
+    segmented_running_sum,
 )
 
 
@@ -100,3 +102,12 @@ def test_dense_rank_of_one_hot_key(spark):
 def test_unknown_method_is_refused(frame):
     with pytest.raises(ValueError):
         running_sum(frame, "v", ["id"], method="single-task")
+
+
+def test_segmented_running_sum_matches_window(frame):
+    order = [SortKey("k1", nulls_first=True), SortKey("k2"), SortKey("id")]
+    for groups in ([], ["grp"]):
+        want = _by_id(running_sum(frame, "v", order, groups, out="s", method=WINDOW), "s")
+        got = segmented_running_sum(frame, "v", [F.col("k1")], order, groups, out="s")
+        assert got.columns == [*frame.columns, "s"]
+        assert _by_id(got, "s") == want

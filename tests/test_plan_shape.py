@@ -69,3 +69,21 @@ def test_erp_type_filter_is_pushed_down(spark, data_dir):
     scans = _scans(plan, "erp_transactions")
     assert scans
     assert all("EqualTo(transaction_type,Purchase Order)" in s for s in scans), scans
+
+
+def test_backlog_reads_containers_once_and_aggregates_by_hashing(spark, data_dir):
+    plan = _plan(jobs.backlog_lines(spark, f"{data_dir}/sf0.001"))
+    assert len(_scans(plan, "containers")) == 1
+    assert "SortAggregate" not in plan
+
+
+def test_volume_plan_shuffles_its_rows_once(spark, data_dir):
+    df = jobs.plan_c(spark, f"{data_dir}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(df.select("*"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Above the window of the rows there is no exchange up to the top of the plan.
+    above = plan.split("Window [")[0]
+    assert "Exchange" not in above, above
