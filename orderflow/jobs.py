@@ -9,19 +9,23 @@ snapshot) also write their output to ``output_dir`` (or the folder named in
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.config import DEFAULT_RULES, BacklogRules, BacklogSettings
 from orderflow.operators import assemble, checks, relations, status
 from orderflow.operators.ordered import DISTRIBUTED
-from orderflow.plans import delivery, reports
+from orderflow.plans import delivery, follow_up, reports
 from orderflow.plans.backlog import classified_backlog
 from orderflow.session import resolve_output_dir
 from orderflow.sinks.publish import publish, read_current
 from orderflow.sinks.stamps import with_refresh_stamp
 from orderflow.sources.feed import load_feed
 from orderflow.sources.tables import BacklogTables
+from orderflow.streaming import date_history
 
 STATUS_COLUMNS = ["po_item_wid", "container_name", "flexport_container_number", "carton_status"]
 
@@ -174,7 +178,10 @@ def restart_path(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- delivery plan ---------------------------------------------------------------------------
 
 def _planned(spark: SparkSession, base_dir: str, rules: BacklogRules = DEFAULT_RULES):
-    t = _tables(spark, base_dir)
+    return _planned_of(_tables(spark, base_dir), rules)
+
+
+def _planned_of(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES):
     settings = BacklogSettings(t.backlog_config)
     classified = classified_backlog(t, settings, rules, restart_path=True)
     return delivery.planned_lines(classified, settings, rules), settings
@@ -326,8 +333,74 @@ def vendor_factory_lead_time(spark: SparkSession, base_dir: str) -> DataFrame:
         t.po_lines, t.purchase_orders, relations.po_transaction_lines(t.erp_lines, t.erp_transactions))
 
 
+def cancelled_order_stock(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Goods still on their way for cancelled sales orders, per SKU and carton status."""
+    return follow_up.cancelled_order_stock(_tables(spark, base_dir))
+
+
+def status_movement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PO lines whose carton status changed between the last two carrier feed deliveries."""
+    return follow_up.status_movement(_tables(spark, base_dir))
+
+
+def order_delivery_promise(spark: SparkSession, base_dir: str,
+                           as_of: dt.date = DEFAULT_RULES.as_of) -> DataFrame:
+    """First and last expected delivery of each sales order, and its lines without a plan."""
+    return follow_up.order_delivery_promise(_tables(spark, base_dir), as_of=as_of)
+
+
+def remaining_lead_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual days from each milestone to delivery, against the days the plan assumes."""
+    return follow_up.remaining_lead_time_check(_tables(spark, base_dir))
+
+
+def daily_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_RULES.as_of,
+                  output_dir: str | None = None) -> DataFrame:
+    """Load the newest carrier feed, renew every published output from it and count them.
+
+    A feed that can't be loaded fails the run before anything else is renewed.
+    """
+    out = resolve_output_dir(spark, output_dir)
+    t = _tables(spark, base_dir)
+    load_feed(t.carrier_feed, f"{out}/carrier_feed_current")
+    feed = read_current(spark, f"{out}/carrier_feed_current")
+    # All outputs are made from the loaded rows, which are one delivery.
+    t = t.replacing(carrier_feed=feed.withColumn("delivered_at", F.current_timestamp()))
+
+    detail = reports.materialized_report(reports.backlog_detail_rows(t))
+    publish(detail, f"{out}/backlog_detail_report", options=CSV_OPTIONS, fmt="csv")
+    exceptions = reports.materialized_report(reports.exceptions_rows(t))
+    publish(exceptions, f"{out}/exceptions_report", options=CSV_OPTIONS, fmt="csv")
+    planned, settings = _planned_of(t)
+    publish(delivery.restart_plan(planned, settings, as_of=as_of), f"{out}/restart_plan")
+    publish(with_refresh_stamp(detail), f"{out}/backlog_snapshot")
+
+    written = {
+        "feed_load": feed, "backlog_detail_report": detail, "exceptions_report": exceptions,
+        "restart_plan": read_current(spark, f"{out}/restart_plan"),
+        "snapshot_publish": read_current(spark, f"{out}/backlog_snapshot"),
+    }
+    counts = [rows.agg(
+        F.lit(name).alias("output"), F.count(F.lit(1)).alias("n_rows"),
+        (F.sum("total_amount") if "total_amount" in rows.columns else F.lit(None))
+        .cast("decimal(28,4)").alias("amount")) for name, rows in written.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # --- feed ------------------------------------------------------------------------------------
 
+def carrier_date_history(spark: SparkSession, base_dir: str,
+                         output_dir: str | None = None) -> DataFrame:
+    """Every milestone date the carrier has reported per container, and when.
+
+    The history belongs to the feed in ``base_dir`` and goes on where the last run stopped.
+    """
+    source = f"{base_dir.rstrip('/')}/carrier_feed.parquet*"
+    target = f"{resolve_output_dir(spark, output_dir)}/carrier_date_history/{crc32(source.encode()):08x}"
+    return date_history.update_date_history(spark, source, target)
+
+
+
 def feed_load(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the feed table with the newest delivery of the carrier feed."""
     target = f"{resolve_output_dir(spark, output_dir)}/carrier_feed_current"

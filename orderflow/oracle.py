@@ -15,6 +15,7 @@ from importlib import resources
 _OPS = "orderflow.operators"
 _PLANS = "orderflow.plans"
 _SOURCES = "orderflow.sources"
+_STREAMING = "orderflow.streaming"
 
 # Shared statements that others embed, by token.
 _SHARED: dict[str, tuple[str, str]] = {
@@ -72,7 +73,10 @@ _JOBS: dict[str, tuple[str, str]] = {
     "backlog_totals_by_po_month": (_PLANS, "backlog_totals_by_po_month"),
     "open_backlog_by_vendor_status": (_PLANS, "open_backlog_by_vendor_status"),
     "container_open_volume": (_PLANS, "container_open_volume"),
+    "cancelled_order_stock": (_PLANS, "cancelled_order_stock"),
+    "order_delivery_promise": (_PLANS, "order_delivery_promise"),
     "feed_load": (_SOURCES, "feed_load"),
+    "carrier_date_history": (_STREAMING, "carrier_date_history"),
     "weekly_delivery_load": (_PLANS, "weekly_delivery_load"),
     "plan_capacity_breaches": (_PLANS, "plan_capacity_breaches"),
     "exception_ageing": (_PLANS, "exception_ageing"),
