@@ -9,6 +9,7 @@ snapshot) also write their output to ``output_dir`` (or the folder named in
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import reduce
 from zlib import crc32
 
@@ -97,14 +98,14 @@ def sales_order_number_fallback(spark: SparkSession, base_dir: str) -> DataFrame
 
 # --- assembly and classification -------------------------------------------------------------
 
-def backlog_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assembled backlog at PO-line grain."""
-    return assemble.backlog_lines(_tables(spark, base_dir))
+def backlog_lines(spark: SparkSession, base_dir: str, descriptive: bool = False) -> DataFrame:
+    """Assembled backlog at PO-line grain; ``descriptive`` adds order, customer and product."""
+    return assemble.backlog_lines(_tables(spark, base_dir), descriptive=descriptive)
 
 
-def backlog_lines_detail(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Assembled backlog at last-mile shipment-detail grain."""
-    return assemble.backlog_lines_detail(_tables(spark, base_dir))
+def backlog_lines_detail(spark: SparkSession, base_dir: str, descriptive: bool = False) -> DataFrame:
+    """Assembled backlog at last-mile shipment-detail grain; ``descriptive`` as above."""
+    return assemble.backlog_lines_detail(_tables(spark, base_dir), descriptive=descriptive)
 
 
 def _status(spark: SparkSession, base_dir: str, ruleset: str) -> DataFrame:
@@ -219,10 +220,14 @@ def plan_c(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_RULES.as
 
 
 def restart_plan(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_RULES.as_of,
-                 output_dir: str | None = None, method: str = DISTRIBUTED) -> DataFrame:
-    """Whole delivery plan across the three paths, published as one table."""
+                 output_dir: str | None = None, method: str = DISTRIBUTED,
+                 carry: Sequence[str] = ()) -> DataFrame:
+    """Whole delivery plan across the three paths, published as one table.
+
+    ``carry`` names more backlog columns to publish with each planned line.
+    """
     planned, settings = _planned(spark, base_dir)
-    plan = delivery.restart_plan(planned, settings, as_of=as_of, method=method)
+    plan = delivery.restart_plan(planned, settings, as_of=as_of, method=method, carry=carry)
     target = f"{resolve_output_dir(spark, output_dir)}/restart_plan"
     publish(plan, target)
     return read_current(spark, target)

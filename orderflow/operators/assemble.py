@@ -58,8 +58,11 @@ DETAIL_COLUMNS = [
     "sales_order_line_detail_id", "tracking_number", "domestic_shipment_qty",
 ]
 
-# Columns carried for the reports but not part of the assembled output.
-INTERNAL_COLUMNS = ["piece_description"]
+# What was ordered and by whom: part of the assembled output on request.
+DESCRIPTIVE_COLUMNS = [
+    "order_type", "multifactory", "shipping_first_name", "shipping_last_name",
+    "external_item_id", "product_name", "piece_description",
+]
 
 
 def _header_side(t: BacklogTables, year_floor: int, grain: str) -> DataFrame:
@@ -79,6 +82,7 @@ def _header_side(t: BacklogTables, year_floor: int, grain: str) -> DataFrame:
         F.col("status").alias("so_status"),
         "email",
         "shipping_zip",
+        "order_type", "multifactory", "shipping_first_name", "shipping_last_name",
         key_to_date(F.col("created_at_wid_ct")).alias("so_date"),
     )
     if grain == PO_LINE:
@@ -92,7 +96,8 @@ def _header_side(t: BacklogTables, year_floor: int, grain: str) -> DataFrame:
 
 def _item_side(t: BacklogTables) -> DataFrame:
     items = t.sales_order_items.select(
-        "sales_order_item_wid", "sku", "fulfillment_classification",
+        "sales_order_item_wid", "sku", "fulfillment_classification", "external_item_id",
+        "product_name",
         key_to_date(F.col("bndl_fabric_selected_wid")).alias("bndl_date"),
     )
     merch = t.merch_hierarchy.select(F.col("clean_sku").alias("_sku"), "mto_dropship")
@@ -123,7 +128,7 @@ def _erp_side(t: BacklogTables) -> DataFrame:
 
 
 def assemble_backlog(t: BacklogTables, grain: str = PO_LINE, year_floor: int = 2020) -> DataFrame:
-    """Assembled backlog with all output columns plus the report-only columns.
+    """Assembled backlog with all output columns plus the descriptive columns.
 
     ``grain='po_line'`` joins the latest delivery of the line's sales order;
     ``grain='shipment_detail'`` joins every last-mile detail row of the line.
@@ -155,15 +160,20 @@ def assemble_backlog(t: BacklogTables, grain: str = PO_LINE, year_floor: int = 2
         b = b.join(dd, "po_item_wid", "left")
         extra = DETAIL_COLUMNS
     b = b.withColumn("so_launch_date", F.coalesce(F.col("bndl_date"), F.col("so_date")))
-    return b.select(*BACKLOG_COLUMNS, *extra, *INTERNAL_COLUMNS)
+    return b.select(*BACKLOG_COLUMNS, *extra, *DESCRIPTIVE_COLUMNS)
+
 
+def backlog_lines(t: BacklogTables, year_floor: int = 2020, descriptive: bool = False) -> DataFrame:
+    """Assembled backlog at PO-line grain (latest delivery per sales order).
 
-def backlog_lines(t: BacklogTables, year_floor: int = 2020) -> DataFrame:
-    """Assembled backlog at PO-line grain (latest delivery per sales order)."""
-    return assemble_backlog(t, PO_LINE, year_floor).select(*BACKLOG_COLUMNS)
+    ``descriptive`` adds order type, customer name and product columns.
+    """
+    return assemble_backlog(t, PO_LINE, year_floor).select(
+        *BACKLOG_COLUMNS, *(DESCRIPTIVE_COLUMNS if descriptive else []))
 
 
-def backlog_lines_detail(t: BacklogTables, year_floor: int = 2020) -> DataFrame:
+def backlog_lines_detail(t: BacklogTables, year_floor: int = 2020,
+                         descriptive: bool = False) -> DataFrame:
     """Assembled backlog at last-mile shipment-detail grain."""
-    return assemble_backlog(t, SHIPMENT_DETAIL, year_floor).select(*BACKLOG_COLUMNS,
-                                                                   *DETAIL_COLUMNS)
+    return assemble_backlog(t, SHIPMENT_DETAIL, year_floor).select(
+        *BACKLOG_COLUMNS, *DETAIL_COLUMNS, *(DESCRIPTIVE_COLUMNS if descriptive else []))

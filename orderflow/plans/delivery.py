@@ -15,6 +15,7 @@ day of the delivery order, so its rows are shuffled once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,21 +94,23 @@ def planned_lines(classified: DataFrame, settings: BacklogSettings,
     return df.where(keep).drop("_excluded_vendor").withColumn("unshipped", unshipped)
 
 
-def plan_input(planned: DataFrame, method: str = DISTRIBUTED) -> DataFrame:
-    """The planned lines narrowed to the columns the paths read.
+def plan_input(planned: DataFrame, method: str = DISTRIBUTED, carry: Sequence[str] = ()
+               ) -> DataFrame:
+    """The planned lines narrowed to the columns the paths read and those to ``carry``.
 
     For the distributed method they are checkpointed: the star join behind
     them then runs once, and the range partitioning of the ranks and running
     sums samples and shuffles the checkpoint instead of recomputing the join.
     """
-    narrow = planned.select(*PLAN_INPUT_COLUMNS)
+    narrow = planned.select(*dict.fromkeys([*PLAN_INPUT_COLUMNS, *carry]))
     if method != DISTRIBUTED:
         return narrow
     ensure_checkpoint_dir(narrow.sparkSession)
     return narrow.checkpoint(eager=True)
 
 
-def _dates(df: DataFrame, rules: BacklogRules) -> DataFrame:
+def _dates(df: DataFrame, rules: BacklogRules, carry: Sequence[str]) -> DataFrame:
+    """The plan's columns with both delivery dates, then the carried ones."""
     proto = F.date_add(
         F.col("restart_date"),
         F.col("buffer") + F.col("restart_logic") + F.col("remaining_lead_time"),
@@ -117,11 +120,12 @@ def _dates(df: DataFrame, rules: BacklogRules) -> DataFrame:
     exp = (F.when(status.isNotNull() & ~is_unshipped(status), F.col("deliv_date_proto"))
            .when(late, F.date_add(F.col("deliv_date_proto"), rules.late_extra_days))
            .otherwise(F.col("deliv_date_proto")))
-    return df.withColumn("deliv_date_proto", proto).withColumn("exp_deliv_date", exp)
+    return df.withColumn("deliv_date_proto", proto).withColumn("exp_deliv_date", exp).select(
+        *dict.fromkeys([*PLAN_COLUMNS, *carry]))
 
 
 def plan_a(planned: DataFrame, rules: BacklogRules = DEFAULT_RULES, rank_by: str = CONTAINER_RANK,
-           method: str = DISTRIBUTED) -> DataFrame:
+           method: str = DISTRIBUTED, carry: Sequence[str] = ()) -> DataFrame:
     """Path A: containers released by rank, ``containers_per_week_a`` per week.
 
     ``rank_by='flag'`` ranks only by whether the house bill of lading is
@@ -149,7 +153,7 @@ def plan_a(planned: DataFrame, rules: BacklogRules = DEFAULT_RULES, rank_by: str
         ((F.expr(f"cast(con_rank as int) div {per_week}") + 1) * 7).cast("int").alias("restart_logic"),
         F.lit(rules.plan_a_lead_days).alias("remaining_lead_time"),
     )
-    return _dates(df, rules).select(*PLAN_COLUMNS)
+    return _dates(df, rules, carry)
 
 
 def _lead_time(status: Column, rules: BacklogRules) -> Column:
@@ -174,7 +178,8 @@ def _running_volume(df: DataFrame, partition_by: list[str], method: str) -> Data
     return segmented_running_sum(df, "unshipped", segments, order, partition_by, out="con_rank")
 
 
-def _volume_plan(df: DataFrame, restart_date: Column, rules: BacklogRules) -> DataFrame:
+def _volume_plan(df: DataFrame, restart_date: Column, rules: BacklogRules,
+                 carry: Sequence[str]) -> DataFrame:
     """Containers and weeks from the running volume ``con_rank``."""
     vpc = rules.volume_per_container
     con_cnt = F.round((F.col("con_rank") + F.lit(vpc // 2)) / F.lit(vpc), 0).cast("int")
@@ -188,42 +193,47 @@ def _volume_plan(df: DataFrame, restart_date: Column, rules: BacklogRules) -> Da
                       F.when(is_unshipped(status), (weeks + 1) * 7).otherwise(F.lit(0)).cast("int"))
           .withColumn("remaining_lead_time", _lead_time(status, rules)))
     df = df.withColumn("con_rank", F.col("con_rank").cast("decimal(38,4)"))
-    return _dates(df, rules).select(*PLAN_COLUMNS)
+    return _dates(df, rules, carry)
 
 
 def plan_b(planned: DataFrame, settings: BacklogSettings, rules: BacklogRules = DEFAULT_RULES,
-           as_of: dt.date | None = None, method: str = DISTRIBUTED) -> DataFrame:
+           as_of: dt.date | None = None, method: str = DISTRIBUTED,
+           carry: Sequence[str] = ()) -> DataFrame:
     """Path B: one running volume over the whole path against the vendor capacity."""
     as_of = as_of or rules.as_of
     df = planned.where(F.col("restart_path") == PATH_B)
     df = settings.amount_of(df, "vendor", PATH_B_VENDOR, "cbm_con_cap")
     df = _running_volume(df, [], method)
-    return _volume_plan(df, F.lit(as_of), rules)
+    return _volume_plan(df, F.lit(as_of), rules, carry)
 
 
 def plan_c(planned: DataFrame, settings: BacklogSettings, rules: BacklogRules = DEFAULT_RULES,
-           as_of: dt.date | None = None, method: str = DISTRIBUTED) -> DataFrame:
+           as_of: dt.date | None = None, method: str = DISTRIBUTED,
+           carry: Sequence[str] = ()) -> DataFrame:
     """Path C: a running volume per vendor against that vendor's capacity."""
     as_of = as_of or rules.as_of
     df = planned.where(F.col("restart_path") == PATH_C)
     df = settings.amount_of(df, "vendor", PATH_C_VENDOR, "cbm_con_cap")
     df = _running_volume(df, ["vendor"], method)
     restart = F.greatest(F.lit(as_of), F.lit(rules.restart_c_floor))
-    return _volume_plan(df, restart, rules)
+    return _volume_plan(df, restart, rules, carry)
 
 
 def restart_plan(planned: DataFrame, settings: BacklogSettings, rules: BacklogRules = DEFAULT_RULES,
-                 as_of: dt.date | None = None, method: str = DISTRIBUTED) -> DataFrame:
+                 as_of: dt.date | None = None, method: str = DISTRIBUTED,
+                 carry: Sequence[str] = ()) -> DataFrame:
     """All three paths in one table; lines of path 'ERROR' are not planned.
 
     The planned lines are narrowed and checkpointed once (``plan_input``) so
-    the three paths read them without assembling the backlog again.
+    the three paths read them without assembling the backlog again.  ``carry``
+    names more columns of the backlog (PO number, SKU, ...) to return with each
+    planned line, since ``po_item_wid`` is not unique and can't be joined back.
     """
-    planned = plan_input(planned, method)
-    a = plan_a(planned, rules, CONTAINER_RANK, method).withColumn(
+    planned = plan_input(planned, method, carry)
+    a = plan_a(planned, rules, CONTAINER_RANK, method, carry).withColumn(
         "con_rank", F.col("con_rank").cast("decimal(38,4)"))
-    b = plan_b(planned, settings, rules, as_of, method)
-    c = plan_c(planned, settings, rules, as_of, method)
+    b = plan_b(planned, settings, rules, as_of, method, carry)
+    c = plan_c(planned, settings, rules, as_of, method, carry)
     return a.unionByName(b).unionByName(c)
 
 
