@@ -166,13 +166,11 @@ def select_texts(pages: list[list[tuple[int, str]]]) -> list[tuple[str, int]]:
     total = np.concatenate([[0], np.cumsum(covered)])
     at, out = 0, []
     for parts, some in zip(pages, sizes, strict=True):
-        has_article = any(kind == ARTICLE for kind, _ in parts)
         begin, kept = at, []
         for (kind, text), size in zip(parts, some, strict=True):
             repeated = total[at + size] - total[at]
             at += size
-            if kind == ARTICLE or (kind == OPEN and not has_article
-                                   and repeated < COVERED_SHARE * max(size, 1)):
+            if kind == ARTICLE or (kind == OPEN and repeated < COVERED_SHARE * max(size, 1)):
                 kept.append(text)
         out.append((" ".join(kept), int(total[at] - total[begin])))
     return out

@@ -69,7 +69,7 @@ def test_markup_says_what_a_part_is(spark):
              (4, "http://a/3", ""), (5, "http://a/4", "a < b <"), (5, "http://a/4", "a < b <")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
     got = {r["page_id"]: (r["text"], r["n_chars"]) for r in main_texts(frame).collect()}
-    assert got == {1: ("Big news One two & three four Five", 34), 2: ("", 0), 3: ("end", 3),
+    assert got == {1: ("Big news One two & three four Five", 34), 2: ("", 0), 3: ("open end", 8),
                    4: ("", 0), 5: ("a < b <", 7)}
     assert main_texts(frame.limit(0)).count() == 0
 
@@ -83,6 +83,15 @@ def test_repeats_decide_where_markup_says_nothing(spark):
         assert r["text"].startswith(f"page {r['page_id']} w") and r["repeated_tokens"] >= 10
 
 
+def test_story_beside_a_teaser_article_stays(spark):
+    menu = "<div>one two three four five six seven eight nine ten</div>"
+    pages = [(i, f"http://host/{i}", f"{menu}<div>{i}th story told here</div><article>teaser {i}</article>")
+             for i in range(3)]
+    got = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert {r["text"] for r in got.collect()} == {
+        f"{i}th story told here teaser {i}" for i in range(3)}
+
+
 def test_shared_tokens_match_comparing_all_substrings():
     rng = np.random.default_rng(8)
     tokens, page = rng.integers(0, 3, 400).astype(np.uint64), np.sort(rng.integers(0, 6, 400))
