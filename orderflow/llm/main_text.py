@@ -6,7 +6,8 @@ several distinct pages.  A part of a page that such substrings cover is
 boilerplate and goes; the runs that are unique to the page stay.  Where a page's
 own markup says what a part is, that settles it: the text of an article stays
 even if another page quotes or copies it, and menus, footers, adverts, forms or
-comments go even if no other page has them.
+comments go even if no other page has them.  Names that only hint at boilerplate
+leave it to the repeats.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ SHARED_TOKENS = 8        # length from which a repeated substring counts
 COVERED_SHARE = 0.5      # of a part's tokens, from which on it is boilerplate
 GROUP_PAGES = 256        # pages of a host whose token streams are joined
 ARTICLE, BOILERPLATE, OPEN = 0, 1, 2
+NAMED = 3                # boilerplate by name alone, which an article inside it undoes
 
 _ARTICLE_TAGS = {"article", "main"}
 _BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select",
@@ -52,20 +54,29 @@ _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
                     re.IGNORECASE)
 
 
-def _kind(tag: str, rest: str, inside: int) -> int:
-    """What an element is by its tag, class, id and role, else what it stands in."""
-    if inside == BOILERPLATE or tag in _BOILERPLATE_TAGS or (tag == "header" and inside != ARTICLE):
+def _kind(tag: str, rest: str, inside: int, in_article: bool) -> int:
+    """What an element is by its tag, class, id and role, else what it stands in.
+
+    A name counts as boilerplate if all its parts do.  One such part among others,
+    as in "with-sidebar", may speak of the layout only and leaves the element open.
+    """
+    if inside == BOILERPLATE or tag in _BOILERPLATE_TAGS or (tag == "header" and not in_article):
         return BOILERPLATE
+    names: list[set[str]] = []
     if rest and tag not in ("html", "body"):
-        names = set()
-        for found in _NAMES.findall(rest):
-            for name in "".join(found).lower().split():
-                names |= {name, *re.split(r"[-_]+", name)}
-        if names & _BOILERPLATE_NAMES:
-            return BOILERPLATE
-        if names & _ARTICLE_NAMES:
-            return ARTICLE
-    return ARTICLE if tag in _ARTICLE_TAGS else inside
+        names = [{name} if name in _BOILERPLATE_NAMES else set(re.split(r"[-_]+", name)) - {""}
+                 for found in _NAMES.findall(rest) for name in "".join(found).lower().split()]
+    if any(name and name <= _BOILERPLATE_NAMES for name in names):
+        return NAMED
+    if tag in _ARTICLE_TAGS:
+        return ARTICLE
+    if inside == NAMED:
+        return NAMED
+    if any(name <= _ARTICLE_NAMES for name in names if name):
+        return ARTICLE
+    if any(name & _BOILERPLATE_NAMES for name in names):
+        return OPEN
+    return ARTICLE if any(name & _ARTICLE_NAMES for name in names) else inside
 
 
 def page_parts(page: str | None) -> list[tuple[int, str]]:
@@ -114,7 +125,7 @@ def page_parts(page: str | None) -> list[tuple[int, str]]:
             at = end.start() if end else len(page)
         elif tag not in _VOID_TAGS and not found["rest"].endswith("/"):
             open_tags.append((tag, kind))
-            inner = _kind(tag, found["rest"], kind)
+            inner = _kind(tag, found["rest"], kind, any(k == ARTICLE for _, k in open_tags))
             if inner != kind or tag in ("div", "section", "article", "main"):
                 new_part = True
             kind = inner

@@ -110,3 +110,13 @@ def test_shared_tokens_match_comparing_all_substrings():
 
 def test_unclosed_parts_end_with_the_page():
     assert page_parts("<nav>menu</nav>text<script>never closed <p>x") == [(1, "menu"), (2, "text")]
+
+
+def test_layout_names_do_not_hide_an_article():
+    for page in ('<div class="layout with-sidebar"><article><header>Big</header> news</article></div>',
+                 '<article class="post no-comments"><header>Big</header> news</article>',
+                 '<div class="sidebar"><main><header>Big</header> news</main></div>'):
+        assert page_parts(page) == [(0, "Big news")]
+    assert page_parts('<article>a<div class="with-menu"><header>b</header></div></article>') == [
+        (0, "a"), (2, "b")]
+    assert page_parts('<div class="with-menu">a</div><div class="menu">b</div>') == [(2, "a"), (3, "b")]
