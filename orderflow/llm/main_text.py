@@ -1,9 +1,9 @@
 """Main text of web pages, told from boilerplate by what a host repeats.
 
-Pages are sorted by host and the token streams of neighbouring pages are joined
-into one sequence.  Its suffix array shows every long substring that occurs on
-several distinct pages.  A part of a page that such substrings cover is
-boilerplate and goes; the runs that are unique to the page stay.  Where a page's
+The token streams of a block of pages are joined into one sequence, whose suffix
+array gives its distinct long substrings.  Their hashes are counted over all
+blocks, which shows every substring that occurs on several pages of a host.  A
+part of a page that such substrings cover is boilerplate and goes; the runs that are unique to the page stay.  Where a page's
 own markup says what a part is, that settles it: the text of an article stays
 even if another page quotes or copies it, and menus, footers, adverts, forms or
 comments go even if no other page has them.  Names that only hint at boilerplate
@@ -15,17 +15,21 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.hashes import word_hashes
+from orderflow.llm.frames import checkpointed
+from orderflow.llm.hashes import mix, word_hashes
 
 SHARED_TOKENS = 8        # length from which a repeated substring counts
 COVERED_SHARE = 0.5      # of a part's tokens, from which on it is boilerplate
-GROUP_PAGES = 256        # pages of a host whose token streams are joined
+BLOCK_PAGES = 256        # pages whose token streams are joined
+SHARDS_A_TASK = 4        # groups of substrings that a task counts one after another
 ARTICLE, BOILERPLATE, OPEN = 0, 1, 2
 NAMED = 3                # boilerplate by name alone, which an article inside it undoes
 
@@ -133,8 +137,9 @@ def page_parts(page: str | None) -> list[tuple[int, str]]:
     return [(kind, text) for kind, text in joined if text]
 
 
-def shared_tokens(tokens: np.ndarray, page: np.ndarray, length: int = SHARED_TOKENS) -> np.ndarray:
-    """Which tokens lie in a substring of ``length`` tokens found on two or more pages.
+def distinct_substrings(tokens: np.ndarray, page: np.ndarray, length: int = SHARED_TOKENS
+                        ) -> tuple[np.ndarray, np.ndarray]:
+    """First token of each distinct substring of ``length`` tokens, and if several pages have it.
 
     Suffixes are ranked by their first token, then by doubled prefixes up to
     ``length`` tokens; suffixes of equal rank share their whole prefix.  A page's
@@ -143,7 +148,7 @@ def shared_tokens(tokens: np.ndarray, page: np.ndarray, length: int = SHARED_TOK
     ends = np.flatnonzero(np.concatenate([page[1:] != page[:-1], [True]])) + 1
     stream = np.insert(np.unique(tokens, return_inverse=True)[1] + len(ends), ends,
                        np.arange(len(ends)))
-    owner = np.insert(page, ends, page[ends - 1])
+    place = np.insert(np.arange(len(tokens)), ends, ends - 1)
     rank, done = stream, 1
     while done < length:
         step = min(done, length - done)
@@ -152,39 +157,123 @@ def shared_tokens(tokens: np.ndarray, page: np.ndarray, length: int = SHARED_TOK
         rank = np.unique(rank * (len(rank) + len(ends) + 2) + behind + 1, return_inverse=True)[1]
         done += step
     suffixes = np.argsort(rank, kind="stable")
-    first = np.concatenate([[True], rank[suffixes[1:]] != rank[suffixes[:-1]]])
-    run = np.cumsum(first) - 1
-    starts = np.flatnonzero(first)
-    pages = owner[suffixes]
+    starts = np.flatnonzero(np.concatenate([[True], rank[suffixes[1:]] != rank[suffixes[:-1]]]))
+    pages = page[place[suffixes]]
     several = np.minimum.reduceat(pages, starts) != np.maximum.reduceat(pages, starts)
-    change = np.zeros(len(rank) + length + 1, np.int64)
-    shared = suffixes[several[run]]
-    np.add.at(change, shared, 1)
-    np.add.at(change, shared + length, -1)
-    covered = np.cumsum(change)[:len(rank)] > 0
-    return np.delete(covered, ends + np.arange(len(ends)))
-
-
-def select_texts(pages: list[list[tuple[int, str]]]) -> list[tuple[str, int]]:
-    """Main text and number of repeated tokens of each page of one host."""
-    words = [[word_hashes(text) for _, text in parts] for parts in pages]
-    sizes = [[len(w) for w in some] for some in words]
-    flat = [w for some in words for w in some]
-    if not flat:
-        return [("", 0)] * len(pages)
-    page = np.repeat(np.arange(len(pages)), [sum(s) for s in sizes])
-    covered = shared_tokens(np.concatenate(flat), page)
+    first = suffixes[starts]
+    whole = np.concatenate([[0], np.cumsum(stream < len(ends))])
+    inside = whole[np.minimum(first + length, len(stream))] == whole[first]
+    return place[first[inside]], several[inside]
+
+
+def substring_keys(tokens: np.ndarray, page: np.ndarray, length: int = SHARED_TOKENS
+                   ) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``length`` tokens from each token on, and if they lie on one page."""
+    keys, inside = np.zeros(len(tokens), np.uint64), np.zeros(len(tokens), bool)
+    count = len(tokens) - length + 1
+    if count > 0:
+        for step in range(length):
+            keys[:count] = mix(keys[:count] + tokens[step:step + count])
+        inside[:count] = page[:count] == page[length - 1:]
+    return keys, inside
+
+
+def shared_tokens(tokens: np.ndarray, page: np.ndarray, length: int = SHARED_TOKENS,
+                  shared: np.ndarray | None = None) -> np.ndarray:
+    """Which tokens lie in a substring of ``length`` tokens found on two or more pages.
+
+    ``shared`` has the keys of such substrings; without it these pages are all there are.
+    """
+    keys, inside = substring_keys(tokens, page, length)
+    if shared is None:
+        first, several = distinct_substrings(tokens, page, length)
+        shared = keys[first[several]]
+    found = np.flatnonzero(inside & np.isin(keys, shared))
+    change = np.zeros(len(tokens) + 1, np.int64)
+    np.add.at(change, found, 1)
+    np.add.at(change, found + length, -1)
+    return np.cumsum(change)[:-1] > 0
+
+
+def _block_tokens(hosts: list[str], texts: list[list[str]]
+                  ) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+    """Tokens of a block's pages, the page of each, and the sizes of all parts.
+
+    A word of one host is another token than the same word of another host.
+    """
+    tokens, sizes = [np.empty(0, np.uint64)], []
+    for host, parts in zip(hosts, texts, strict=True):
+        words = [word_hashes(text) for text in parts]
+        sizes.append([len(w) for w in words])
+        salt = word_hashes("host:" + host)[0]
+        tokens += [mix(w ^ salt) for w in words]
+    return np.concatenate(tokens), np.repeat(np.arange(len(texts)), [sum(s) for s in sizes]), sizes
+
+
+def _substring_counts(parsed: DataFrame, shards: int) -> DataFrame:
+    """Each block's distinct substrings, dealt by key: their keys, and 2 for several pages, else 1."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(
+            *(c.to_pylist() for c in batch.columns), strict=True))
+        for block, pages in groupby(rows, key=lambda row: row[0]):
+            _, hosts, texts = zip(*pages, strict=True)
+            tokens, page, _ = _block_tokens(list(hosts), list(texts))
+            if not len(tokens):
+                continue
+            first, several = distinct_substrings(tokens, page)
+            keys = substring_keys(tokens, page)[0][first]
+            shard = (keys % np.uint64(shards)).astype(np.int64)
+            order = np.argsort(shard, kind="stable")
+            edges = np.searchsorted(shard[order], np.arange(shards + 1))
+            some = np.flatnonzero(edges[1:] > edges[:-1])
+            cut = [order[edges[s]:edges[s + 1]] for s in some]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(some, pa.int32()), pa.array([block] * len(some), pa.int64()),
+                 pa.array([keys[c].tobytes() for c in cut], pa.binary()),
+                 pa.array([(several[c] + 1).astype(np.uint8).tobytes() for c in cut], pa.binary())],
+                ["shard", "block", "keys", "n"])
+
+    return parsed.select("block", "host", "texts").mapInArrow(
+        count, "shard int, block long, keys binary, n binary")
+
+
+def _shared_keys(rows: pa.Table) -> pa.Table:
+    """Of the substrings of one shard, those on two or more pages of all blocks, for each block."""
+    held = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
+    n = np.frombuffer(b"".join(rows["n"].to_pylist()), np.uint8)
+    keys = np.concatenate(held)
+    order = np.argsort(keys, kind="stable")
+    starts = np.flatnonzero(np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]]))
+    many = np.add.reduceat(n[order].astype(np.int64), starts) > 1
+    shared = np.empty(len(keys), bool)
+    shared[order] = np.repeat(many, np.diff(np.append(starts, len(keys))))
+    ends = np.cumsum([len(k) for k in held])
+    return pa.table({"block": rows["block"], "keys": pa.array(
+        [k[shared[end - len(k):end]].tobytes() for k, end in zip(held, ends, strict=True)],
+        pa.binary())})
+
+
+def _select_texts(pages: pa.Table, shared: pa.Table) -> pa.Table:
+    """Main text and number of repeated tokens of each page of one block."""
+    kinds, texts = pages["kinds"].to_pylist(), pages["texts"].to_pylist()
+    tokens, page, sizes = _block_tokens(pages["host"].to_pylist(), texts)
+    covered = shared_tokens(tokens, page, shared=np.frombuffer(
+        b"".join(shared["keys"].to_pylist()), np.uint64))
     total = np.concatenate([[0], np.cumsum(covered)])
-    at, out = 0, []
-    for parts, some in zip(pages, sizes, strict=True):
+    at, chosen, repeats = 0, [], []
+    for page_kinds, parts, some in zip(kinds, texts, sizes, strict=True):
         begin, kept = at, []
-        for (kind, text), size in zip(parts, some, strict=True):
+        for kind, text, size in zip(page_kinds, parts, some, strict=True):
             repeated = total[at + size] - total[at]
             at += size
             if kind == ARTICLE or (kind == OPEN and repeated < COVERED_SHARE * max(size, 1)):
                 kept.append(text)
-        out.append((" ".join(kept), int(total[at] - total[begin])))
-    return out
+        chosen.append(" ".join(kept))
+        repeats.append(int(total[at] - total[begin]))
+    return pa.table({
+        "page_id": pages["page_id"], "url": pages["url"], "text": pa.array(chosen, pa.string()),
+        "n_chars": pa.array([len(t) for t in chosen], pa.int64()),
+        "repeated_tokens": pa.array(repeats, pa.int64())})
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
@@ -192,35 +281,32 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
     """One row per row of ``pages``: page_id, url, text, n_chars, repeated_tokens.
 
     Pages without text, NULL pages included, give an empty text.  Pages without
-    url count as one host.  Range splitters on (host, id) deal a host with many
-    pages over several tasks, which compare up to ``GROUP_PAGES`` pages at once.
+    url count as one host.  Blocks of ``BLOCK_PAGES`` pages only bound the memory
+    of a task: repeats are counted over all pages of a host, wherever they are.
     """
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-
-        def out() -> pa.RecordBatch:
-            _, ids, urls, parts = zip(*held, strict=True)
-            texts, repeated = zip(*select_texts(list(parts)), strict=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(urls, pa.string()),
-                 pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64()),
-                 pa.array(repeated, pa.int64())],
-                ["page_id", "url", "text", "n_chars", "repeated_tokens"])
-
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, number = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
-            for host, id_, url, page in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and (held[0][0] != host or len(held) == GROUP_PAGES):
-                    yield out()
-                    held = []
-                held.append((host, id_, url, page_parts(page)))
-        if held:
-            yield out()
+            for start in range(0, batch.num_rows, BLOCK_PAGES):
+                part = batch.slice(start, BLOCK_PAGES)
+                parts = [page_parts(page) for page in part.column(3).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([first + number] * len(parts), pa.int64()), *part.columns[:3],
+                     pa.array([[kind for kind, _ in p] for p in parts], pa.list_(pa.int32())),
+                     pa.array([[text for _, text in p] for p in parts], pa.list_(pa.string()))],
+                    ["block", "host", "page_id", "url", "kinds", "texts"])
+                number += 1
 
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")),
                                     r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
-    ordered = (pages.select(host.alias("host"), F.col(id_column).cast("long").alias("page_id"),
-                            F.col(url_column).alias("url"), F.col(html_column).alias("html"))
-               .repartitionByRange("host", "page_id").sortWithinPartitions("host", "page_id"))
-    return ordered.mapInArrow(
-        extract, "page_id long, url string, text string, n_chars long, repeated_tokens long"
+    parsed = checkpointed(pages.select(
+        host.alias("host"), F.col(id_column).cast("long").alias("page_id"),
+        F.col(url_column).alias("url"), F.col(html_column).alias("html")).mapInArrow(
+            parse, "block long, host string, page_id long, url string, kinds array<int>, "
+                   "texts array<string>"))
+    shards = SHARDS_A_TASK * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = _substring_counts(parsed, shards).groupBy("shard").applyInArrow(
+        _shared_keys, "block long, keys binary")
+    return parsed.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        _select_texts, "page_id long, url string, text string, n_chars long, repeated_tokens long"
     ).withColumnsRenamed({"page_id": id_column, "url": url_column})

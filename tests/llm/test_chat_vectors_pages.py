@@ -83,6 +83,17 @@ def test_repeats_decide_where_markup_says_nothing(spark):
         assert r["text"].startswith(f"page {r['page_id']} w") and r["repeated_tokens"] >= 10
 
 
+def test_repeats_far_apart_on_a_host_are_found(spark):
+    menu = "<div>one two three four five six seven eight nine ten</div>"
+    pages = [(i, "http://host/x", f"{menu if i in (0, 599) else ''}<div>{i}th page</div>")
+             for i in range(600)] + [(600, "http://other/x", f"{menu}<div>600th page</div>")]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string")
+    for parts in (1, 7):
+        got = {r["page_id"]: r["text"] for r in main_texts(frame.repartition(parts)).collect()}
+        assert got.pop(600) == "one two three four five six seven eight nine ten 600th page"
+        assert got == {i: f"{i}th page" for i in range(600)}
+
+
 def test_story_beside_a_teaser_article_stays(spark):
     menu = "<div>one two three four five six seven eight nine ten</div>"
     pages = [(i, f"http://host/{i}", f"{menu}<div>{i}th story told here</div><article>teaser {i}</article>")
