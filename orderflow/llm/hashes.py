@@ -14,8 +14,8 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
-def words_and_endings(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each word in order, and of its last two characters, with A-Z in lower case."""
+def word_hashes(text: str) -> np.ndarray:
+    """Hash of each word in order, with A-Z in lower case."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.where((codes >= 65) & (codes <= 90), codes + 32, codes).astype(np.uint64)
     letter = np.ones(len(codes), bool)
@@ -23,16 +23,8 @@ def words_and_endings(text: str) -> tuple[np.ndarray, np.ndarray]:
         letter &= codes != gap
     starts = np.flatnonzero(letter & ~np.concatenate([[False], letter[:-1]]))
     if not len(starts):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+        return np.empty(0, np.uint64)
     word = np.cumsum(np.bincount(starts, minlength=len(codes)))
     place = (np.arange(len(codes)) - np.concatenate([[0], starts])[word]).astype(np.uint64)
     letters = np.where(letter, mix(codes + (place << np.uint64(24)) + np.uint64(1)), 0)
-    last = np.flatnonzero(letter & ~np.concatenate([letter[1:], [False]]))
-    before = np.where(last > starts, codes[last - 1], 0).astype(np.uint64)
-    return (mix(np.add.reduceat(letters.astype(np.uint64), starts)),
-            mix(codes[last] + (before << np.uint64(24))))
-
-
-def word_hashes(text: str) -> np.ndarray:
-    """Hash of each word in order, with A-Z in lower case."""
-    return words_and_endings(text)[0]
+    return mix(np.add.reduceat(letters.astype(np.uint64), starts))

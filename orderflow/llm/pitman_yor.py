@@ -1,101 +1,61 @@
 """Hierarchical Pitman-Yor language model over whole corpora.
 
-Words are dishes.  Every context has a restaurant, and all contexts share one
-parent: a customer who opens a table in a context sends one customer to the
-parent, whose own tables have a new word each.  The context of a token is the
-ending of the word before it, folded into a few classes.  Seatings are drawn by
-Gibbs sampling: in each sweep every word is seated anew by the Chinese
-restaurant process, given the restaurants' totals of the sweep before.  The
-predictive probabilities of several sweeps are averaged.
-
-Counts are split by word into shards.  A sweep needs no state but the counts and
-the totals of earlier sweeps, from which a task draws the same seatings again, so
-a lost task is simply run once more.  To score a text, its words go to their
-shards and the sums come back; only words so frequent that there can't be more
-than ``FREQUENT_WORDS`` of them are scored on the spot from a broadcast table.
+Words are dishes.  Every word that others follow is a context with a restaurant of
+its own, and all contexts share one parent: a customer who opens a table in a
+context sends one customer to the parent, whose own tables have a new word each.
+Seatings are drawn by Gibbs sampling: in each sweep every word is seated anew by
+the Chinese restaurant process, given the restaurants' totals of the sweep before.
+The predictive probabilities of several sweeps are averaged.
+
+Counts and totals are distributed tables: each sweep adds up the tables by context
+and by word and joins the sums to the pairs that occur more than once.  A pair that
+occurs once always has one table.  Sweeps are checkpointed, and seatings are drawn
+in a fixed order, so a lost task draws the same again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.frames import checkpointed, text_slices
-from orderflow.llm.hashes import mix, words_and_endings
+from orderflow.llm.hashes import mix, word_hashes
 
-CONTEXTS = 16            # restaurants below the parent; 0 is the start of a text
-FREQUENT_WORDS = 1 << 16
 SWEEPS, SAMPLES = 5, 3   # Gibbs sweeps, and how many of the last are averaged
+START, END = mix(np.array([5, 7], np.uint64))
 _STRENGTH = 1.0
-_END = mix(np.array([7], np.uint64))[0] << np.uint64(4)
-_CHUNK_TOKENS = 4_000_000
-_NO_ID = -2**63
-_BITS = np.uint64(4)
-_MASK = np.uint64(CONTEXTS - 1)
-
-
-def text_tokens(text: str | None) -> np.ndarray:
-    """Each word's and the end's hash and context, packed in one integer."""
-    words, endings = words_and_endings(text or "")
-    context = np.concatenate([[0], 1 + endings % np.uint64(CONTEXTS - 1)]).astype(np.uint64)
-    return np.concatenate([words << _BITS, [_END]]).astype(np.uint64) | context
-
-
-def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
-    return ((keys >> _BITS) % np.uint64(shards)).astype(np.int64)
-
+_PAIR = ["context", "word"]
 
-def _by_shard(shard: np.ndarray, columns: list[np.ndarray], shards: int) -> Iterator[tuple]:
-    """(shard, bytes of each column) for every shard that has values."""
-    order = np.argsort(shard, kind="stable")
-    edges = np.searchsorted(shard[order], np.arange(shards + 1))
-    for s in np.flatnonzero(edges[1:] > edges[:-1]):
-        rows = order[edges[s]:edges[s + 1]]
-        yield int(s), *(c[rows].tobytes() for c in columns)
 
+def token_pairs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """One row per word and one for the end of each text: row, id, context, word.
 
-def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[starts], np.add.reduceat(counts[order], starts)
-
-
-def count_tokens(docs: DataFrame, text_column: str, shards: int) -> DataFrame:
-    """One row per shard: its sorted packed tokens and their counts, as bytes."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
-
-        def out() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(held), return_counts=True)
-            rows = _by_shard(_shard(keys, shards), [keys, n.astype(np.int64)], shards)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), (
-                    pa.int32(), pa.binary(), pa.binary()), strict=True)], ["shard", "keys", "n"])
-
-        for batch in text_slices(batches, column=0):
-            held += map(text_tokens, batch.column(0).to_pylist())
-            if sum(map(len, held)) > _CHUNK_TOKENS:
-                yield out()
-                held = []
-        if held:
-            yield out()
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        keys, n = _sums(np.frombuffer(b"".join(rows["keys"]), np.uint64),
-                        np.frombuffer(b"".join(rows["n"]), np.int64))
-        return pd.DataFrame({"shard": rows["shard"].iloc[:1], "keys": [keys.tobytes()],
-                             "n": [n.tobytes()]})
+    ``row`` numbers the rows of ``docs``; the context is the hash of the word before.
+    """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 32
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            words = [np.append(word_hashes(t or ""), END) for t in batch.column(1).to_pylist()]
+            sizes = [len(w) for w in words]
+            owner = np.repeat(np.arange(len(words)), sizes)
+            word = np.concatenate(words)
+            context = np.concatenate([[START], word[:-1]]).astype(np.uint64)
+            context[np.cumsum([0, *sizes[:-1]])] = START
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row + owner), batch.column(0).take(pa.array(owner)),
+                 pa.array(context.view(np.int64)), pa.array(word.view(np.int64))],
+                ["row", "id", "context", "word"])
+            row += len(words)
 
-    schema = "shard int, keys binary, n binary"
-    return (docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-            .mapInArrow(count, schema).groupBy("shard").applyInPandas(merge, schema))
+    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
+                       ).mapInArrow(split, "row long, id long, context long, word long")
 
 
 def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float,
@@ -117,165 +77,99 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float,
     return tables
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Tables per context, and customers in the parent restaurant, after a sweep."""
-
-    tables: np.ndarray
-    parent: float
-
-
 @dataclass
 class PitmanYorModel:
-    """What all shards share: corpus totals, discounts and the totals of every sweep."""
+    """Seatings of the last sweeps by pair, context and word, and the corpus totals."""
 
-    shards: int
+    pairs: DataFrame
+    contexts: DataFrame | None = None
+    words: DataFrame | None = None
     tokens: int = 0
-    words: int = 0
-    customers: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
+    vocabulary: int = 0
     discount: float = 0.5
     parent_discount: float = 0.5
-    sweeps: list[Totals] = field(default_factory=list)
-
-    def seatings(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
-        """Tables of every (word, context) after each sweep so far and the next one."""
-        word = np.cumsum(np.concatenate([[0], (keys[1:] ^ keys[:-1]) >> _BITS > 0]))
-        context = (keys & _MASK).astype(np.int64)
-        tables = np.ones(len(keys), np.int64)
-        yield tables
-        for number, totals in enumerate(self.sweeps):
-            parent = self._parent(np.bincount(word, tables)[word], totals)
-            weight = (_STRENGTH + self.discount * totals.tables[context]) * parent
-            tables = draw_tables(counts, weight, self.discount,
-                                 np.random.default_rng([17, shard, number]))
-            yield tables
-
-    def _parent(self, customers: np.ndarray, totals: Totals) -> np.ndarray:
-        return (customers - self.parent_discount) / (_STRENGTH + totals.parent)
-
-    def _back_off(self, totals: Totals) -> np.ndarray:
-        return (_STRENGTH + self.discount * totals.tables) / (_STRENGTH + self.customers)
-
-    def new_word(self) -> np.ndarray:
-        """Probability, per context, that the next word is none of the training text."""
-        return np.mean([self._back_off(t) * (_STRENGTH + self.parent_discount * self.words)
-                        / (_STRENGTH + t.parent) for t in self.sweeps[-SAMPLES:]], axis=0)
-
-    def predict(self, shard: int, keys: np.ndarray, counts: np.ndarray, asked: np.ndarray
-                ) -> tuple[np.ndarray, np.ndarray]:
-        """Training count of each asked token's word, and its averaged probability."""
-        context = (asked & _MASK).astype(np.int64)
-        chance = self.new_word()[context]
-        if not len(keys):
-            return np.zeros(len(asked), np.int64), chance
-        starts = np.flatnonzero(np.concatenate([[True], (keys[1:] ^ keys[:-1]) >> _BITS > 0]))
-        words = keys[starts] >> _BITS
-        at = np.minimum(np.searchsorted(words, asked >> _BITS), len(words) - 1)
-        known = words[at] == asked >> _BITS
-        cell = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
-        seen = keys[cell] == asked
-        total = np.where(known, np.add.reduceat(counts, starts)[at], 0)
-        mean = np.zeros(len(asked))
-        samples = list(self.seatings(shard, keys, counts))[1:]
-        for tables, totals in list(zip(samples, self.sweeps[1:], strict=False))[-SAMPLES:]:
-            own = np.where(seen, counts[cell] - self.discount * tables[cell], 0)
-            parent = self._parent(np.add.reduceat(tables, starts)[at], totals)
-            mean += own / (_STRENGTH + self.customers[context]) \
-                + self._back_off(totals)[context] * parent
-        return total, np.where(known, mean / SAMPLES, chance)
-
-
-def _arrays(row: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    return np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["n"], np.int64)
-
-
-def _sum_rows(counts: DataFrame, measure) -> dict[int, float]:
-    """Sums over all shards of the numbers that ``measure`` gives for each."""
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for _, row in frame.iterrows():
-                values = measure(row["shard"], *_arrays(row))
-                yield pd.DataFrame({"place": np.arange(len(values)), "value": values})
-
-    rows = (counts.mapInPandas(run, "place int, value double")
-            .groupBy("place").agg(F.sum("value").alias("value")).collect())
-    return {r["place"]: r["value"] for r in rows}
-
-
-def fit(counts: DataFrame, shards: int) -> PitmanYorModel:
-    """Discounts from the counts of rare words, then ``SWEEPS`` Gibbs sweeps."""
-    def first(_, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        word = np.cumsum(np.concatenate([[0], (keys[1:] ^ keys[:-1]) >> _BITS > 0]))
-        context, contexts = (keys & _MASK).astype(np.int64), np.bincount(word)
-        rare = [np.sum(n == 1), np.sum(n == 2), np.sum(contexts == 1), np.sum(contexts == 2)]
-        return np.concatenate([np.bincount(context, n, CONTEXTS), np.bincount(
-            context, minlength=CONTEXTS), [n.sum(), len(contexts), len(keys), *rare]]).astype(float)
-
-    sums = _sum_rows(counts, first)
-    value = np.array([sums.get(i, 0.0) for i in range(2 * CONTEXTS + 7)])
-    tokens, words, cells, one, two, parent_one, parent_two = value[2 * CONTEXTS:]
-    share = lambda a, b: float(np.clip(a / (a + 2 * b), 0.05, 0.95)) if a else 0.5
-    model = PitmanYorModel(shards, int(tokens), int(words), value[:CONTEXTS], share(one, two),
-                           share(parent_one, parent_two),
-                           [Totals(value[CONTEXTS:2 * CONTEXTS], cells)])
-    for _ in range(SWEEPS):
-        def seat(shard: int, keys: np.ndarray, n: np.ndarray, model=model) -> np.ndarray:
-            *_, tables = model.seatings(shard, keys, n)
-            context = (keys & _MASK).astype(np.int64)
-            return np.concatenate([np.bincount(context, tables, CONTEXTS), [tables.sum()]])
-
-        sums = _sum_rows(counts, seat)
-        value = np.array([sums.get(i, 0.0) for i in range(CONTEXTS + 1)])
-        model.sweeps.append(Totals(value[:CONTEXTS], value[CONTEXTS]))
-    return model
-
-
-def frequent_words(counts: DataFrame, model: PitmanYorModel) -> pd.DataFrame:
-    """Words with more than 1/``FREQUENT_WORDS`` of all tokens, so at most that many.
-
-    word, n and p, the probabilities in every context.
-    """
-    least = model.tokens // FREQUENT_WORDS + 1
-
-    def pick(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for _, row in frame.iterrows():
-                keys, n = _arrays(row)
-                words, total = _sums(keys >> _BITS, n)
-                words = words[total >= least]
-                asked = (np.repeat(words << _BITS, CONTEXTS)
-                         | np.tile(np.arange(CONTEXTS, dtype=np.uint64), len(words)))
-                count, p = model.predict(row["shard"], keys, n, asked)
-                yield pd.DataFrame({"word": words.view(np.int64), "n": count[::CONTEXTS],
-                                    "p": list(p.reshape(-1, CONTEXTS))})
-
-    found = counts.mapInPandas(pick, "word long, n long, p array<double>").collect()
-    return pd.DataFrame(found, columns=["word", "n", "p"]).sort_values("word")
-
-
-_SUMS = "shard int, row_keys binary, ids binary, sizes binary, known binary, base binary, score binary"
-_NUMBERS = {"row_keys": np.int64, "ids": np.int64, "sizes": np.int64, "known": np.int64,
-            "base": np.float64, "score": np.float64}
-
-
-def _column(frame: pd.DataFrame, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(frame[name]), kind)
-
-
-def _add_up(sums: pd.DataFrame) -> pd.DataFrame:
-    """Whole sums of the texts of one shard; what has no size is a part of one.
-
-    Rows that repeat id and text have one key and share its sums evenly.
-    """
-    value = {name: _column(sums, name, kind) for name, kind in _NUMBERS.items()}
-    _, text = np.unique(value["row_keys"], return_inverse=True)
-    row = np.flatnonzero(value["sizes"])
-    rows = np.bincount(text[row], minlength=text.max() + 1)
-    share = lambda name: (np.bincount(text, value[name]) / rows)[text[row]]
-    return pd.DataFrame({
-        "id": value["ids"][row], "n_tokens": value["sizes"][row],
-        "n_known": np.rint(share("known")).astype(np.int64),
-        "base_score": share("base"), "score": share("score")})
+    parents: tuple[float, ...] = ()   # customers of the parent after each of these sweeps
+
+    def chances(self, tokens: DataFrame) -> DataFrame:
+        """``tokens`` with n_word, the training count of the word, and its averaged chance."""
+        found = (tokens.join(self.pairs, _PAIR, "left").join(self.contexts, "context", "left")
+                 .join(self.words, "word", "left"))
+        zero = lambda name: F.coalesce(F.col(name), F.lit(0))
+        chance = F.lit(0.0)
+        for i, customers in enumerate(self.parents):
+            own = zero("n") - self.discount * zero(f"tables{i}")
+            new = _STRENGTH + self.parent_discount * self.vocabulary
+            parent = F.coalesce(F.col(f"word_tables{i}") - self.parent_discount, F.lit(new))
+            back_off = _STRENGTH + self.discount * zero(f"context_tables{i}")
+            chance += (own + back_off * parent / (_STRENGTH + customers)) \
+                / (_STRENGTH + zero("customers"))
+        return found.select(*tokens.columns, zero("n_word").alias("n_word"),
+                            (chance / len(self.parents)).alias("chance"))
+
+
+def _share(once: int, twice: int) -> float:
+    return float(np.clip(once / (once + 2 * twice), 0.05, 0.95)) if once else 0.5
+
+
+def _sweep(seats: DataFrame, number: int, discount: float, parent_discount: float,
+           once: int, shards: int) -> DataFrame:
+    """Seat the customers of all repeated pairs anew; the newest tables come first."""
+    total = once + (seats.agg(F.sum("tables0")).first()[0] or 0)
+    sums = lambda key: seats.groupBy(key).agg(F.sum("tables0").alias(f"{key}_sum"))
+    parent = (F.col("word_once") + F.col("word_sum") - parent_discount) / (_STRENGTH + total)
+    weight = (_STRENGTH + discount * (F.col("context_once") + F.col("context_sum"))) * parent
+    columns = seats.columns
+    kept = [c for c in columns if not c.startswith("tables")]
+    older = [F.col(f"tables{i}").alias(f"tables{i + 1}") for i in range(SAMPLES - 1)]
+    asked = (seats.join(sums("context"), "context").join(sums("word"), "word")
+             .select(*kept, F.lit(1).cast("long").alias("tables0"), *older, weight.alias("weight"),
+                     F.pmod(F.xxhash64(*_PAIR), F.lit(shards)).cast("int").alias("shard")))
+
+    def draw(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(_PAIR)
+        rng = np.random.default_rng([17, int(rows["shard"].iloc[0]), number])
+        rows["tables0"] = draw_tables(rows["n"].to_numpy(), rows["weight"].to_numpy(), discount, rng)
+        return rows[columns]
+
+    return checkpointed(asked.groupBy("shard").applyInPandas(draw, seats.schema))
+
+
+def fit(training: DataFrame, text_column: str = "text") -> PitmanYorModel:
+    """Discounts from the counts of rare pairs and words, then ``SWEEPS`` Gibbs sweeps."""
+    shards = 4 * int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = checkpointed(token_pairs(training.withColumn("_id", F.lit(0)), "_id", text_column)
+                         .groupBy(_PAIR).agg(F.count("*").alias("n")))
+    single = F.count_if(F.col("n") == 1)
+    contexts = checkpointed(pairs.groupBy("context").agg(
+        F.sum("n").alias("customers"), single.alias("context_once")))
+    words = checkpointed(pairs.groupBy("word").agg(
+        F.sum("n").alias("n_word"), single.alias("word_once"), F.count("*").alias("places")))
+    once, twice = pairs.agg(single, F.count_if(F.col("n") == 2)).first()
+    tokens, vocabulary, one, two = words.agg(
+        F.coalesce(F.sum("n_word"), F.lit(0)), F.count("*"), F.count_if(F.col("places") == 1),
+        F.count_if(F.col("places") == 2)).first()
+    discount, parent_discount = _share(once, twice), _share(one, two)
+    names = [f"tables{i}" for i in range(SAMPLES)]
+    tables = [F.lit(1).cast("long").alias(name) for name in names]
+    seats = checkpointed(
+        pairs.where("n > 1").join(contexts.select("context", "context_once"), "context")
+        .join(words.select("word", "word_once"), "word").select(
+            *_PAIR, "n", "context_once", "word_once", *tables))
+    for number in range(SWEEPS):
+        seats = _sweep(seats, number, discount, parent_discount, once, shards)
+
+    def with_tables(totals: DataFrame, key: str, count: str) -> DataFrame:
+        sums = seats.groupBy(key).agg(*(F.sum(name).alias(name) for name in names))
+        return totals.join(sums, key, "left").select(key, count, *(
+            (F.col(f"{key}_once") + F.coalesce(F.col(name), F.lit(0))).alias(f"{key}_{name}")
+            for name in names))
+
+    parents = seats.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in names)).first()
+    return PitmanYorModel(
+        pairs.where("n = 1").select(*_PAIR, "n", *tables).union(seats.select(*_PAIR, "n", *names)),
+        checkpointed(with_tables(contexts, "context", "customers")),
+        checkpointed(with_tables(words, "word", "n_word")), tokens, vocabulary, discount,
+        parent_discount, tuple(float(once + p) for p in parents))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
@@ -289,69 +183,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     event "a new word".  NULL counts as the empty text, which still has its end.
     Without training texts every word is new and both scores are 0.
     """
-    shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = checkpointed(count_tokens(training, text_column, shards))
-    model = fit(counts, shards)
-    frequent = frequent_words(counts, model)
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, often = words[order], frequent["n"].to_numpy(np.int64)[order]
-    table = np.log10(np.array(frequent["p"].to_list()).reshape(-1, CONTEXTS)[order])
-    shared = docs.sparkSession.sparkContext.broadcast((words, often, table))
-    base = lambda n: np.log10((n + 1) / (model.tokens + model.words + 1))
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Score frequent words; send the others, and each text's sums, to the shards."""
-        words, often, table = shared.value
-        for batch in text_slices(batches, max_bytes=16 << 20):
-            tokens = [text_tokens(t) for t in batch.column(1).to_pylist()]
-            ids = np.array([_NO_ID if i is None else i for i in batch.column(0).to_pylist()], np.int64)
-            sizes = np.array([len(t) for t in tokens])
-            flat = np.concatenate(tokens)
-            starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-            place = (np.arange(len(flat)) - np.repeat(starts, sizes)).astype(np.uint64)
-            row_key = mix(mix(ids.view(np.uint64)) + np.add.reduceat(mix(flat + mix(place)), starts))
-            owner = np.repeat(np.arange(len(ids)), sizes)
-            word, context = flat >> _BITS, (flat & _MASK).astype(np.int64)
-            at = np.minimum(np.searchsorted(words, word), max(len(words) - 1, 0))
-            here = words[at] == word if len(words) else np.zeros(len(flat), bool)
-            add = lambda x: np.bincount(owner[here], x, len(ids))
-            sums = [add(None).astype(np.int64), add(base(often[at[here]])),
-                    add(table[at[here], context[here]])]
-            rest = ~here
-            rows = [(*r, *[b""] * 5) for r in _by_shard(
-                _shard(flat[rest], model.shards), [flat[rest], row_key[owner[rest]]], model.shards)]
-            rows += [(s, b"", *r) for s, *r in _by_shard(
-                (row_key % np.uint64(model.shards)).astype(np.int64),
-                [row_key, ids, sizes.astype(np.int64), *sums], model.shards)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.binary() if i else pa.int32()) for i, c in
-                 enumerate(zip(*rows, strict=True))],
-                ["shard", "asked", "row_keys", "ids", "sizes", "known", "base", "score"])
-
-    def answer(counts: pd.DataFrame, sent: pd.DataFrame) -> pd.DataFrame:
-        """Sums per text over the words of one shard, addressed to the texts' own shards."""
-        own, sent = sent[sent["asked"] == b""], sent[sent["asked"] != b""]
-        own = own.drop(columns="asked")
-        asked, keys = _column(sent, "asked", np.uint64), _column(sent, "row_keys", np.uint64)
-        if not len(asked):
-            return own
-        model_keys, n = (_arrays(counts.iloc[0]) if len(counts)
-                         else (np.empty(0, np.uint64), np.empty(0, np.int64)))
-        count, chance = model.predict(int(sent["shard"].iloc[0]), model_keys, n, asked)
-        text, owner = np.unique(keys, return_inverse=True)
-        none = np.zeros(len(text), np.int64)
-        parts = _by_shard((text % np.uint64(model.shards)).astype(np.int64), [
-            text, none, none, np.bincount(owner, count > 0).astype(np.int64),
-            np.bincount(owner, base(count)), np.bincount(owner, np.log10(chance))], model.shards)
-        return pd.concat([own, pd.DataFrame(list(parts), columns=own.columns)])
-
-    sent = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
-                       ).mapInArrow(look_up, "shard int, asked binary, row_keys binary, ids binary, "
-                                    "sizes binary, known binary, base binary, score binary")
-    whole = (counts.groupBy("shard").cogroup(sent.groupBy("shard")).applyInPandas(answer, _SUMS)
-             .groupBy("shard").applyInPandas(
-                 _add_up, "id long, n_tokens long, n_known long, base_score double, score double"))
-    return whole.select(
-        F.when(F.col("id") != _NO_ID, F.col("id")).alias(id_column), "n_tokens", "n_known",
-        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    model = fit(training, text_column)
+    base: Column = (F.col("n_word") + 1) / F.lit(float(model.tokens + model.vocabulary + 1))
+    return (model.chances(token_pairs(docs, id_column, text_column)).groupBy("row", "id").agg(
+        F.count("*").alias("n_tokens"), F.count_if(F.col("n_word") > 0).alias("n_known"),
+        F.sum(F.log10(base)).alias("base_score"), F.sum(F.log10("chance")).alias("score"))
+        .select(F.col("id").alias(id_column), "n_tokens", "n_known",
+                F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -8,8 +8,7 @@ import numpy as np
 import pytest
 
 from orderflow.llm.language import identify_language, learn_profiles
-from orderflow.llm.pitman_yor import (CONTEXTS, PitmanYorModel, count_tokens, draw_tables, fit,
-                                      score_texts)
+from orderflow.llm.pitman_yor import PitmanYorModel, draw_tables, fit, score_texts
 from orderflow.llm.quality import learn_quality, score_quality
 
 SYLLABLES = {"aa": ["tha", "the", "ing", "was", "her"], "bb": ["ción", "ado", "que", "los", "ara"]}
@@ -63,16 +62,19 @@ def test_quality_of_unseen_texts(spark, corpus):
 
 
 def test_model_probabilities_sum_to_one(spark, corpus):
-    counts = count_tokens(spark.createDataFrame(corpus, SCHEMA), "text", 3)
-    model = fit(counts, 3)
-    total = model.new_word().copy()
-    for row in counts.collect():
-        keys, n = np.frombuffer(row["keys"], np.uint64), np.frombuffer(row["n"], np.int64)
-        words = np.unique(keys >> np.uint64(4)) << np.uint64(4)
-        for context in range(CONTEXTS):
-            total[context] += model.predict(
-                row["shard"], keys, n, words | np.uint64(context))[1].sum()
-    assert np.allclose(total, 1, atol=1e-9)
+    model = fit(spark.createDataFrame(corpus, SCHEMA))
+    new = spark.createDataFrame([(1,)], "word long")
+    contexts = model.contexts.select("context").union(new)
+    words = model.words.select("word").union(new)
+    rows = model.chances(contexts.crossJoin(words)).groupBy("context").agg({"chance": "sum"}).collect()
+    assert len(rows) > 100 and np.allclose([r[1] for r in rows], 1, atol=1e-9)
+
+
+def test_the_word_before_tells_the_next(spark):
+    texts = ["redat apple", "bluat berry"] * 20 + ["redat berry"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["score"] for r in score_texts(docs, docs.where("doc_id < 40")).collect()}
+    assert got[0] > got[40] + 0.5
 
 
 def test_scores_of_unseen_texts_beat_word_frequencies(spark, corpus):
