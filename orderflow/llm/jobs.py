@@ -17,6 +17,7 @@ from orderflow.llm.packing import pack_documents
 from orderflow.llm.pitman_yor import score_texts
 from orderflow.llm.quality import learn_quality, score_quality
 from orderflow.llm.similar_texts import similar_texts
+from orderflow.llm.token_counts import count_tokens
 
 
 def tokenizer_file(name: str) -> str:
@@ -59,6 +60,13 @@ def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
                               tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
+def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens."""
+    counts = count_tokens(read_table(spark, tables, "documents"),
+                          tokenizer_file("byte_bpe_50k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
 def vector_neighbours(spark: SparkSession, tables: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     return largest_products(read_table(spark, tables, "embeddings"),
