@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from orderflow.config import DEFAULT_RULES, BacklogRules, BacklogSettings
 from orderflow.operators import assemble, checks, relations, status
 from orderflow.operators.ordered import DISTRIBUTED
-from orderflow.plans import delivery, follow_up, reports
+from orderflow.plans import allocation, containers, delivery, follow_up, history, reports, updates
 from orderflow.plans.backlog import classified_backlog
-from orderflow.session import resolve_output_dir
-from orderflow.sinks.publish import publish, read_current
+from orderflow.session import ensure_checkpoint_dir, resolve_output_dir
+from orderflow.sinks.publish import commit, publish, read_current, read_version, write_version
 from orderflow.sinks.stamps import with_refresh_stamp
-from orderflow.sources.feed import load_feed
+from orderflow.sources.feed import load_feed, write_feed
 from orderflow.sources.tables import BacklogTables
 from orderflow.streaming import date_history
 
@@ -354,6 +354,30 @@ def order_delivery_promise(spark: SparkSession, base_dir: str,
     return follow_up.order_delivery_promise(_tables(spark, base_dir), as_of=as_of)
 
 
+def cancelled_stock_allocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units of cancelled orders given to waiting customers of the same SKU."""
+    return allocation.cancelled_stock_allocation(_tables(spark, base_dir))
+
+
+def capacity_schedule(spark: SparkSession, base_dir: str,
+                      as_of: dt.date = DEFAULT_RULES.as_of) -> DataFrame:
+    """Week in which each planned container is received without exceeding any capacity."""
+    planned, settings = _planned(spark, base_dir)
+    return containers.capacity_schedule(delivery.restart_plan(planned, settings, as_of=as_of))
+
+
+def containers_in_port(spark: SparkSession, base_dir: str,
+                       as_of: dt.date = DEFAULT_RULES.as_of) -> DataFrame:
+    """Containers standing in the arrival port per day, with arrivals and departures."""
+    t = _tables(spark, base_dir)
+    return containers.containers_in_port(t.containers, t.carrier_feed, as_of)
+
+
+def status_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Carton status of every line over time, as the feed deliveries told it."""
+    return history.status_as_of(_tables(spark, base_dir))
+
+
 def remaining_lead_time_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Actual days from each milestone to delivery, against the days the plan assumes."""
     return follow_up.remaining_lead_time_check(_tables(spark, base_dir))
@@ -363,27 +387,31 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_R
                   output_dir: str | None = None) -> DataFrame:
     """Load the newest carrier feed, renew every published output from it and count them.
 
-    A feed that can't be loaded fails the run before anything else is renewed.
+    The backlog is assembled once.  All five outputs become current with one commit
+    at the end: whatever fails before, readers keep the outputs of the last run.
     """
     out = resolve_output_dir(spark, output_dir)
     t = _tables(spark, base_dir)
-    load_feed(t.carrier_feed, f"{out}/carrier_feed_current")
-    feed = read_current(spark, f"{out}/carrier_feed_current")
+    loaded = write_feed(t.carrier_feed, f"{out}/carrier_feed_current")
+    feed = read_version(spark, loaded)
     # All outputs are made from the loaded rows, which are one delivery.
     t = t.replacing(carrier_feed=feed.withColumn("delivered_at", F.current_timestamp()))
+    ensure_checkpoint_dir(spark)
+    backlog = assemble.assemble_backlog(t, year_floor=DEFAULT_RULES.po_year_floor)
+    t = t.with_assembled(backlog.checkpoint())
 
     detail = reports.materialized_report(reports.backlog_detail_rows(t))
-    publish(detail, f"{out}/backlog_detail_report", options=CSV_OPTIONS, fmt="csv")
     exceptions = reports.materialized_report(reports.exceptions_rows(t))
-    publish(exceptions, f"{out}/exceptions_report", options=CSV_OPTIONS, fmt="csv")
     planned, settings = _planned_of(t)
-    publish(delivery.restart_plan(planned, settings, as_of=as_of), f"{out}/restart_plan")
-    publish(with_refresh_stamp(detail), f"{out}/backlog_snapshot")
+    plan = write_version(delivery.restart_plan(planned, settings, as_of=as_of), f"{out}/restart_plan")
+    snapshot = write_version(with_refresh_stamp(detail), f"{out}/backlog_snapshot")
+    files = [write_version(report, f"{out}/{name}", options=CSV_OPTIONS, fmt="csv") for name, report
+             in (("backlog_detail_report", detail), ("exceptions_report", exceptions))]
+    commit(spark, [loaded, plan, snapshot, *files])
 
     written = {
         "feed_load": feed, "backlog_detail_report": detail, "exceptions_report": exceptions,
-        "restart_plan": read_current(spark, f"{out}/restart_plan"),
-        "snapshot_publish": read_current(spark, f"{out}/backlog_snapshot"),
+        "restart_plan": read_version(spark, plan), "snapshot_publish": read_version(spark, snapshot),
     }
     counts = [rows.agg(
         F.lit(name).alias("output"), F.count(F.lit(1)).alias("n_rows"),
@@ -392,6 +420,17 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_R
     return reduce(DataFrame.unionByName, counts)
 
 
+def backlog_update(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the backlog published with the last feed delivery but one up to date.
+
+    Returns the rows that the newest delivery changed.
+    """
+    target = f"{resolve_output_dir(spark, output_dir)}/backlog"
+    t = _tables(spark, base_dir)
+    publish(assemble.backlog_lines(updates.before_newest_delivery(t)), target)
+    return updates.update_backlog(t, target)
+
+
 # --- feed ------------------------------------------------------------------------------------
 
 def carrier_date_history(spark: SparkSession, base_dir: str,

@@ -15,7 +15,7 @@ large line table is shuffled once per key:
 
 Every left join keeps fan-out rows (duplicate container names, repeated feed
 rows, duplicated ERP lines, SKUs listed twice), as the assembled result is
-defined.  NULL join keys are spread over many partitions.
+defined.  NULL join keys and busy container names are spread over many partitions.
 """
 
 from __future__ import annotations
@@ -25,7 +25,11 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.dates import key_to_date
 from orderflow.functions.text import blank_to_null
-from orderflow.operators.joins import left_join_spread_nulls
+from orderflow.operators.joins import (
+    busy_keys,
+    left_join_spread_busy,
+    left_join_spread_nulls,
+)
 from orderflow.operators.relations import (
     container_dates,
     flagged_purchase_orders,
@@ -127,11 +131,14 @@ def _erp_side(t: BacklogTables) -> DataFrame:
         "act_factory_finish_date", "act_loading_date", "est_cbm")
 
 
-def assemble_backlog(t: BacklogTables, grain: str = PO_LINE, year_floor: int = 2020) -> DataFrame:
+def assemble_backlog(t: BacklogTables, grain: str = PO_LINE, year_floor: int = 2020,
+                     containers: DataFrame | None = None) -> DataFrame:
     """Assembled backlog with all output columns plus the descriptive columns.
 
     ``grain='po_line'`` joins the latest delivery of the line's sales order;
     ``grain='shipment_detail'`` joins every last-mile detail row of the line.
+    With ``containers`` (container_name), only lines in one of them are assembled,
+    with the values they have in the whole backlog.
     """
     if grain not in (PO_LINE, SHIPMENT_DETAIL):
         raise ValueError(f"unknown grain: {grain}")
@@ -140,11 +147,13 @@ def assemble_backlog(t: BacklogTables, grain: str = PO_LINE, year_floor: int = 2
         "piece_description", "container_name", F.col("quantity").alias("comp_qty"),
         "total_amount",
     )
+    if containers is not None:
+        lines = lines.join(containers, "container_name", "left_semi")
     b = lines.join(_header_side(t, year_floor, grain), "purchase_order_wid", "inner")
     b = left_join_spread_nulls(b, _item_side(t), ["sales_order_item_wid"],
                                ["sales_order_item_wid"], spread_by=["po_item_wid"])
-    b = left_join_spread_nulls(b, _container_side(t), ["container_name"], ["container_name"],
-                               spread_by=["po_item_wid"])
+    b = left_join_spread_busy(b, _container_side(t), "container_name",
+                              busy_keys(t.po_lines, "container_name"), spread_by=["po_item_wid"])
     b = left_join_spread_nulls(b, _erp_side(t), ["erp_po_id", "po_line_number"],
                                ["transaction_id", "transaction_line_id"],
                                spread_by=["po_item_wid"])
@@ -163,12 +172,14 @@ def assemble_backlog(t: BacklogTables, grain: str = PO_LINE, year_floor: int = 2
     return b.select(*BACKLOG_COLUMNS, *extra, *DESCRIPTIVE_COLUMNS)
 
 
-def backlog_lines(t: BacklogTables, year_floor: int = 2020, descriptive: bool = False) -> DataFrame:
+def backlog_lines(t: BacklogTables, year_floor: int = 2020, descriptive: bool = False,
+                  containers: DataFrame | None = None) -> DataFrame:
     """Assembled backlog at PO-line grain (latest delivery per sales order).
 
-    ``descriptive`` adds order type, customer name and product columns.
+    ``descriptive`` adds order type, customer name and product columns;
+    ``containers`` restricts it to lines in one of these.
     """
-    return assemble_backlog(t, PO_LINE, year_floor).select(
+    return assemble_backlog(t, PO_LINE, year_floor, containers).select(
         *BACKLOG_COLUMNS, *(DESCRIPTIVE_COLUMNS if descriptive else []))
 
 

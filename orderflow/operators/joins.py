@@ -6,6 +6,10 @@ NULL keys to one shuffle partition, so one task would carry them all although
 they can never match.  ``left_join_spread_nulls`` adds a salt that is 0 for
 every non-NULL key and a row-hash bucket for NULL keys: NULL rows spread over
 ``buckets`` partitions and matching rows are unchanged.
+
+A few keys can be busy without being NULL: one container holds a tenth of all
+lines.  ``left_join_spread_busy`` finds such keys first and spreads their rows
+too, so the join doesn't rely on skew handling at run time.
 """
 
 from __future__ import annotations
@@ -53,3 +57,29 @@ def left_join_spread_nulls(
         [l[k] == r[a] for k, a in zip(left_keys, rk)] + [l["__salt"] == r["__salt_r"]],
     )
     return l.join(r, cond, "left").drop("__salt", "__salt_r", *rk)
+
+
+def busy_keys(df: DataFrame, key: str, share: float = 0.001) -> DataFrame:
+    """Values of ``key`` that at least ``share`` of the rows have, so 1 / ``share`` at most."""
+    total = df.select(F.count(F.lit(1))).scalar()
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") >= total * F.lit(share)).select(key)
+
+
+def left_join_spread_busy(left: DataFrame, right: DataFrame, key: str, busy: DataFrame,
+                          spread_by: Sequence[str], buckets: int = DEFAULT_NULL_BUCKETS) -> DataFrame:
+    """``left LEFT JOIN right USING (key)`` with NULL and busy keys spread over many tasks.
+
+    Rows of ``left`` with a key in ``busy`` are dealt into ``buckets`` by their
+    ``spread_by`` columns, and the few matches of such a key are repeated for every
+    bucket.  ``busy`` comes from ``busy_keys``, which bounds what is broadcast here.
+    """
+    names = F.broadcast(busy.select(F.col(key).alias("__busy")))
+    dealt = F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int")
+    l = left.join(names, F.col(key) == F.col("__busy"), "left").withColumn(
+        "__salt", F.when(F.col(key).isNull() | F.col("__busy").isNotNull(), dealt).otherwise(0))
+    salts = F.when(F.col("__busy").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(
+        F.array(F.lit(0)))
+    r = right.join(names, F.col(key) == F.col("__busy"), "left").withColumn("__salt", F.explode(salts))
+    joined = l.drop("__busy").join(r.drop("__busy"), [key, "__salt"], "left")
+    return joined.select(*left.columns, *[c for c in right.columns if c != key])

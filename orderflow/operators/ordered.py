@@ -119,12 +119,14 @@ def running_sum(df: DataFrame, value: str, order_by: Sequence[SortKey | str],
 
 def segmented_running_sum(df: DataFrame, value: str, segment_by: Sequence[Column],
                           order_by: Sequence[SortKey | str], partition_by: Sequence[str] = (),
-                          out: str = "running_sum") -> DataFrame:
+                          out: str = "running_sum", segment_rows: int = 2_000_000) -> DataFrame:
     """``running_sum`` in the order ``segment_by`` (ascending, NULLs first), then ``order_by``.
 
     Rows are summed within their segment, and each segment starts from the sum
-    of the segments before it, which come from one small row per segment.  No
-    task holds more than one segment of a group, so segments must be bounded.
+    of the segments before it, which come from one small row per segment.  A
+    segment of more than ``segment_rows`` rows gets a prefix sum of its own: its
+    rows are dealt into ranges of the order, and each range starts from the ranges
+    before it.  No task holds more than a range or such a segment.
     """
     # As one struct, group and segment match whatever is NULL in them, and the
     # window and the join need the same partitioning: the rows move once.
@@ -135,9 +137,21 @@ def segmented_running_sum(df: DataFrame, value: str, segment_by: Sequence[Column
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     before = (Window.partitionBy(*[f"__segment.g{i}" for i in range(len(partition_by))])
               .orderBy("__segment").rowsBetween(Window.unboundedPreceding, -1))
-    starts = rows.groupBy("__segment").agg(F.sum(value).alias("__total")).select(
-        "__segment", F.sum("__total").over(before).alias("__start"))
-    summed = rows.withColumn("__within", F.sum(value).over(within)).join(starts, "__segment")
+    totals = rows.groupBy("__segment").agg(F.sum(value).alias("__total"),
+                                           F.count(F.lit(1)).alias("__n"))
+    starts = totals.select("__segment", F.sum("__total").over(before).alias("__start"))
+    large = totals.where(F.col("__n") > segment_rows).select("__segment")
+    if large.isEmpty():
+        inside = rows.withColumn("__within", F.sum(value).over(within))
+    else:
+        # At most one segment for every segment_rows rows.
+        large = F.broadcast(large)
+        inside = rows.join(large, "__segment", "left_anti").withColumn(
+            "__within", F.sum(value).over(within)).unionByName(
+            running_sum(rows.join(large, "__segment", "left_semi"), value, order_by,
+                        ["__segment"], out="__within"))
+        inside = inside.select(*rows.columns, "__within")
+    summed = inside.join(starts, "__segment")
     total = F.coalesce(F.col("__within") + F.col("__start"), F.col("__within"), F.col("__start"))
     return summed.withColumn(out, total.cast(summed.schema["__within"].dataType)).drop(
         "__segment", "__within", "__start")

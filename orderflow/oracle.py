@@ -23,6 +23,7 @@ _SHARED: dict[str, tuple[str, str]] = {
     "CLASSIFIED": (_PLANS, "classified_backlog"),
     "PLANNED": (_PLANS, "planned_lines"),
     "PLAN_A_CONTAINER_RANK": (_PLANS, "plan_a_container_rank"),
+    "VOLUME_PLAN": (_PLANS, "volume_plan"),
     "PLAN_B": (_PLANS, "plan_b"),
     "PLAN_C": (_PLANS, "plan_c"),
     "RESTART_PLAN": (_PLANS, "restart_plan"),
@@ -75,6 +76,8 @@ _JOBS: dict[str, tuple[str, str]] = {
     "container_open_volume": (_PLANS, "container_open_volume"),
     "cancelled_order_stock": (_PLANS, "cancelled_order_stock"),
     "order_delivery_promise": (_PLANS, "order_delivery_promise"),
+    "backlog_update": (_PLANS, "backlog_update"),
+    "containers_in_port": (_PLANS, "containers_in_port"),
     "feed_load": (_SOURCES, "feed_load"),
     "carrier_date_history": (_STREAMING, "carrier_date_history"),
     "weekly_delivery_load": (_PLANS, "weekly_delivery_load"),

@@ -20,9 +20,15 @@ def classified_backlog(t: BacklogTables, settings: BacklogSettings | None = None
                        rules: BacklogRules = DEFAULT_RULES, ruleset: str = CANONICAL,
                        open_closed: bool = True, best_cbm: bool = True,
                        restart_path: bool = False) -> DataFrame:
-    """Assembled PO-line backlog with carton status and the requested flags."""
+    """Assembled PO-line backlog with carton status and the requested flags.
+
+    A backlog that comes with the tables is used as it is.
+    """
     settings = settings or BacklogSettings(t.backlog_config)
-    df = with_carton_status(assemble_backlog(t, PO_LINE, rules.po_year_floor), ruleset)
+    lines = t.assembled
+    if lines is None:
+        lines = assemble_backlog(t, PO_LINE, rules.po_year_floor)
+    df = with_carton_status(lines, ruleset)
     if open_closed:
         df = with_open_closed(df, settings, rules)
     if best_cbm:

@@ -63,8 +63,8 @@ PLAN_COLUMNS = [
 # result reproducible (rows tied on the first three keys may take any order).
 VOLUME_ORDER = [SortKey("carton_status_delivery_sort"), SortKey("act_factory_finish_date"),
                 SortKey("so_date")]
-VOLUME_TIE_BREAK = [SortKey("po_item_wid"), SortKey("container_name"),
-                    SortKey("carton_status"), SortKey("unshipped")]
+VOLUME_TIE_BREAK = [SortKey("po_item_wid"), SortKey("unshipped"),
+                    SortKey("container_name"), SortKey("carton_status")]
 
 # Columns of the planned lines that the three paths read.
 PLAN_INPUT_COLUMNS = [

@@ -40,7 +40,7 @@ PROGRESS = [DELIVERED, AT_GTZ, AT_DRAYAGE, AT_PORT, ON_WATER, PO_COMPLETE, PO_CO
 CANCELLED = ("cancellation", "canceled")
 
 
-def _place(status: Column) -> Column:
+def place_of(status: Column) -> Column:
     """Place of a status in ``PROGRESS``, so that a line's furthest status is its minimum."""
     places = F.lit(len(PROGRESS))
     for number, label in enumerate(PROGRESS):
@@ -48,25 +48,29 @@ def _place(status: Column) -> Column:
     return places
 
 
-def _label(place: Column) -> Column:
+def label_of(place: Column) -> Column:
     return F.get(F.array(*[F.lit(label) for label in PROGRESS]), place)
 
 
-def cancelled_order_stock(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
-    """Goods of cancelled sales orders that are still being made or shipped.
+def cancelled_lines(backlog: DataFrame) -> DataFrame:
+    """PO lines of cancelled sales orders that are still being made or shipped.
 
-    One row per SKU and carton status, so they can be sold from stock instead.
-    Goods count unless the factory cancelled them too or they were delivered.  A
-    PO line counts once, with its furthest status.
+    Goods count unless the factory cancelled them too or they were delivered.  Each
+    line has one row, with the place of its furthest status.
     """
-    rows = with_carton_status(assemble_backlog(t, year_floor=rules.po_year_floor)).where(
+    rows = backlog.where(
         F.col("so_status").isin(*CANCELLED)
         & ~F.col("factory_status").eqNullSafe("Cancellation")
         & ~F.col("carton_status").eqNullSafe(DELIVERED))
-    lines = rows.groupBy("po_item_wid").agg(
-        F.min("sku").alias("sku"), F.min(_place(F.col("carton_status"))).alias("place"),
+    return rows.groupBy("po_item_wid").agg(
+        F.min("sku").alias("sku"), F.min(place_of(F.col("carton_status"))).alias("place"),
         F.min("comp_qty").alias("comp_qty"), F.min("total_amount").alias("total_amount"))
-    return lines.groupBy("sku", _label(F.col("place")).alias("carton_status")).agg(
+
+
+def cancelled_order_stock(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
+    """Goods of cancelled sales orders, per SKU and carton status, to be sold from stock."""
+    lines = cancelled_lines(with_carton_status(assemble_backlog(t, year_floor=rules.po_year_floor)))
+    return lines.groupBy("sku", label_of(F.col("place")).alias("carton_status")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("comp_qty").alias("units"),
         F.sum("total_amount").alias("amount"))
 
@@ -99,7 +103,7 @@ def status_movement(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES) -> Da
     def places(tables: BacklogTables, is_new: bool) -> DataFrame:
         rows = with_carton_status(assemble_backlog(tables, year_floor=rules.po_year_floor))
         return rows.select("po_item_wid", "po_number", "po_line_number", "container_name",
-                           _place(F.col("carton_status")).alias("place"),
+                           place_of(F.col("carton_status")).alias("place"),
                            F.lit(is_new).alias("is_new"))
 
     moved = places(now, True).unionByName(places(before, False)).groupBy("po_item_wid").agg(
@@ -110,7 +114,7 @@ def status_movement(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES) -> Da
     ).where(F.col("old") != F.col("new"))
     return moved.select(
         "po_item_wid", "po_number", "po_line_number", "container_name",
-        _label(F.col("old")).alias("previous_status"), _label(F.col("new")).alias("carton_status"),
+        label_of(F.col("old")).alias("previous_status"), label_of(F.col("new")).alias("carton_status"),
         F.when(F.col("new") < F.col("old"), "forward").otherwise("back").alias("direction"))
 
 

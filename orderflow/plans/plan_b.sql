@@ -1,41 +1,2 @@
 -- Path-B delivery dates from the running unshipped volume of the path.
-WITH b AS (SELECT p.* FROM __PLANNED__ p WHERE restart_path = 'Restart B'),
-cap AS (SELECT value, max(amount) AS amount FROM backlog_config WHERE kind = 'path_b_vendor' GROUP BY value),
-r AS (
-    SELECT b.*, cap.amount AS cbm_con_cap,
-           sum(unshipped) OVER (ORDER BY carton_status_delivery_sort ASC NULLS LAST, act_factory_finish_date ASC NULLS LAST,
-                        so_date ASC NULLS LAST, po_item_wid ASC NULLS LAST,
-                        container_name ASC NULLS LAST, carton_status ASC NULLS LAST,
-                        unshipped ASC NULLS LAST
-               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS con_rank
-    FROM b LEFT JOIN cap ON b.vendor = cap.value
-),
-x AS (
-    SELECT r.*, 0 AS hbol, DATE '2023-01-20' AS restart_date, 14 AS buffer,
-           CAST(round((con_rank + 30) / 60, 0) AS INTEGER) AS con_cnt,
-           CASE WHEN carton_status IN ('PO Complete', 'PO Confirmed', 'PO Created') THEN 84
-                WHEN carton_status = 'On Water' THEN 77
-                WHEN carton_status = 'At Arrival Port' THEN 49
-                WHEN carton_status = 'At Drayage Partner' THEN 42
-                WHEN carton_status = 'At GTZ' THEN 35 END AS remaining_lead_time
-    FROM r
-),
-x2 AS (
-    SELECT x.*,
-           CAST(CASE WHEN carton_status IN ('PO Complete', 'PO Confirmed', 'PO Created')
-                     THEN ((con_cnt // nullif(cbm_con_cap, 0)) + 1) * 7 ELSE 0 END AS INTEGER) AS restart_logic
-    FROM x
-),
-y AS (
-    SELECT x2.*, CAST(restart_date + (buffer + restart_logic + remaining_lead_time) AS DATE) AS deliv_date_proto
-    FROM x2
-)
-SELECT po_item_wid, container_name, vendor, carton_status, restart_path, hbol, unshipped,
-       CAST(con_rank AS DECIMAL(38, 4)) AS con_rank, restart_date, cbm_con_cap, buffer, con_cnt, restart_logic,
-       remaining_lead_time, deliv_date_proto,
-       CASE WHEN carton_status IS NOT NULL
-                 AND carton_status NOT IN ('PO Complete', 'PO Confirmed', 'PO Created')
-                 THEN deliv_date_proto
-            WHEN deliv_date_proto - 70 > DATE '2023-01-09' THEN deliv_date_proto + 21
-            ELSE deliv_date_proto END AS exp_deliv_date
-FROM y
+SELECT * FROM __VOLUME_PLAN__ WHERE restart_path = 'Restart B'

@@ -9,12 +9,21 @@ is replaced in full and readers never see it empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.operators.relations import newest_delivery
-from orderflow.sinks.publish import PublishError, publish, read_current
+from orderflow.sinks.publish import (
+    PublishError,
+    Version,
+    publish,
+    read_current,
+    write_version,
+)
 from orderflow.sources.tables import FEED_DATE_COLUMNS
 
 FEED_COLUMNS = ("container_number", *FEED_DATE_COLUMNS)
@@ -52,15 +61,27 @@ def newest_feed_rows(feed: DataFrame) -> DataFrame:
     return newest_delivery(feed).select(*FEED_COLUMNS)
 
 
-def load_feed(feed: DataFrame, target: str) -> str:
-    """Replace the feed table at ``target`` with the newest delivery of ``feed``."""
+@contextmanager
+def _one_clear_error() -> Iterator[None]:
     try:
-        return publish(newest_feed_rows(feed), target)
+        yield
     except PublishError as exc:
         cause = exc.__cause__ or exc
         raise FeedLoadError(f"carrier feed load failed, previous feed kept: {cause}") from exc
 
 
+def write_feed(feed: DataFrame, target: str) -> Version:
+    """Write the newest delivery of ``feed`` as a version of ``target``, to be committed later."""
+    with _one_clear_error():
+        return write_version(newest_feed_rows(feed), target)
+
+
+def load_feed(feed: DataFrame, target: str) -> str:
+    """Replace the feed table at ``target`` with the newest delivery of ``feed``."""
+    with _one_clear_error():
+        return publish(newest_feed_rows(feed), target)
+
+
 def load_feed_files(spark: SparkSession, landing_dir: str, target: str) -> DataFrame:
     """Load the newest delivered CSV file into the feed table and return it."""
     load_feed(read_feed_files(spark, landing_dir), target)

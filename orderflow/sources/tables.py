@@ -112,6 +112,7 @@ class BacklogTables:
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        self.assembled: DataFrame | None = None
 
     def replacing(self, **tables: DataFrame) -> BacklogTables:
         """The same tables with the named ones replaced, such as another carrier feed."""
@@ -119,7 +120,13 @@ class BacklogTables:
         if unknown:
             raise KeyError(f"unknown backlog tables: {sorted(unknown)}")
         other = BacklogTables(self.spark, self.base_dir)
-        vars(other).update({**vars(self), **tables})
+        vars(other).update({**vars(self), **tables, "assembled": None})
+        return other
+
+    def with_assembled(self, backlog: DataFrame) -> BacklogTables:
+        """The same tables with their PO-line backlog, for several plans that start from it."""
+        other = self.replacing()
+        other.assembled = backlog
         return other
 
     def _read(self, name: str) -> DataFrame:

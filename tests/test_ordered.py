@@ -111,3 +111,21 @@ def test_segmented_running_sum_matches_window(frame):
         got = segmented_running_sum(frame, "v", [F.col("k1")], order, groups, out="s")
         assert got.columns == [*frame.columns, "s"]
         assert _by_id(got, "s") == want
+
+
+def test_segment_too_large_for_one_task_is_divided(spark, frame):
+    """Half of the rows fall on one day, which is summed by several tasks."""
+    busy = frame.withColumn("k1", F.when(F.col("id") % 2 == 0, 3).otherwise(F.col("k1")))
+    order = [SortKey("k1", nulls_first=True), SortKey("k2"), SortKey("id")]
+    for groups in ([], ["grp"]):
+        want = _by_id(running_sum(busy, "v", order, groups, out="s", method=WINDOW), "s")
+        got = segmented_running_sum(busy, "v", [F.col("k1")], order, groups, out="s", segment_rows=40)
+        assert got.columns == [*busy.columns, "s"]
+        assert _by_id(got, "s") == want
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps small tasks apart
+    try:
+        inner = running_sum(busy.where("k1 = 3"), "v", order, ["k1"], out="s")
+        tasks = inner.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(tasks) > 2
