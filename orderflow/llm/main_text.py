@@ -3,18 +3,22 @@
 The token streams of a block of pages are joined into one sequence, whose suffix
 array gives its distinct long substrings.  Their hashes are counted over all
 blocks, which shows every substring that occurs on several pages of a host.  A
-part of a page that such substrings cover is boilerplate and goes; the runs that are unique to the page stay.  Where a page's
-own markup says what a part is, that settles it: the text of an article stays
-even if another page quotes or copies it, and menus, footers, adverts, forms or
-comments go even if no other page has them.  Names that only hint at boilerplate
-leave it to the repeats.
+part of a page that such substrings cover is boilerplate and goes; the runs that
+are unique to the page stay.  Where a page's own markup says what a part is, that
+settles it: the text of an article stays even if another page quotes or copies it,
+and menus, footers, adverts, forms or comments go even if no other page has them.
+Names that only hint at boilerplate leave it to the repeats.
+
+All pages take part in the count, but only hashes of their substrings move.  The
+text of a page moves only if the page has an undecided part.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -35,7 +39,7 @@ NAMED = 3                # boilerplate by name alone, which an article inside it
 
 _ARTICLE_TAGS = {"article", "main"}
 _BOILERPLATE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "select",
-                     "noscript", "template", "figcaption"}
+                     "template"}
 _BOILERPLATE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb",
     "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus", "footer",
@@ -43,6 +47,7 @@ _BOILERPLATE_NAMES = {
     "notices", "pager", "pagination", "popup", "promo", "recommended", "related", "replies",
     "share", "sharing", "sidebar", "signup", "social", "sponsored", "subscribe", "toolbar", "widget"}
 _ARTICLE_NAMES = {"article", "articlebody", "main"}
+_PART_TAGS = {"div", "section", "article", "main"}
 _UNREAD_TAGS = {"script", "style", "title", "textarea", "iframe", "svg", "xmp"}
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
               "param", "source", "track", "wbr"}
@@ -50,10 +55,21 @@ _INLINE_TAGS = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "
                 "font", "i", "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strong",
                 "sub", "sup", "time", "tt", "u", "var", "wbr"}
 
+# Elements that end by themselves when the next one of their kind begins.
+_NEXT_ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+              "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
+              "option": {"option"}, "optgroup": {"option", "optgroup"}}
+_BLOCKS_END_P = {"address", "article", "aside", "blockquote", "div", "dl", "fieldset", "footer",
+                 "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav",
+                 "ol", "pre", "section", "table", "ul"}
+# What begins inside these leaves the elements around them open.
+_SCOPES = {"ul", "ol", "menu", "dl", "table", "td", "th", "select", "button", "template", "object"}
+
+# A quote that is never closed doesn't hold back the end of its tag.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)",
-    re.DOTALL)
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)"
+    r"(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z|[\"'][^>]*(?:>|\Z))", re.DOTALL)
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))",
                     re.IGNORECASE)
 
@@ -83,24 +99,84 @@ def _kind(tag: str, rest: str, inside: int, in_article: bool) -> int:
     return ARTICLE if any(name & _ARTICLE_NAMES for name in names) else inside
 
 
+class _OpenTags:
+    """Elements that are open at some place of a page, and the kind of text there.
+
+    Counts by name say what can be closed, so every element is looked at only once
+    more, when it closes.
+    """
+
+    def __init__(self) -> None:
+        self.kind = OPEN
+        self._stack: list[tuple[str, int]] = []
+        self._open: Counter[str] = Counter()
+        self._scopes: list[tuple[str, Counter[str]]] = [("", Counter())]
+        self._articles = 0
+
+    def _pop(self) -> tuple[str, bool]:
+        """Close the innermost element; its name, and whether another part begins."""
+        name, before = self._stack.pop()
+        self._open[name] -= 1
+        self._articles -= before == ARTICLE
+        if name in _SCOPES:
+            self._scopes.pop()
+        else:
+            self._scopes[-1][1][name] -= 1
+        new_part = before != self.kind or name in _PART_TAGS
+        self.kind = before
+        return name, new_part
+
+    def close(self, tag: str) -> bool:
+        """An end tag: close its element and all inside it; whether another part begins."""
+        own_scope = tag in _NEXT_ENDS and tag not in _SCOPES
+        if not (self._scopes[-1][1][tag] if own_scope else self._open[tag]):
+            return False
+        new_part, name = False, ""
+        while name != tag:
+            name, changed = self._pop()
+            new_part |= changed
+        return new_part
+
+    def begin(self, tag: str, rest: str) -> bool:
+        """A start tag: end what it ends and open its element; whether another part begins."""
+        ends = _NEXT_ENDS.get(tag, ())
+        new_part = False
+        if tag in _BLOCKS_END_P and self._scopes[-1][1]["p"]:
+            new_part = self.close("p")
+        while self._scopes[-1][0] in ends or any(self._scopes[-1][1][name] for name in ends):
+            new_part |= self._pop()[1]
+        self._stack.append((tag, self.kind))
+        self._open[tag] += 1
+        self._articles += self.kind == ARTICLE
+        if tag in _SCOPES:
+            self._scopes.append((tag, Counter()))
+        else:
+            self._scopes[-1][1][tag] += 1
+        inner = _kind(tag, rest, self.kind, self._articles > 0)
+        new_part |= inner != self.kind or tag in _PART_TAGS
+        self.kind = inner
+        return new_part
+
+
 def page_parts(page: str | None) -> list[tuple[int, str]]:
     """(kind, text) of the parts of a page in order; empty parts are left out.
 
     Character references are decoded, scripts, styles and comments are skipped,
     white space becomes single spaces, and blocks are separated by one.  Markup
-    that is never closed ends with the page.
+    that is never closed ends with the page, or where the next paragraph, list item,
+    table cell or the like begins.
     """
     page = page or ""
     parts: list[tuple[int, list[str]]] = []
-    open_tags: list[tuple[str, int]] = []
-    kind, at, new_part = OPEN, 0, True
+    tags = _OpenTags()
+    at, new_part = 0, True
 
     def add(text: str) -> None:
         nonlocal new_part
         if not text:
             return
         if new_part:
-            parts.append((kind, []))
+            parts.append((tags.kind, []))
             new_part = False
         parts[-1][1].append(text)
 
@@ -116,23 +192,12 @@ def page_parts(page: str | None) -> list[tuple[int, str]]:
         if tag not in _INLINE_TAGS:
             add(" ")
         if found["close"]:
-            if any(name == tag for name, _ in open_tags):
-                while True:
-                    name, before = open_tags.pop()
-                    if before != kind or name in ("div", "section", "article", "main"):
-                        new_part = True
-                    kind = before
-                    if name == tag:
-                        break
+            new_part |= tags.close(tag)
         elif tag in _UNREAD_TAGS:
             end = re.compile(rf"</{re.escape(tag)}[\s/>]", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
         elif tag not in _VOID_TAGS and not found["rest"].endswith("/"):
-            open_tags.append((tag, kind))
-            inner = _kind(tag, found["rest"], kind, any(k == ARTICLE for _, k in open_tags))
-            if inner != kind or tag in ("div", "section", "article", "main"):
-                new_part = True
-            kind = inner
+            new_part |= tags.begin(tag, found["rest"])
     joined = ((kind, " ".join("".join(texts).split())) for kind, texts in parts)
     return [(kind, text) for kind, text in joined if text]
 
@@ -210,103 +275,145 @@ def _block_tokens(hosts: list[str], texts: list[list[str]]
     return np.concatenate(tokens), np.repeat(np.arange(len(texts)), [sum(s) for s in sizes]), sizes
 
 
-def _substring_counts(parsed: DataFrame, shards: int) -> DataFrame:
-    """Each block's distinct substrings, dealt by key: their keys, and 2 for several pages, else 1."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(
-            *(c.to_pylist() for c in batch.columns), strict=True))
-        for block, pages in groupby(rows, key=lambda row: row[0]):
-            _, hosts, texts = zip(*pages, strict=True)
-            tokens, page, _ = _block_tokens(list(hosts), list(texts))
-            if not len(tokens):
-                continue
-            first, several = distinct_substrings(tokens, page)
-            keys = substring_keys(tokens, page)[0][first]
-            shard = (keys % np.uint64(shards)).astype(np.int64)
-            order = np.argsort(shard, kind="stable")
-            edges = np.searchsorted(shard[order], np.arange(shards + 1))
-            some = np.flatnonzero(edges[1:] > edges[:-1])
-            cut = [order[edges[s]:edges[s + 1]] for s in some]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int32()), pa.array([block] * len(some), pa.int64()),
-                 pa.array([keys[c].tobytes() for c in cut], pa.binary()),
-                 pa.array([(several[c] + 1).astype(np.uint8).tobytes() for c in cut], pa.binary())],
-                ["shard", "block", "keys", "n"])
-
-    return parsed.select("block", "host", "texts").mapInArrow(
-        count, "shard int, block long, keys binary, n binary")
-
-
-def _shared_keys(rows: pa.Table) -> pa.Table:
-    """Of the substrings of one shard, those on two or more pages of all blocks, for each block."""
-    held = [np.frombuffer(k, np.uint64) for k in rows["keys"].to_pylist()]
-    n = np.frombuffer(b"".join(rows["n"].to_pylist()), np.uint8)
-    keys = np.concatenate(held)
+def _pack(keys: np.ndarray) -> bytes:
+    """Sorted keys byte by byte: first all highest bytes, which shuffles compress well."""
+    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8).T[::-1]).tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    columns = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(columns[::-1].T).view(np.uint64).ravel()
+
+
+def _dealt(block: int, keys: np.ndarray, n: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A block's keys in order, one row for each shard: neighbouring keys share a shard."""
     order = np.argsort(keys, kind="stable")
-    starts = np.flatnonzero(np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]]))
-    many = np.add.reduceat(n[order].astype(np.int64), starts) > 1
-    shared = np.empty(len(keys), bool)
-    shared[order] = np.repeat(many, np.diff(np.append(starts, len(keys))))
-    ends = np.cumsum([len(k) for k in held])
-    return pa.table({"block": rows["block"], "keys": pa.array(
-        [k[shared[end - len(k):end]].tobytes() for k, end in zip(held, ends, strict=True)],
-        pa.binary())})
+    keys, n = keys[order], n[order]
+    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    edges = np.searchsorted(shard, np.arange(shards + 1))
+    some = np.flatnonzero(edges[1:] > edges[:-1])
+    cut = [slice(edges[s], edges[s + 1]) for s in some]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(some, pa.int32()), pa.array([block] * len(some), pa.int64()),
+         pa.array([_pack(keys[c]) for c in cut], pa.binary()),
+         pa.array([n[c].astype(np.uint8).tobytes() for c in cut], pa.binary())],
+        ["shard", "block", "keys", "n"])
+
+
+_KEYS = "shard int, block long, keys binary, n binary"
+
+
+def _shared_keys(counted: pa.Table, asked: pa.Table) -> pa.Table:
+    """Of the substrings that blocks ask about, those on two or more pages, for each block."""
+    if not asked.num_rows:
+        return pa.table({"block": pa.array([], pa.int64()), "keys": pa.array([], pa.binary())})
+    keys = np.concatenate([_unpack(k) for k in counted["keys"].to_pylist()])
+    n = np.frombuffer(b"".join(counted["n"].to_pylist()), np.uint8)
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    many = keys[starts[np.add.reduceat(n[order].astype(np.int64), starts) > 1]]
+    return pa.table({"block": asked["block"], "keys": pa.array(
+        [np.intersect1d(_unpack(k), many).tobytes() for k in asked["keys"].to_pylist()], pa.binary())})
+
+
+def _texts(pages: pa.RecordBatch | pa.Table, chosen: list[str]) -> dict[str, pa.Array]:
+    return {"page_id": pages["page_id"], "url": pages["url"], "text": pa.array(chosen, pa.string()),
+            "n_chars": pa.array([len(t) for t in chosen], pa.int64())}
 
 
 def _select_texts(pages: pa.Table, shared: pa.Table) -> pa.Table:
-    """Main text and number of repeated tokens of each page of one block."""
+    """Main texts of one block of pages with undecided parts."""
     kinds, texts = pages["kinds"].to_pylist(), pages["texts"].to_pylist()
     tokens, page, sizes = _block_tokens(pages["host"].to_pylist(), texts)
     covered = shared_tokens(tokens, page, shared=np.frombuffer(
         b"".join(shared["keys"].to_pylist()), np.uint64))
     total = np.concatenate([[0], np.cumsum(covered)])
-    at, chosen, repeats = 0, [], []
+    at, chosen = 0, []
     for page_kinds, parts, some in zip(kinds, texts, sizes, strict=True):
-        begin, kept = at, []
+        kept = []
         for kind, text, size in zip(page_kinds, parts, some, strict=True):
             repeated = total[at + size] - total[at]
             at += size
             if kind == ARTICLE or (kind == OPEN and repeated < COVERED_SHARE * max(size, 1)):
                 kept.append(text)
         chosen.append(" ".join(kept))
-        repeats.append(int(total[at] - total[begin]))
-    return pa.table({
-        "page_id": pages["page_id"], "url": pages["url"], "text": pa.array(chosen, pa.string()),
-        "n_chars": pa.array([len(t) for t in chosen], pa.int64()),
-        "repeated_tokens": pa.array(repeats, pa.int64())})
+    return pa.table(_texts(pages, chosen))
+
+
+Parts = list[list[tuple[int, str]]]
+
+
+def _parsed(work: Callable[[int, pa.RecordBatch, Parts], pa.RecordBatch | None]) -> Callable:
+    """Task that applies ``work`` to blocks of pages and their parts; blocks have numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_PAGES):
+                pages = batch.slice(start, BLOCK_PAGES)
+                result = work(block, pages, [page_parts(page) for page in pages["html"].to_pylist()])
+                block += 1
+                if result is not None:
+                    yield result
+    return run
 
 
 def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
                html_column: str = "html") -> DataFrame:
-    """One row per row of ``pages``: page_id, url, text, n_chars, repeated_tokens.
+    """One row per row of ``pages``: page_id, url, text, n_chars.
 
     Pages without text, NULL pages included, give an empty text.  Pages without
     url count as one host.  Blocks of ``BLOCK_PAGES`` pages only bound the memory
     of a task: repeats are counted over all pages of a host, wherever they are.
     """
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, number = TaskContext.get().partitionId() << 32, 0
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK_PAGES):
-                part = batch.slice(start, BLOCK_PAGES)
-                parts = [page_parts(page) for page in part.column(3).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([first + number] * len(parts), pa.int64()), *part.columns[:3],
-                     pa.array([[kind for kind, _ in p] for p in parts], pa.list_(pa.int32())),
-                     pa.array([[text for _, text in p] for p in parts], pa.list_(pa.string()))],
-                    ["block", "host", "page_id", "url", "kinds", "texts"])
-                number += 1
-
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")),
                                     r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1))
-    parsed = checkpointed(pages.select(
-        host.alias("host"), F.col(id_column).cast("long").alias("page_id"),
-        F.col(url_column).alias("url"), F.col(html_column).alias("html")).mapInArrow(
-            parse, "block long, host string, page_id long, url string, kinds array<int>, "
-                   "texts array<string>"))
+    source = pages.select(host.alias("host"), F.col(id_column).cast("long").alias("page_id"),
+                          F.col(url_column).alias("url"), F.col(html_column).alias("html"))
     shards = SHARDS_A_TASK * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shared = _substring_counts(parsed, shards).groupBy("shard").applyInArrow(
+    undecided = lambda parts: any(kind == OPEN for kind, _ in parts)
+
+    def settle(block: int, some: pa.RecordBatch, parts: Parts) -> pa.RecordBatch:
+        settled = [not undecided(p) for p in parts]
+        chosen = [" ".join(text for kind, text in p if kind == ARTICLE)
+                  for p, done in zip(parts, settled, strict=True) if done]
+        return pa.RecordBatch.from_pydict(_texts(some.filter(pa.array(settled, pa.bool_())), chosen))
+
+    def keep_undecided(block: int, some: pa.RecordBatch, parts: Parts) -> pa.RecordBatch:
+        chosen = some.filter(pa.array([undecided(p) for p in parts], pa.bool_()))
+        parts = [p for p in parts if undecided(p)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([block] * len(parts), pa.int64()), *chosen.columns[:3],
+             pa.array([[kind for kind, _ in p] for p in parts], pa.list_(pa.int32())),
+             pa.array([[text for _, text in p] for p in parts], pa.list_(pa.string()))],
+            ["block", "host", "page_id", "url", "kinds", "texts"])
+
+    def count(block: int, some: pa.RecordBatch, parts: Parts) -> pa.RecordBatch | None:
+        tokens, page, _ = _block_tokens(some["host"].to_pylist(), [[t for _, t in p] for p in parts])
+        if not len(tokens):
+            return None
+        first, several = distinct_substrings(tokens, page)
+        return _dealt(block, substring_keys(tokens, page)[0][first], several + 1, shards)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = np.asarray(batch["block"])
+            for block in np.unique(blocks):
+                some = batch.filter(pa.array(blocks == block))
+                tokens, page, _ = _block_tokens(some["host"].to_pylist(), some["texts"].to_pylist())
+                keys, inside = substring_keys(tokens, page)
+                keys = np.unique(keys[inside])
+                yield _dealt(int(block), keys, np.ones(len(keys)), shards)
+
+    schema = "page_id long, url string, text string, n_chars long"
+    waiting = checkpointed(source.mapInArrow(
+        _parsed(keep_undecided),
+        "block long, host string, page_id long, url string, kinds array<int>, texts array<string>"))
+    counted = source.mapInArrow(_parsed(count), _KEYS)
+    asked = waiting.select("block", "host", "texts").mapInArrow(ask, _KEYS)
+    shared = counted.groupBy("shard").cogroup(asked.groupBy("shard")).applyInArrow(
         _shared_keys, "block long, keys binary")
-    return parsed.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        _select_texts, "page_id long, url string, text string, n_chars long, repeated_tokens long"
-    ).withColumnsRenamed({"page_id": id_column, "url": url_column})
+    decided = waiting.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
+        _select_texts, schema)
+    return source.mapInArrow(_parsed(settle), schema).union(decided).withColumnsRenamed(
+        {"page_id": id_column, "url": url_column})

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from orderflow.llm.chat import format_conversations, read_windows
@@ -80,7 +83,7 @@ def test_repeats_decide_where_markup_says_nothing(spark):
         f"w{i}x{k}" for k in range(20)) + "</div>") for i in range(10)]
     got = main_texts(spark.createDataFrame(pages, "page_id long, url string, html string"))
     for r in got.collect():
-        assert r["text"].startswith(f"page {r['page_id']} w") and r["repeated_tokens"] >= 10
+        assert r["text"].startswith(f"page {r['page_id']} w") and "one two" not in r["text"]
 
 
 def test_repeats_far_apart_on_a_host_are_found(spark):
@@ -123,6 +126,32 @@ def test_unclosed_parts_end_with_the_page():
     assert page_parts("<nav>menu</nav>text<script>never closed <p>x") == [(1, "menu"), (2, "text")]
 
 
+def test_next_element_of_its_kind_ends_an_unclosed_one():
+    """Made-up pages that leave out end tags, as HTML allows."""
+    assert page_parts('<article><p class="ad">Buy now<p>The story goes on.</article>') == [
+        (3, "Buy now"), (0, "The story goes on.")]
+    assert page_parts('<article><p class="ad">Buy now<div>The story</div></article>') == [
+        (3, "Buy now"), (0, "The story")]
+    assert page_parts('<article><ul><li class="ad">a<ul><li>b</ul><li>c</ul><table><tr><td class="ad">d'
+                      '<td>e<tr><td>f</table></article>') == [(3, "a b"), (0, "c"), (3, "d"), (0, "e f")]
+    assert page_parts('<article><p class="ad">a<table><td>b</p>c</table>d<p>e</article>') == [
+        (3, "a"), (0, "b c d e")]
+    assert page_parts("<article><img><figcaption>A caption</figcaption> stays</article>") == [
+        (0, "A caption stays")]
+    assert page_parts('<article>one <a title="x>two</a> three</article>') == [(0, "one two three")]
+
+
+@pytest.mark.parametrize("piece", ["<p>x", "<b>x", "<div><td>", "<li><ul>x", "<y ", "<y ' ", '<a title="x>'])
+def test_time_grows_with_the_length_of_a_page(piece):
+    def seconds(size: int) -> float:
+        page = '<i "' + piece * (size // len(piece))
+        start = time.process_time()
+        page_parts(page)
+        return time.process_time() - start
+
+    assert seconds(800_000) < 6 * seconds(200_000) + 0.5
+
+
 def test_layout_names_do_not_hide_an_article():
     for page in ('<div class="layout with-sidebar"><article><header>Big</header> news</article></div>',
                  '<article class="post no-comments"><header>Big</header> news</article>',
