@@ -41,14 +41,14 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return np.take_along_axis(ids, order, 1), np.take_along_axis(scores, order, 1)
 
 
-def search_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
-                    vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and products of the k best vectors per query, without the query's own id.
+def search_products(query_rows: np.ndarray, queries: np.ndarray, rows_of: np.ndarray,
+                    ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and products of the k best vectors per query, without the query's own row.
 
     Missing places have a product of -inf.
     """
-    best_ids = np.full((len(query_ids), k), _NO_ID)
-    best = np.full((len(query_ids), k), -np.inf)
+    best_ids = np.full((len(queries), k), _NO_ID)
+    best = np.full((len(queries), k), -np.inf)
     query_length = np.linalg.norm(queries, axis=1)
     unit_queries = queries / np.maximum(query_length, 1e-300)[:, None]
     focus = np.argsort(-np.abs(queries), axis=1)[:, :_FOCUS]
@@ -67,7 +67,7 @@ def search_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
             enough = length[rows] >= longest * max(0.0, needed[full].min()) * (1 - _SLACK)
             some = np.sort(rows[enough])
             product = queries[full] @ vectors[some].T
-            product[query_ids[full][:, None] == ids[some][None, :]] = -np.inf
+            product[query_rows[full][:, None] == rows_of[some][None, :]] = -np.inf
             found = np.broadcast_to(ids[some], product.shape)
             if product.shape[1] > 4 * k:  # every id that ties with the k-th stays in play
                 edge = np.partition(product, -k, axis=1)[:, -k]
@@ -88,7 +88,7 @@ def search_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray,
                     inside &= units[f] <= math.cos(max(0.0, angle - spread)) + _SLACK
                 some = rows[inside]
                 product = vectors[some] @ queries[q]
-                good = (product >= best[q, -1]) & (ids[some] != query_ids[q])
+                good = (product >= best[q, -1]) & (rows_of[some] != query_rows[q])
                 if good.any():
                     found, score = _best(np.hstack([best_ids[q], ids[some][good]])[None],
                                          np.hstack([best[q], product[good]])[None], k)
@@ -101,17 +101,16 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
     """query_id, rank (from 1), vec_id, score of each query's k largest products.
 
     Products are of the scaled whole-number vectors; ties go to the smaller id.
-    A query meets every row but those with its own id, fewer than k if there are
-    no more.  Rows without id, and vectors that are NULL or hold NULL or
-    non-finite components, take no part; of rows that repeat an id the smallest
-    vector counts.  Vectors of different dimension don't meet.
+    A query meets every row but its own, fewer than k if there are no more.  Rows
+    without id, and vectors that are NULL or hold NULL or non-finite components,
+    take no part.  Rows equal in id and vector count once; other rows that repeat an
+    id are rows of their own.  Vectors of different dimension don't meet.
     """
     valid = (vectors.select(F.col(id_column).cast("long").alias("vec_id"),
                             scaled_vector(F.col(vector_column), scale).alias("vector"),
                             F.coalesce(is_query, F.lit(False)).alias("is_query"))
              .where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())
-             .groupBy("vec_id").agg(F.min("vector").alias("vector"),
-                                    F.max("is_query").alias("is_query"))
+             .groupBy("vec_id", "vector").agg(F.max("is_query").alias("is_query"))
              .withColumn("length", F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))
     counts = valid.agg(F.count("*"), F.count_if("is_query")).first()
     parts = max(1, math.ceil(counts[0] / TASK_VECTORS))
@@ -119,12 +118,13 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
     # Range splitters on (length, id) give parts of like size even if all lengths are equal.
     sorted_parts = checkpointed(
         valid.repartitionByRange(parts, F.desc("length"), "vec_id")
-        .select("vec_id", "vector", "is_query", F.spark_partition_id().alias("part")))
+        .select("vec_id", "vector", "is_query", F.spark_partition_id().alias("part"),
+                F.monotonically_increasing_id().alias("row")))
 
-    left = sorted_parts.select("vec_id", "vector", "part", F.explode(
+    left = sorted_parts.select("row", "vec_id", "vector", "part", F.explode(
         F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
     right = (sorted_parts.where("is_query")
-             .select("vec_id", "vector", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
+             .select("row", "vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(blocks))
                      .cast("int").alias("block"),
                      F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))
 
@@ -133,20 +133,20 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
         sizes = candidates["vector"].map(len), queries["vector"].map(len)
         for size in set(sizes[0]) & set(sizes[1]):
             c, q = candidates[sizes[0] == size], queries[sizes[1] == size]
-            query_ids = q["vec_id"].to_numpy()
+            query_ids, query_rows = q["vec_id"].to_numpy(), q["row"].to_numpy()
             ids, score = search_products(
-                query_ids, np.stack(q["vector"].to_list()).astype(np.float64),
+                query_rows, np.stack(q["vector"].to_list()).astype(np.float64), c["row"].to_numpy(),
                 c["vec_id"].to_numpy(), np.stack(c["vector"].to_list()).astype(np.float64), k)
             row, place = np.nonzero(~np.isneginf(score))
-            found.append(pd.DataFrame({"query_id": query_ids[row], "vec_id": ids[row, place],
+            found.append(pd.DataFrame({"row": query_rows[row], "query_id": query_ids[row], "vec_id": ids[row, place],
                                        "score": score[row, place].astype(np.int64)}))
         if not found:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
+            return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}).astype("int64")
         return pd.concat(found)
 
     near = (left.groupBy("part", "block").cogroup(right.groupBy("part", "block"))
-            .applyInPandas(search, "query_id long, vec_id long, score long"))
+            .applyInPandas(search, "row long, query_id long, vec_id long, score long"))
     rank = F.row_number().over(
-        Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return (near.withColumn("rank", rank).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

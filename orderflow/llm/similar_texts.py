@@ -170,6 +170,20 @@ def _verify(words: int, similarity: float):
     return verify
 
 
+def _with_row(docs: DataFrame, id_column: str, text_column: str) -> tuple[DataFrame, bool]:
+    """doc, id, text and ``row``, which tells rows apart, and whether that is the id itself.
+
+    Only where ids repeat are rows numbered, and written once so that numbers stay.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc")).select(
+        "doc", F.col(f"doc.`{id_column}`").cast("long").alias("id"),
+        F.col(f"doc.`{text_column}`").alias("text"))
+    if rows.where("id IS NOT NULL").groupBy("id").count().where("count > 1").isEmpty():
+        return rows.withColumn("row", F.col("id")), True
+    number = F.when(F.col("id").isNotNull(), F.monotonically_increasing_id())
+    return checkpointed(rows.withColumn("row", number)), False
+
+
 def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   similarity: float = SIMILARITY, words: int = NGRAM_WORDS,
                   recall: float = RECALL) -> DataFrame:
@@ -180,11 +194,42 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     smallest id that chains of such links reach; ``copies`` counts the rows with
     an equal set, itself included.  A text of fewer than ``words`` words is one
     n-gram.  NULL texts and texts without words have no links and are classes of
-    their own.  Repeated rows link to each other; rows without id are left out.
+    their own.  Rows that repeat an id are rows of their own, linked only if their
+    texts are similar; rows without id are left out.
+    """
+    rows, unique = _with_row(docs, id_column, text_column)
+    found = _similar_rows(rows.where("row IS NOT NULL").select(F.col("row").alias("id"), "text"),
+                          similarity, words, recall)
+    if unique:
+        return found.withColumnRenamed("id", id_column)
+    named = found.withColumnRenamed("id", "row").join(rows.select("row", "id"), "row")
+    least = named.groupBy("class_id").agg(F.min("id").alias("least"))
+    return named.join(least, "class_id").select(
+        F.col("id").alias(id_column), F.col("least").alias("class_id"), "links", "copies")
+
+
+def drop_similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                       similarity: float = SIMILARITY, words: int = NGRAM_WORDS,
+                       recall: float = RECALL) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each class, the one with the smallest id.
+
+    Rows without id can't be compared and stay.
     """
+    rows, unique = _with_row(docs, id_column, text_column)
+    found = _similar_rows(rows.where("row IS NOT NULL").select(F.col("row").alias("id"), "text"),
+                          similarity, words, recall).select(F.col("id").alias("row"), "class_id")
+    if unique:
+        copies = found.where("row <> class_id")
+    else:
+        named = found.join(rows.select("row", "id"), "row")
+        kept = named.groupBy("class_id").agg(F.min(F.struct("id", "row"))["row"].alias("row"))
+        copies = found.join(kept, "row", "left_anti")
+    return rows.join(copies.select("row"), "row", "left_anti").select("doc.*")
+
+
+def _similar_rows(texts: DataFrame, similarity: float, words: int, recall: float) -> DataFrame:
+    """id, class_id, links and copies of texts whose ids differ."""
     bands, rows = choose_bands(similarity, recall)
-    texts = docs.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = checkpointed(texts.mapInArrow(
         _signatures(bands, rows, words), "id long, key1 long, key2 long, bands array<long>"))
     sets = (signed.where(F.col("key1").isNotNull()).groupBy("key1", "key2")
@@ -206,8 +251,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
               .select("id", "root", "block", F.least("block", "other").alias("low"),
                       F.greatest("block", "other").alias("high")))
     copies = sets.select("id", "copies")
-    once = texts.groupBy("id").agg(F.min("text").alias("text")) if _repeats(signed) else texts
-    full = (once.join(candidates.select(F.col("node").alias("id")), "id", "left_semi")
+    full = (texts.join(candidates.select(F.col("node").alias("id")), "id", "left_semi")
             .join(placed.join(copies, "id"), "id")
             .select("root", "low", "high", "block", "id", "copies", "text")
             .repartition("root", "low", "high").sortWithinPartitions("root", "low", "high"))
@@ -221,10 +265,6 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         "key1", "key2", "copies", F.coalesce("root", "id").alias("class_id"),
         (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("links"))
     return signed.select("id", "key1", "key2").join(classes, ["key1", "key2"], "left").select(
-        F.col("id").alias(id_column), F.coalesce("class_id", "id").alias("class_id"),
+        "id", F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("links", F.lit(0)).alias("links"), F.coalesce("copies", F.lit(1)).alias("copies"))
 
-
-def _repeats(signed: DataFrame) -> bool:
-    """Whether an id occurs more than once."""
-    return not signed.groupBy("id").count().where("count > 1").isEmpty()

@@ -59,6 +59,13 @@ def test_largest_products_match_all_products(spark):
     assert largest_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_that_repeat_an_id_are_candidates_of_their_own(spark):
+    rows = [(0, [1.0, 0.0]), (0, [2.0, 0.0]), (1, [3.0, 0.0]), (1, [4.0, 0.0]), (1, [4.0, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = sorted(tuple(r) for r in largest_products(table, F.col("vec_id") == 0, scale=1).collect())
+    assert got == [(0, 1, 1, 4), (0, 1, 1, 8), (0, 2, 1, 3), (0, 2, 1, 6), (0, 3, 0, 2), (0, 3, 0, 2)]
+
+
 PAGE = """<!DOCTYPE html><html class="no-menu"><head><title>t</title><style>p{}</style></head><body>
 <header>Site</header><nav><ul><li><a href="/">Home</a></ul></nav><div class="cookie-notice">Ok?</div>
 <article><header><h1>Big&nbsp;news</h1></header><p>One <b>t</b>wo &amp; three<br>four</p>

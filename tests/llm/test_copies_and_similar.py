@@ -10,7 +10,7 @@ import pytest
 
 from orderflow.llm.components import connected_components
 from orderflow.llm.exact_copies import drop_exact_copies, exact_copies
-from orderflow.llm.similar_texts import choose_bands, similar_texts
+from orderflow.llm.similar_texts import choose_bands, drop_similar_texts, similar_texts
 
 ODD_TEXTS = [None, "", "Same Text", "same text", "same text ", "É", "é", "x" * 300_000, "\n"]
 
@@ -81,6 +81,18 @@ def test_similar_texts_of_repeated_rows_and_of_nothing(spark):
     assert similar_texts(docs.limit(0)).count() == 0
 
 
+def test_repeated_id_with_another_text_is_a_row_of_its_own(spark):
+    """Made-up rows: id 5 has two unrelated texts, and id 6 nearly copies one of them."""
+    one, other = (" ".join(f"{letter}{i}" for i in range(90)) for letter in "ab")
+    rows = [(5, one), (5, other), (6, other + " more"), (7, "short"), (None, other)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, row int")
+    got = sorted(map(tuple, similar_texts(docs).collect()))
+    assert got == [(5, 5, 0, 1), (5, 5, 1, 1), (6, 5, 1, 1), (7, 7, 0, 1)]
+    left = drop_similar_texts(docs)
+    assert left.columns == docs.columns
+    assert {(r["doc_id"], r["text"]) for r in left.collect()} == set(rows) - {rows[2]}
+
+
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.9995)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.9995 and bands <= 32
