@@ -11,7 +11,6 @@ import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.llm.exact_copies import drop_exact_copies
 from orderflow.llm.frames import filter_texts, read_table
@@ -19,7 +18,7 @@ from orderflow.llm.jobs import tokenizer_file
 from orderflow.llm.language import UNDETERMINED, learn_profiles
 from orderflow.llm.packing import pack_documents
 from orderflow.llm.quality import learn_quality
-from orderflow.llm.similar_texts import similar_texts
+from orderflow.llm.similar_texts import drop_similar_texts
 from orderflow.session import ensure_checkpoint_dir
 
 QUALITY_THRESHOLD = 0.3
@@ -52,8 +51,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> Da
 
     Documents without doc_id can't be named as a copy and stay.
     """
-    copies = similar_texts(docs).where(F.col("class_id") != F.col("doc_id"))
-    return docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return drop_similar_texts(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
