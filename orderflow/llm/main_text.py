@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import groupby
 
@@ -109,8 +109,8 @@ class _OpenTags:
     def __init__(self) -> None:
         self.kind = OPEN
         self._stack: list[tuple[str, int]] = []
-        self._open: Counter[str] = Counter()
-        self._scopes: list[tuple[str, Counter[str]]] = [("", Counter())]
+        self._open: defaultdict[str, int] = defaultdict(int)
+        self._scopes: list[tuple[str, defaultdict[str, int]]] = [("", defaultdict(int))]
         self._articles = 0
 
     def _pop(self) -> tuple[str, bool]:
@@ -139,17 +139,18 @@ class _OpenTags:
 
     def begin(self, tag: str, rest: str) -> bool:
         """A start tag: end what it ends and open its element; whether another part begins."""
-        ends = _NEXT_ENDS.get(tag, ())
         new_part = False
         if tag in _BLOCKS_END_P and self._scopes[-1][1]["p"]:
             new_part = self.close("p")
-        while self._scopes[-1][0] in ends or any(self._scopes[-1][1][name] for name in ends):
-            new_part |= self._pop()[1]
+        if tag in _NEXT_ENDS:
+            ends = _NEXT_ENDS[tag]
+            while self._scopes[-1][0] in ends or any([self._scopes[-1][1][name] for name in ends]):
+                new_part |= self._pop()[1]
         self._stack.append((tag, self.kind))
         self._open[tag] += 1
         self._articles += self.kind == ARTICLE
         if tag in _SCOPES:
-            self._scopes.append((tag, Counter()))
+            self._scopes.append((tag, defaultdict(int)))
         else:
             self._scopes[-1][1][tag] += 1
         inner = _kind(tag, rest, self.kind, self._articles > 0)
@@ -267,54 +268,63 @@ def _block_tokens(hosts: list[str], texts: list[list[str]]
     A word of one host is another token than the same word of another host.
     """
     tokens, sizes = [np.empty(0, np.uint64)], []
+    salts = {host: word_hashes("host:" + host)[0] for host in set(hosts)}
     for host, parts in zip(hosts, texts, strict=True):
-        words = [word_hashes(text) for text in parts]
-        sizes.append([len(w) for w in words])
-        salt = word_hashes("host:" + host)[0]
-        tokens += [mix(w ^ salt) for w in words]
+        sizes.append([part.count(" ") + 1 for part in parts])  # single spaces part the words
+        tokens.append(mix(word_hashes(" ".join(parts)) ^ salts[host]))
     return np.concatenate(tokens), np.repeat(np.arange(len(texts)), [sum(s) for s in sizes]), sizes
 
 
-def _pack(keys: np.ndarray) -> bytes:
-    """Sorted keys byte by byte: first all highest bytes, which shuffles compress well."""
-    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8).T[::-1]).tobytes()
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as the gaps between them, first the lowest byte of all, then the next ones.
 
+    Gaps are small, so their highest bytes are zeros, which shuffles compress away.
+    """
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    return np.ascontiguousarray(gaps.view(np.uint8).reshape(-1, 8).T).tobytes()
 
-def _unpack(packed: bytes) -> np.ndarray:
-    columns = np.frombuffer(packed, np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(columns[::-1].T).view(np.uint64).ravel()
 
+def unpack_keys(packed: bytes) -> np.ndarray:
+    """The keys that ``pack_keys`` packed."""
+    bytes_of = np.frombuffer(packed, np.uint8).reshape(8, -1).T
+    return np.cumsum(np.ascontiguousarray(bytes_of).view(np.uint64).ravel(), dtype=np.uint64)
 
-def _dealt(block: int, keys: np.ndarray, n: np.ndarray, shards: int) -> pa.RecordBatch:
-    """A block's keys in order, one row for each shard: neighbouring keys share a shard."""
-    order = np.argsort(keys, kind="stable")
-    keys, n = keys[order], n[order]
+
+def _dealt(block: int, keys: np.ndarray, several: np.ndarray, shards: int) -> pa.RecordBatch:
+    """A block's keys in order, one row for each shard: neighbouring keys share a shard.
+
+    ``several`` says which of them lie on more than one of the block's pages.
+    """
+    order = np.argsort(keys)
+    keys, several = keys[order], several[order]
     shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     edges = np.searchsorted(shard, np.arange(shards + 1))
     some = np.flatnonzero(edges[1:] > edges[:-1])
     cut = [slice(edges[s], edges[s + 1]) for s in some]
     return pa.RecordBatch.from_arrays(
         [pa.array(some, pa.int32()), pa.array([block] * len(some), pa.int64()),
-         pa.array([_pack(keys[c]) for c in cut], pa.binary()),
-         pa.array([n[c].astype(np.uint8).tobytes() for c in cut], pa.binary())],
-        ["shard", "block", "keys", "n"])
+         pa.array([pack_keys(keys[c]) for c in cut], pa.binary()),
+         pa.array([np.packbits(several[c]).tobytes() for c in cut], pa.binary())],
+        ["shard", "block", "keys", "several"])
 
 
-_KEYS = "shard int, block long, keys binary, n binary"
+_KEYS = "shard int, block long, keys binary, several binary"
 
 
 def _shared_keys(counted: pa.Table, asked: pa.Table) -> pa.Table:
     """Of the substrings that blocks ask about, those on two or more pages, for each block."""
     if not asked.num_rows:
         return pa.table({"block": pa.array([], pa.int64()), "keys": pa.array([], pa.binary())})
-    keys = np.concatenate([_unpack(k) for k in counted["keys"].to_pylist()])
-    n = np.frombuffer(b"".join(counted["n"].to_pylist()), np.uint8)
+    held = [unpack_keys(k) for k in counted["keys"].to_pylist()]
+    n = 1 + np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=len(k)) for bits, k in
+                            zip(counted["several"].to_pylist(), held, strict=True)])
+    keys = np.concatenate(held)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
     many = keys[starts[np.add.reduceat(n[order].astype(np.int64), starts) > 1]]
     return pa.table({"block": asked["block"], "keys": pa.array(
-        [np.intersect1d(_unpack(k), many).tobytes() for k in asked["keys"].to_pylist()], pa.binary())})
+        [np.intersect1d(unpack_keys(k), many).tobytes() for k in asked["keys"].to_pylist()], pa.binary())})
 
 
 def _texts(pages: pa.RecordBatch | pa.Table, chosen: list[str]) -> dict[str, pa.Array]:
@@ -393,7 +403,7 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
         if not len(tokens):
             return None
         first, several = distinct_substrings(tokens, page)
-        return _dealt(block, substring_keys(tokens, page)[0][first], several + 1, shards)
+        return _dealt(block, substring_keys(tokens, page)[0][first], several, shards)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -403,7 +413,7 @@ def main_texts(pages: DataFrame, id_column: str = "page_id", url_column: str = "
                 tokens, page, _ = _block_tokens(some["host"].to_pylist(), some["texts"].to_pylist())
                 keys, inside = substring_keys(tokens, page)
                 keys = np.unique(keys[inside])
-                yield _dealt(int(block), keys, np.ones(len(keys)), shards)
+                yield _dealt(int(block), keys, np.zeros(len(keys), bool), shards)
 
     schema = "page_id long, url string, text string, n_chars long"
     waiting = checkpointed(source.mapInArrow(

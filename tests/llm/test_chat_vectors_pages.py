@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from orderflow.llm.chat import format_conversations, read_windows
 from orderflow.llm.inner_products import largest_products
-from orderflow.llm.main_text import main_texts, page_parts, shared_tokens
+from orderflow.llm.main_text import (
+    main_texts,
+    pack_keys,
+    page_parts,
+    shared_tokens,
+    unpack_keys,
+)
 
 TURNS = "conv_id long, turn long, role string, text string, window string"
 
@@ -133,6 +139,12 @@ def test_unclosed_parts_end_with_the_page():
     assert page_parts("<nav>menu</nav>text<script>never closed <p>x") == [(1, "menu"), (2, "text")]
 
 
+def test_packed_keys_come_back():
+    for size in (0, 1, 1000):
+        keys = np.sort(np.random.default_rng(size).integers(0, 2**64, size, np.uint64))
+        assert (unpack_keys(pack_keys(keys)) == keys).all()
+
+
 def test_next_element_of_its_kind_ends_an_unclosed_one():
     """Made-up pages that leave out end tags, as HTML allows."""
     assert page_parts('<article><p class="ad">Buy now<p>The story goes on.</article>') == [
