@@ -234,14 +234,18 @@ def distinct_substrings(tokens: np.ndarray, page: np.ndarray, length: int = SHAR
 
 def substring_keys(tokens: np.ndarray, page: np.ndarray, length: int = SHARED_TOKENS
                    ) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of the ``length`` tokens from each token on, and if they lie on one page."""
+    """Hash of the ``length`` tokens from each token on, and if they lie on one page.
+
+    Hashes have 56 bits: one byte less to shuffle, and still 10,000 times as many as
+    the tokens of 100 TB of text.
+    """
     keys, inside = np.zeros(len(tokens), np.uint64), np.zeros(len(tokens), bool)
     count = len(tokens) - length + 1
     if count > 0:
         for step in range(length):
             keys[:count] = mix(keys[:count] + tokens[step:step + count])
         inside[:count] = page[:count] == page[length - 1:]
-    return keys, inside
+    return keys >> np.uint64(8), inside
 
 
 def shared_tokens(tokens: np.ndarray, page: np.ndarray, length: int = SHARED_TOKENS,
@@ -297,7 +301,7 @@ def _dealt(block: int, keys: np.ndarray, several: np.ndarray, shards: int) -> pa
     """
     order = np.argsort(keys)
     keys, several = keys[order], several[order]
-    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    shard = ((keys >> np.uint64(24)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     edges = np.searchsorted(shard, np.arange(shards + 1))
     some = np.flatnonzero(edges[1:] > edges[:-1])
     cut = [slice(edges[s], edges[s + 1]) for s in some]

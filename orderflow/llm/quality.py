@@ -21,6 +21,7 @@ from orderflow.llm.frames import text_slices
 
 BUCKETS = 1 << 16
 SAMPLE_DOCUMENTS = 4_000
+SAMPLE_FEATURES = 16_384   # of one sampled document: 6 bytes each on the way into training
 TRAINING_STEPS = 12_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _AGAIN = 1  # bucket of the feature for a repeated word
@@ -101,14 +102,25 @@ def train(features: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, dim
                         float(bias[1] - bias[0]))
 
 
+def feature_shares(text: str | None, most: int = SAMPLE_FEATURES) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct buckets of a text and their shares; of more than ``most`` the commonest."""
+    buckets, n = np.unique(text_features(text), return_counts=True)
+    if len(buckets) > most:
+        kept = np.sort(np.argsort(-n, kind="stable")[:most])
+        buckets, n = buckets[kept], n[kept]
+    return buckets, n / n.sum()
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                   text_column: str = "text", label_column: str = "quality",
                   sample: int = SAMPLE_DOCUMENTS) -> QualityModel:
     """Model of ``labels`` (0 or 1 per id), from at most ``sample`` labelled documents.
 
     The sample has the lowest hashes of the labelled ids, so it is the same in
-    every run.  Rows without id or label are ignored; without any labelled row
-    every text scores 0.5.
+    every run.  A sampled document teaches with its ``SAMPLE_FEATURES`` commonest
+    features at most, so the whole sample stays below 400 MB however long its texts
+    are.  Rows without id or label are ignored; without any labelled row every text
+    scores 0.5.
     """
     chosen = (labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
               .groupBy(F.col(id_column).alias("__id")).agg(F.min(label_column).alias("__label"))
@@ -116,11 +128,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [np.unique(text_features(t), return_counts=True)
-                     for t in batch.column(1).to_pylist()]
+            found = [feature_shares(t) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([b.astype("<u2").tobytes() for b, _ in found]),
-                 pa.array([(n / n.sum()).astype("<f4").tobytes() for _, n in found])],
+                 pa.array([share.astype("<f4").tobytes() for _, share in found])],
                 ["label", "buckets", "shares"])
 
     rows = (docs.join(F.broadcast(chosen), docs[id_column] == chosen["__id"])

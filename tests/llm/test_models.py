@@ -9,7 +9,13 @@ import pytest
 
 from orderflow.llm.language import identify_language, learn_profiles
 from orderflow.llm.pitman_yor import PitmanYorModel, draw_tables, fit, score_texts
-from orderflow.llm.quality import learn_quality, score_quality
+from orderflow.llm.quality import (
+    SAMPLE_FEATURES,
+    feature_shares,
+    learn_quality,
+    score_quality,
+    text_features,
+)
 
 SYLLABLES = {"aa": ["tha", "the", "ing", "was", "her"], "bb": ["ción", "ado", "que", "los", "ara"]}
 
@@ -105,3 +111,11 @@ def test_more_weight_opens_more_tables():
         expected[i] = tables
     assert abs(many.mean() - expected.mean()) < 0.5
     assert PitmanYorModel(1).tokens == 0
+
+
+def test_long_training_texts_send_a_bounded_number_of_features():
+    text = " ".join(f"w{i * 7919}" for i in range(40_000))
+    buckets, share = feature_shares(text)
+    assert len(buckets) == len(share) == SAMPLE_FEATURES < len(np.unique(text_features(text)))
+    assert abs(share.sum() - 1) < 1e-9
+    assert len(feature_shares("short text")[0]) == len(np.unique(text_features("short text")))
