@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderflow.config import DEFAULT_RULES, BacklogRules, BacklogSettings
 from orderflow.operators import assemble, checks, relations, status
 from orderflow.operators.ordered import DISTRIBUTED
-from orderflow.plans import allocation, containers, delivery, follow_up, history, reports, updates
+from orderflow.plans import allocation, containers, delivery, follow_up, forecast, history, reports, updates
 from orderflow.plans.backlog import classified_backlog
 from orderflow.session import ensure_checkpoint_dir, resolve_output_dir
 from orderflow.sinks.publish import commit, publish, read_current, read_version, write_version
@@ -373,6 +373,17 @@ def containers_in_port(spark: SparkSession, base_dir: str,
     return containers.containers_in_port(t.containers, t.carrier_feed, as_of)
 
 
+def container_priority(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Containers ranked by how many waiting customer orders their arrival alone completes."""
+    return containers.container_priority(_tables(spark, base_dir))
+
+
+def delivery_forecast(spark: SparkSession, base_dir: str,
+                      as_of: dt.date = DEFAULT_RULES.as_of) -> DataFrame:
+    """Likely and late delivery date of each open line, from how long comparable lines took."""
+    return forecast.delivery_forecast(_tables(spark, base_dir), as_of=as_of)
+
+
 def status_as_of(spark: SparkSession, base_dir: str) -> DataFrame:
     """Carton status of every line over time, as the feed deliveries told it."""
     return history.status_as_of(_tables(spark, base_dir))

@@ -7,10 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.config import DEFAULT_RULES, BacklogRules
+from orderflow.config import DEFAULT_RULES, BacklogRules, BacklogSettings
 from orderflow.functions.dates import iso_date_lenient, key_to_date
+from orderflow.operators.ordered import SortKey, running_sum
 from orderflow.operators.relations import newest_delivery
+from orderflow.operators.status import AT_GTZ
 from orderflow.plans.delivery import PATH_A
+from orderflow.plans.follow_up import CANCELLED, PROGRESS, line_states
+from orderflow.session import ensure_checkpoint_dir
+from orderflow.sources.tables import BacklogTables
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -107,3 +112,32 @@ def containers_in_port(containers: DataFrame, carrier_feed: DataFrame, as_of: dt
     return counts.select("day", "arrived", "departed",
                          F.sum(F.col("arrived") - F.col("departed")).over(so_far).alias("in_port"),
                          F.sum("unreported").over(so_far).alias("unreported"))
+
+
+def container_priority(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
+    """Containers in the order in which logistics should move them.
+
+    First come those whose arrival alone completes the most waiting customer orders:
+    orders that wait for nothing outside that container.  Lines without a container
+    name wait elsewhere.
+    """
+    ensure_checkpoint_dir(t.spark)
+    waiting = line_states(t, BacklogSettings(t.backlog_config), rules).where(
+        F.col("is_open") & (F.col("place") != PROGRESS.index(AT_GTZ))
+        & F.col("so_status").isNotNull() & ~F.col("so_status").isin(*CANCELLED))
+    orders = t.purchase_orders.select("purchase_order_wid", "order_wid").distinct()
+    name = F.when(F.col("container_name") != "", F.col("container_name"))
+    shares = waiting.join(orders, "purchase_order_wid").groupBy(
+        "order_wid", name.alias("container_name")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("total_amount").alias("amount")).checkpoint()
+    places = shares.groupBy("order_wid").agg(F.count(F.lit(1)).alias("places"))
+    found = shares.where(F.col("container_name").isNotNull()).join(places, "order_wid").groupBy(
+        "container_name").agg(
+        F.count_if(F.col("places") == 1).alias("completed_orders"),
+        F.count(F.lit(1)).alias("waiting_orders"), F.sum("lines").alias("waiting_lines"),
+        F.sum("amount").cast("decimal(28,4)").alias("waiting_amount"))
+    first = [SortKey(c, descending=True) for c in ("completed_orders", "waiting_orders", "waiting_amount")]
+    ranked = running_sum(found.withColumn("one", F.lit(1)), "one", [*first, SortKey("container_name")],
+                         out="priority")
+    return ranked.select("container_name", F.col("priority").cast("long").alias("priority"),
+                         "completed_orders", "waiting_orders", "waiting_lines", "waiting_amount")

@@ -157,21 +157,34 @@ def _latest_by(df: DataFrame, keys: list[str], **dates: Column) -> DataFrame:
     return df.groupBy(*keys).agg(*[F.max(date).alias(name) for name, date in dates.items()])
 
 
-def remaining_lead_time_check(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
-    """Days from each milestone to home delivery, against the plan's lead times.
+def line_states(t: BacklogTables, settings: BacklogSettings, rules: BacklogRules) -> DataFrame:
+    """One row per PO line: whether it is open and the place of its furthest status."""
+    return classified_backlog(t, settings, rules, best_cbm=False).groupBy("po_item_wid").agg(
+        F.max(F.col("open_closed_orders").eqNullSafe(OPEN)).alias("is_open"),
+        F.min(place_of(F.col("carton_status"))).alias("place"),
+        F.min("purchase_order_wid").alias("purchase_order_wid"),
+        F.min("so_status").alias("so_status"), F.min("container_name").alias("container_name"),
+        F.min("total_amount").alias("total_amount"))
 
-    A line counts once per milestone that it has beside a delivery date, by the
-    latest date of each.  Lines delivered before the milestone are only counted
-    in ``reversed_lines``.
-    """
-    orders = t.purchase_orders.where(
-        F.year(key_to_date("po_created_date_wid")) >= rules.po_year_floor
-    ).select("purchase_order_wid", "erp_po_id")
-    delivered = _latest_by(t.deliveries.where(F.col("po_item_wid").isNotNull()), ["po_item_wid"],
-                           delivered=key_to_date("delivery_pod_wid"))
+
+def delivery_dates(t: BacklogTables) -> DataFrame:
+    """Latest home-delivery date of every PO line that has one."""
+    return _latest_by(t.deliveries.where(F.col("po_item_wid").isNotNull()), ["po_item_wid"],
+                      delivered=key_to_date("delivery_pod_wid")).where(F.col("delivered").isNotNull())
+
+
+# The date from which a line has each status.
+MILESTONES = {PO_CREATED: "created", PO_CONFIRMED: "confirmed", PO_COMPLETE: "made", ON_WATER: "departed",
+              AT_PORT: "landed", AT_DRAYAGE: "left_port", AT_GTZ: "stored"}
+
+
+def milestone_dates(t: BacklogTables, lines: DataFrame, rules: BacklogRules) -> DataFrame:
+    """Latest date of each of ``MILESTONES`` per PO line, beside its date ``delivered``."""
+    orders = t.purchase_orders.withColumn("created", key_to_date("po_created_date_wid")).where(
+        F.year("created") >= rules.po_year_floor).select("purchase_order_wid", "erp_po_id", "created")
     made = _latest_by(po_transaction_lines(t.erp_lines, t.erp_transactions),
                       ["transaction_id", "transaction_line_id"],
-                      made=day_of("act_factory_finish_date"))
+                      made=day_of("act_factory_finish_date"), confirmed=day_of("confirmation_date"))
     moved = _latest_by(container_dates(t.containers), ["container_name"],
                        departed=F.col("actual_departure_date"),
                        landed=F.col("actual_arrival_port_date"),
@@ -179,20 +192,27 @@ def remaining_lead_time_check(t: BacklogTables, rules: BacklogRules = DEFAULT_RU
     left_port = _latest_by(newest_delivery(t.carrier_feed), ["container_number"],
                            left_port=iso_date_lenient("arrival_port_actual_departure_date"))
 
-    lines = t.po_lines.select("po_item_wid", "purchase_order_wid", "po_line_number", "container_name")
-    lines = lines.join(orders, "purchase_order_wid").join(
-        delivered.where(F.col("delivered").isNotNull()), "po_item_wid")
+    lines = lines.select("po_item_wid", "purchase_order_wid", "po_line_number", "container_name",
+                         "delivered").join(orders, "purchase_order_wid")
     lines = left_join_spread_nulls(lines, made, ["erp_po_id", "po_line_number"],
                                    ["transaction_id", "transaction_line_id"], ["po_item_wid"])
     for side, name in ((moved, "container_name"), (left_port, "container_number")):
         lines = left_join_spread_nulls(lines, side, ["container_name"], [name], ["po_item_wid"])
+    return _latest_by(lines, ["po_item_wid"], **{
+        column: F.col(column) for column in ("delivered", *MILESTONES.values())})
+
+
+def remaining_lead_time_check(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
+    """Days from each milestone to home delivery, against the plan's lead times.
 
-    lead = rules.lead_time_days
-    milestones = [(PO_COMPLETE, lead["unshipped"], "made"), (ON_WATER, lead[ON_WATER], "departed"),
-                  (AT_PORT, lead[AT_PORT], "landed"), (AT_DRAYAGE, lead[AT_DRAYAGE], "left_port"),
-                  (AT_GTZ, lead[AT_GTZ], "stored")]
-    lines = _latest_by(lines, ["po_item_wid"], delivered=F.col("delivered"),
-                       **{column: F.col(column) for _, _, column in milestones})
+    A line counts once per milestone that it has beside a delivery date, by the
+    latest date of each.  Lines delivered before the milestone are only counted
+    in ``reversed_lines``.
+    """
+    lines = milestone_dates(t, t.po_lines.join(delivery_dates(t), "po_item_wid"), rules)
+    lead = {PO_COMPLETE: rules.lead_time_days["unshipped"], **{
+        label: rules.lead_time_days[label] for label in (ON_WATER, AT_PORT, AT_DRAYAGE, AT_GTZ)}}
+    milestones = [(label, allowed, MILESTONES[label]) for label, allowed in lead.items()]
     days = lines.select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("carton_status"), F.lit(allowed).alias("plan_days"),
                  F.datediff("delivered", column).alias("days"))
