@@ -6,6 +6,9 @@ cosine that a vector of a bucket must reach.  Above 1 the bucket is skipped; a
 high cosine confines the largest coordinates of the query to narrow ranges, and
 only vectors within them are multiplied; otherwise those long enough are.
 Every product that could matter is computed, so the answer is exact.
+
+All queries search the longest vectors first.  Each takes its k-th best product along
+to the others and goes only to the parts whose longest vector can still reach it.
 """
 
 from __future__ import annotations
@@ -42,10 +45,12 @@ def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.n
 
 
 def search_products(query_rows: np.ndarray, queries: np.ndarray, rows_of: np.ndarray,
-                    ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+                    ids: np.ndarray, vectors: np.ndarray, k: int, floor: np.ndarray
+                    ) -> tuple[np.ndarray, np.ndarray]:
     """Ids and products of the k best vectors per query, without the query's own row.
 
-    Missing places have a product of -inf.
+    Products below a query's ``floor`` may be left out.  Missing places have a product
+    of -inf.
     """
     best_ids = np.full((len(queries), k), _NO_ID)
     best = np.full((len(queries), k), -np.inf)
@@ -58,7 +63,8 @@ def search_products(query_rows: np.ndarray, queries: np.ndarray, rows_of: np.nda
         rows = order[low:low + BUCKET_ROWS]
         longest = length[rows[0]]
         reach = query_length * longest
-        needed = np.where(np.isneginf(best[:, -1]), -1.0, best[:, -1] / np.maximum(reach, 1e-300))
+        to_beat = np.maximum(best[:, -1], floor)
+        needed = np.where(np.isneginf(to_beat), -1.0, to_beat / np.maximum(reach, 1e-300))
         alive = needed <= 1 + _SLACK
         pruned = alive & (needed >= _HIGH_COSINE)
         full = np.flatnonzero(alive & ~pruned)
@@ -88,7 +94,7 @@ def search_products(query_rows: np.ndarray, queries: np.ndarray, rows_of: np.nda
                     inside &= units[f] <= math.cos(max(0.0, angle - spread)) + _SLACK
                 some = rows[inside]
                 product = vectors[some] @ queries[q]
-                good = (product >= best[q, -1]) & (rows_of[some] != query_rows[q])
+                good = (product >= to_beat[q]) & (rows_of[some] != query_rows[q])
                 if good.any():
                     found, score = _best(np.hstack([best_ids[q], ids[some][good]])[None],
                                          np.hstack([best[q], product[good]])[None], k)
@@ -119,14 +125,13 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
     sorted_parts = checkpointed(
         valid.repartitionByRange(parts, F.desc("length"), "vec_id")
         .select("vec_id", "vector", "is_query", F.spark_partition_id().alias("part"),
-                F.monotonically_increasing_id().alias("row")))
+                "length", F.monotonically_increasing_id().alias("row")))
 
     left = sorted_parts.select("row", "vec_id", "vector", "part", F.explode(
         F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-    right = (sorted_parts.where("is_query")
-             .select("row", "vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(blocks))
-                     .cast("int").alias("block"),
-                     F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")))
+    queries = sorted_parts.where("is_query").select(
+        "row", "vec_id", "vector", "length",
+        F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias("block"))
 
     def search(candidates: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -136,7 +141,8 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
             query_ids, query_rows = q["vec_id"].to_numpy(), q["row"].to_numpy()
             ids, score = search_products(
                 query_rows, np.stack(q["vector"].to_list()).astype(np.float64), c["row"].to_numpy(),
-                c["vec_id"].to_numpy(), np.stack(c["vector"].to_list()).astype(np.float64), k)
+                c["vec_id"].to_numpy(), np.stack(c["vector"].to_list()).astype(np.float64), k,
+                q["floor"].to_numpy())
             row, place = np.nonzero(~np.isneginf(score))
             found.append(pd.DataFrame({"row": query_rows[row], "query_id": query_ids[row], "vec_id": ids[row, place],
                                        "score": score[row, place].astype(np.int64)}))
@@ -144,8 +150,24 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: in
             return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}).astype("int64")
         return pd.concat(found)
 
-    near = (left.groupBy("part", "block").cogroup(right.groupBy("part", "block"))
+    def met(asking: DataFrame) -> DataFrame:
+        # New names keep the columns apart from those of ``left``, which has the same origin.
+        own = asking.select(*(F.col(c).alias(c) for c in (
+            "row", "vec_id", "vector", "floor", "part", "block")))
+        return (left.groupBy("part", "block").cogroup(own.groupBy("part", "block"))
             .applyInPandas(search, "row long, query_id long, vec_id long, score long"))
+
+    near = met(queries.withColumns({"floor": F.lit(float("-inf")), "part": F.lit(0)}))
+    if parts > 1:
+        near = checkpointed(near)
+        floors = near.groupBy("row").agg(
+            F.when(F.count("*") >= k, F.min("score").cast("double")).alias("floor"))
+        others = sorted_parts.where("part > 0").groupBy("part").agg(F.max("length").alias("longest"))
+        reach = F.sqrt("length") * F.sqrt("longest") * (1 + _SLACK)
+        near = near.union(met(
+            queries.join(floors, "row", "left").fillna(float("-inf"), "floor")
+            .withColumn("part", F.explode(F.sequence(F.lit(1), F.lit(parts - 1))))
+            .join(others, "part").where(reach >= F.col("floor"))))
     rank = F.row_number().over(
         Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return (near.withColumn("rank", rank).where(F.col("rank") <= k)

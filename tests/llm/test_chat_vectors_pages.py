@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.llm import inner_products
 from orderflow.llm.chat import format_conversations, read_windows
 from orderflow.llm.inner_products import largest_products
 from orderflow.llm.main_text import (
@@ -45,7 +46,9 @@ def test_windows_hold_every_turn_once_within_the_budget(spark):
         assert got[conv][1] == [text for *_, role, text in said if role == "assistant"]
 
 
-def test_largest_products_match_all_products(spark):
+@pytest.mark.parametrize("task_vectors", [8192, 200])
+def test_largest_products_match_all_products(spark, monkeypatch, task_vectors):
+    monkeypatch.setattr(inner_products, "TASK_VECTORS", task_vectors)
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(3000, 8)) * rng.lognormal(size=(3000, 1))
     vectors[:40] = vectors[0]  # ties
