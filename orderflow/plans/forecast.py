@@ -69,7 +69,9 @@ def delivery_forecast(t: BacklogTables, rules: BacklogRules = DEFAULT_RULES,
 
     answers = longer.select("carton_status", "waited", comparable.alias("comparable_lines"),
                             days_of(5).alias("likely"), days_of(9).alias("late"))
-    return lines.join(answers, ["carton_status", "waited"], "left").select(
+    # At most one answer per status and day of the calendar, so they fit every executor,
+    # and lines that have waited equally long needn't meet in one task.
+    return lines.join(F.broadcast(answers), ["carton_status", "waited"], "left").select(
         "po_item_wid", "carton_status", "since",
         F.coalesce("comparable_lines", F.lit(0)).cast("long").alias("comparable_lines"),
         F.date_add("since", F.col("likely")).alias("likely_date"),
