@@ -2,14 +2,16 @@
 
 Library functions never invent storage locations on a cluster.  Checkpoints go
 to the folder the cluster names in ``spark.checkpoint.dir``; published tables
-and reports go to a folder the caller passes or names in ``orderflow.output.dir``.
-Only a local-mode session (tests, a laptop) falls back to a fresh temporary
-folder when nothing is configured.
+and reports go to a folder the caller passes or names in ``orderflow.output.dir``,
+else to a new folder in the warehouse (``spark.sql.warehouse.dir``), which all
+executors share.  Only a session whose tasks run in one process (tests, a laptop)
+falls back to a fresh temporary folder when nothing is configured.
 """
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -42,7 +44,9 @@ def build_session(app_name: str = "orderflow", master: str | None = None,
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether all tasks run in this process; ``local-cluster`` starts executors of their own."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -67,12 +71,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def resolve_output_dir(spark: SparkSession, output_dir: str | None = None) -> str:
-    """Folder for published tables: the argument, else ``orderflow.output.dir``."""
+    """Folder for published tables: the argument, else ``orderflow.output.dir``.
+
+    If neither is given, every call names a new folder, on a cluster in its warehouse.
+    """
     if output_dir:
         return output_dir.rstrip("/")
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
-        raise RuntimeError(f"pass output_dir or set {OUTPUT_DIR_CONF} to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        return f"{warehouse}/orderflow-output-{uuid.uuid4().hex}"
     return tempfile.mkdtemp(prefix="orderflow-output-")
