@@ -15,6 +15,7 @@ from orderflow.sources.tables import TABLE_SCHEMAS
 # Where each job's commit log lies in its output folder.
 LOGS = {
     "feed_load": "carrier_feed_current/_commits",
+    "carrier_date_history": "carrier_date_history/*/_commits",
 }
 
 
