@@ -16,6 +16,7 @@ from orderflow.sources.tables import TABLE_SCHEMAS
 LOGS = {
     "feed_load": "carrier_feed_current/_commits",
     "carrier_date_history": "carrier_date_history/*/_commits",
+    "backlog_update": "backlog/_commits",
 }
 
 
