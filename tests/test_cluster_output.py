@@ -18,6 +18,7 @@ LOGS = {
     "carrier_date_history": "carrier_date_history/*/_commits",
     "backlog_update": "backlog/_commits",
     "restart_plan": "restart_plan/_commits",
+    "backlog_detail_report": "backlog_detail_report/_commits",
 }
 
 
