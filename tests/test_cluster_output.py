@@ -19,6 +19,7 @@ LOGS = {
     "backlog_update": "backlog/_commits",
     "restart_plan": "restart_plan/_commits",
     "backlog_detail_report": "backlog_detail_report/_commits",
+    "exceptions_report": "exceptions_report/_commits",
 }
 
 
