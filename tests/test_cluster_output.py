@@ -20,6 +20,7 @@ LOGS = {
     "restart_plan": "restart_plan/_commits",
     "backlog_detail_report": "backlog_detail_report/_commits",
     "exceptions_report": "exceptions_report/_commits",
+    "snapshot_publish": "backlog_snapshot/_commits",
 }
 
 
