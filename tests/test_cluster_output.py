@@ -17,6 +17,7 @@ LOGS = {
     "feed_load": "carrier_feed_current/_commits",
     "carrier_date_history": "carrier_date_history/*/_commits",
     "backlog_update": "backlog/_commits",
+    "daily_refresh": "_commits",
     "restart_plan": "restart_plan/_commits",
     "backlog_detail_report": "backlog_detail_report/_commits",
     "exceptions_report": "exceptions_report/_commits",
