@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -85,15 +85,39 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return sequence, offset
 
 
-@lru_cache(maxsize=2)
-def _encoder(name: str) -> PretokenEncoder:
+def _byte_characters() -> dict[int, int]:
+    """The visible character that byte-level tokenizers write for each other byte."""
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    return {byte: 0x100 + k for k, byte in enumerate(b for b in range(0x100) if b not in visible)}
+
+
+def pretoken_ids(path: str) -> Callable[[Sequence[str]], Iterator[Sequence[int]]]:
+    """Function from pre-tokens to their token ids, by the tokenizer file at ``path``.
+
+    A pre-token needs no more splitting, so a plain byte-level tokenizer's merges
+    are applied to it at once; that takes about half the time of a whole encoding.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
-    tokenizer = Tokenizer.from_file(SparkFiles.get(name))
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return PretokenEncoder(lambda pieces: [
-        e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    splitter = tokenizer.pre_tokenizer
+    if (tokenizer.normalizer is None and isinstance(splitter, ByteLevel)
+            and not splitter.add_prefix_space
+            and all(t.special for t in tokenizer.get_added_tokens_decoder().values())):
+        merge, characters = tokenizer.model.tokenize, _byte_characters()
+        return lambda pieces: (
+            [token.id for token in merge(piece.encode().decode("latin-1").translate(characters))]
+            for piece in pieces)
+    return lambda pieces: (
+        e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
+
+
+@lru_cache(maxsize=2)
+def _encoder(name: str) -> PretokenEncoder:
+    return PretokenEncoder(pretoken_ids(SparkFiles.get(name)))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, id_column: str = "doc_id",

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, filterfalse
 
 import regex
 
@@ -42,7 +43,7 @@ class PretokenEncoder:
     worker's memory; results don't depend on it.
     """
 
-    def __init__(self, encode_new: Callable[[Sequence[str]], Sequence[Sequence[int]]],
+    def __init__(self, encode_new: Callable[[Sequence[str]], Iterable[Sequence[int]]],
                  known: dict[str, bytes] | None = None, max_entries: int = 1_000_000):
         self._encode_new = encode_new
         self._known = known or {}
@@ -54,7 +55,7 @@ class PretokenEncoder:
         if len(self._ids) > self._max_entries:
             self._ids = dict(self._known)
         pieces = [split_text(t) for t in texts]
-        new = list({p for some in pieces for p in some if p not in self._ids})
+        new = list(set(filterfalse(self._ids.__contains__, chain.from_iterable(pieces))))
         for at in range(0, len(new), 20_000):
             some = new[at:at + 20_000]
             for piece, ids in zip(some, self._encode_new(some), strict=True):

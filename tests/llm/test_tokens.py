@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from orderflow.llm.byte_bpe import RankBpe, decode_ids, encode_texts, round_trip_digests
-from orderflow.llm.packing import best_fit_decreasing, pack_documents
+from orderflow.llm.packing import best_fit_decreasing, pack_documents, pretoken_ids
 from orderflow.llm.pretokens import SPLIT_PATTERN, split_text
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -87,3 +87,19 @@ def test_documents_are_packed_whole(spark, odd_texts):
         assert r["offset"] == end.get(r["sequence_id"], 0)
         end[r["sequence_id"]] = r["offset"] + r["length"]
     assert max(end.values()) <= 256
+
+
+def test_merges_alone_give_the_ids_of_a_whole_encoding(odd_texts, tmp_path):
+    from tokenizers import Tokenizer
+    from tokenizers.normalizers import Lowercase
+
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    tokenizer.encode_special_tokens = True
+    lower = Tokenizer.from_file(TOKENIZER)
+    lower.normalizer = Lowercase()
+    lower.save(str(tmp_path / "lower.json"))
+    lower.encode_special_tokens = True
+    pieces = sorted({p for text in odd_texts for p in split_text(text or "")} | {" ÀÉ", "\x00", "Ab"})
+    for path, whole in ((TOKENIZER, tokenizer), (str(tmp_path / "lower.json"), lower)):
+        expected = [whole.encode(p, add_special_tokens=False).ids for p in pieces]
+        assert list(pretoken_ids(path)(pieces)) == expected
