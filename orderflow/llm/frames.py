@@ -42,7 +42,7 @@ def filter_texts(docs: DataFrame, text_column: str,
     return docs.mapInArrow(run, docs.schema)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20,
+def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 1 << 20,
                 column: int = 1) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each holds at most ``max_bytes`` of text, or one row.
 

@@ -28,6 +28,7 @@ SIMILARITY = 0.8
 RECALL = 0.9995          # of pairs exactly at the similarity; higher above it
 _MOST_BANDS = 32
 _BLOCK_TEXTS = 512
+_TABLE_CELLS = 1 << 20   # of the table of texts and n-grams that is held at a time
 
 
 def choose_bands(similarity: float, recall: float, most_bands: int = _MOST_BANDS
@@ -100,7 +101,7 @@ def _links(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similari
     owner, gram = owner[order], gram[order]
     both = np.zeros((len(left), len(right)), np.float32)
     total = int(gram[-1]) + 1 if len(gram) else 0
-    step = max(1, min(total, (8 << 20) // len(sets)))
+    step = max(1, min(total, _TABLE_CELLS // len(sets)))
     for low in range(0, total, step):
         a, b = np.searchsorted(gram, (low, low + step))
         table = np.zeros((len(sets), step), np.float32)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from orderflow.llm.components import connected_components
 from orderflow.llm.exact_copies import drop_exact_copies, exact_copies
-from orderflow.llm.similar_texts import choose_bands, drop_similar_texts, similar_texts
+from orderflow.llm.frames import text_slices
+from orderflow.llm.similar_texts import _links, choose_bands, drop_similar_texts, similar_texts
 
 ODD_TEXTS = [None, "", "Same Text", "same text", "same text ", "É", "é", "x" * 300_000, "\n"]
 
@@ -103,3 +107,24 @@ def test_components_of_a_long_chain(spark):
     got = dict(map(tuple, connected_components(
         spark.createDataFrame(edges, "x long, y long")).collect()))
     assert got == {**dict.fromkeys(range(61), 0), 100: 100, 101: 100}
+
+
+def test_a_task_holds_about_a_megabyte_of_text_at_a_time():
+    texts = ["x" * 300_000] * 20 + [None, "y" * 3_000_000, ""]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    slices = [s.column(1).to_pylist() for s in text_slices(iter([batch]))]
+    assert [t for some in slices for t in some] == texts
+    assert max(sum(len(t or "") for t in some) for some in slices if len(some) > 2) <= 1 << 20
+
+
+def test_comparing_two_full_blocks_takes_little_memory():
+    rng = np.random.default_rng(1)
+    sets = [np.unique(rng.integers(0, 20_000, 400).astype(np.uint64)) for _ in range(1024)]
+    tracemalloc.start()
+    linked = _links(sets, np.arange(512), np.arange(512, 1024), 0.01)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 << 20
+    for a, b in ((0, 0), (3, 500), (511, 511)):
+        both = len(np.intersect1d(sets[a], sets[512 + b]))
+        assert linked[a, b] == (both >= 0.01 * (len(sets[a]) + len(sets[512 + b]) - both))
