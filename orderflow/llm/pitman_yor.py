@@ -7,55 +7,172 @@ Seatings are drawn by Gibbs sampling: in each sweep every word is seated anew by
 the Chinese restaurant process, given the restaurants' totals of the sweep before.
 The predictive probabilities of several sweeps are averaged.
 
-Counts and totals are distributed tables: each sweep adds up the tables by context
-and by word and joins the sums to the pairs that occur more than once.  A pair that
-occurs once always has one table.  Sweeps are checkpointed, and seatings are drawn
-in a fixed order, so a lost task draws the same again.
+Pairs of context and word are dealt out to shards, totals of contexts and words to
+key ranges.  In each sweep the shards send the tables that they counted to the key
+ranges and get the totals of all shards back.  A shard travels as a few packed
+arrays, not as a row per token, and texts are scored a part at a time, so the model
+needs little scratch space.  A pair that occurs once always has one table.
+Seatings are drawn in a fixed order, so a lost task draws the same again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import checkpointed, text_slices
+from orderflow.llm.frames import checkpointed, short_lived_shuffles, text_slices
 from orderflow.llm.hashes import mix, word_hashes
 
 SWEEPS, SAMPLES = 5, 3   # Gibbs sweeps, and how many of the last are averaged
 START, END = mix(np.array([5, 7], np.uint64))
+PARTS = 8                # texts are scored in so many parts, one after another
 _STRENGTH = 1.0
-_PAIR = ["context", "word"]
+_BLOCK_TOKENS = 1 << 21
+_ROLE = np.uint64(1)     # the last bit of a key: 1 for a context, 0 for a word
 
+# Arrays on their way to one place: a shard, a key range or the texts of one block.
+_BLOCK = "place long, kind string, source long, arrays array<binary>"
+_ARROW = pa.schema([("place", pa.int64()), ("kind", pa.string()), ("source", pa.int64()),
+                    ("arrays", pa.list_(pa.binary()))])
+Block = tuple[int, str, int, list[np.ndarray]]
 
-def token_pairs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """One row per word and one for the end of each text: row, id, context, word.
 
-    ``row`` numbers the rows of ``docs``; the context is the hash of the word before.
+def _packed(array: np.ndarray) -> bytes:
+    raw = array.tobytes()
+    return array.dtype.str.encode() + len(raw).to_bytes(8, "little") + (
+        pa.compress(raw, codec="zstd", asbytes=True) if raw else b"")
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[3:11], "little")
+    raw = pa.decompress(memoryview(data)[11:], size, codec="zstd") if size else b""
+    return np.frombuffer(raw, data[:3].decode())
+
+
+def _written(blocks: list[Block]) -> pa.Table:
+    return pa.Table.from_pylist([
+        {"place": int(place), "kind": kind, "source": int(source), "arrays": list(map(_packed, arrays))}
+        for place, kind, source, arrays in blocks], _ARROW)
+
+
+def _read(table: pa.Table) -> dict[str, list[tuple[int, list[np.ndarray]]]]:
+    """Source and arrays of the blocks of each kind, in the order of their sources."""
+    found = defaultdict(list)
+    for row in table.to_pylist():
+        found[row["kind"]].append((row["source"], [_unpacked(a) for a in row["arrays"]]))
+    return defaultdict(list, {k: sorted(v, key=lambda block: block[0]) for k, v in found.items()})
+
+
+def _joined(blocks: list[tuple[int, list[np.ndarray]]]) -> list[np.ndarray]:
+    return [np.concatenate(arrays) for arrays in zip(*(arrays for _, arrays in blocks))]
+
+
+def _at_places(blocks: DataFrame, work: Callable[[int, dict], list[Block]]) -> DataFrame:
+    """The blocks that ``work`` makes of each place and all blocks sent there."""
+    return blocks.groupBy("place").applyInArrow(
+        lambda key, table: _written(work(key[0].as_py(), _read(table))), _BLOCK)
+
+
+def _added(blocks: DataFrame, measure: Callable[..., list[int]], size: int) -> list[int]:
+    """Sums over all blocks of the ``size`` numbers that ``measure`` takes of a block's arrays."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for arrays in batch.column("arrays").to_pylist():
+                numbers = measure(*map(_unpacked, arrays))
+                yield pa.RecordBatch.from_arrays([pa.array([int(x)]) for x in numbers], names)
+
+    names = [f"n{i}" for i in range(size)]
+    sums = blocks.mapInArrow(run, ", ".join(f"{name} long" for name in names)).agg(*map(F.sum, names))
+    return [x or 0 for x in sums.first()]
+
+
+def _by_range(keys: np.ndarray, ranges: int) -> list[slice]:
+    """Where each of equal ranges of all keys lies in the sorted ``keys``."""
+    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+    cuts = [0, *np.searchsorted(keys, bounds), len(keys)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:])]
+
+
+def _by_shard(context: np.ndarray, word: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard and its tokens, sorted by context and word.
+
+    With many shards the words after one context are spread over several of them.
     """
+    spread = np.uint64(max(1, shards // 16))
+    shard = (mix(context + (word >> _ROLE) % spread) % np.uint64(shards)).astype(np.uint32)
+    order = np.lexsort((word, context))
+    order = order[np.argsort(shard[order], kind="stable")]
+    starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(order)]):
+        yield int(shard[order[start]]), order[start:end]
+
+
+def _groups(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins."""
+    new = np.zeros(len(sorted_columns[0]), bool)
+    new[:1] = True
+    for column in sorted_columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids of some texts; context, word and text number of each of their words and ends."""
+    ids, words, held = [], [], 0
+
+    def block() -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+        sizes = [len(w) for w in words]
+        word = np.concatenate(words)
+        context = np.concatenate([[START], word[:-1]]).astype(np.uint64)
+        context[np.cumsum([0, *sizes[:-1]])] = START
+        text = np.repeat(np.arange(len(words), dtype=np.uint32), sizes)
+        return pa.concat_arrays(ids), context | _ROLE, word & ~_ROLE, text
+
+    for batch in text_slices(batches):
+        ids.append(batch.column(0))
+        for text in batch.column(1).to_pylist():
+            words.append(np.append(word_hashes(text or ""), END))
+            held += len(words[-1])
+        if held >= _BLOCK_TOKENS:
+            yield block()
+            ids, words, held = [], [], 0
+    if words:
+        yield block()
+
+
+def _counted_pairs(training: DataFrame, text_column: str, shards: int) -> DataFrame:
+    """One block a shard: its keys, and by pair the places of context and word there and the count."""
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 32
-        for batch in text_slices(batches, max_bytes=1 << 20):
-            words = [np.append(word_hashes(t or ""), END) for t in batch.column(1).to_pylist()]
-            sizes = [len(w) for w in words]
-            owner = np.repeat(np.arange(len(words)), sizes)
-            word = np.concatenate(words)
-            context = np.concatenate([[START], word[:-1]]).astype(np.uint64)
-            context[np.cumsum([0, *sizes[:-1]])] = START
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(row + owner), batch.column(0).take(pa.array(owner)),
-                 pa.array(context.view(np.int64)), pa.array(word.view(np.int64))],
-                ["row", "id", "context", "word"])
-            row += len(words)
-
-    return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
-                       ).mapInArrow(split, "row long, id long, context long, word long")
+        for _, context, word, _ in _tokens(batches):
+            blocks = []
+            for shard, order in _by_shard(context, word, shards):
+                c, w = context[order], word[order]
+                first = _groups(c, w)
+                n = np.diff(first, append=len(c)).astype(np.uint32)
+                blocks.append((shard, "tokens", 0, [c[first], w[first], n]))
+            yield from _written(blocks).to_batches()
+
+    def count(shard: int, blocks: dict) -> list[Block]:
+        context, word, n = _joined(blocks["tokens"])
+        order = np.lexsort((word, context))
+        context, word = context[order], word[order]
+        first = _groups(context, word)
+        n = np.add.reduceat(n[order].astype(np.int64), first)
+        context, word = context[first], word[first]
+        keys = np.unique(np.concatenate([context, word]))
+        at = [np.searchsorted(keys, k).astype(np.uint32) for k in (context, word)]
+        return [(shard, "pairs", 0, [keys, *at, n])]
+
+    texts = training.select(F.lit(0).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return checkpointed(_at_places(texts.mapInArrow(split, _BLOCK), count))
 
 
 def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float,
@@ -77,99 +194,224 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float,
     return tables
 
 
+def _pairs(blocks: dict) -> tuple[np.ndarray, ...]:
+    """A shard's keys; places of context and word, count and sampled tables of its pairs."""
+    if not blocks["pairs"]:
+        none = np.empty(0, np.int64)
+        return none.view(np.uint64), none, none, none, np.empty((SAMPLES, 0), np.int64)
+    keys, context, word, n = blocks["pairs"][0][1]
+    tables = np.ones((SAMPLES, len(n)), np.int64)
+    for _, drawn in blocks["tables"]:
+        tables[:, n > 1] = drawn
+    return keys, context, word, n, tables
+
+
+def _sent_sums(shards: DataFrame, ranges: int, samples: int, counts: bool) -> DataFrame:
+    """To each key range: the shards' sums by key of the newest tables, after those of the counts."""
+    def send(shard: int, blocks: dict) -> list[Block]:
+        keys, context, word, n, tables = _pairs(blocks)
+        sums = [(np.bincount(context, v, len(keys)) + np.bincount(word, v, len(keys))).astype(np.int64)
+                for v in [*([n] if counts else []), *tables[:samples]]]
+        return [(i, "sums", shard, [keys[part], *(s[part] for s in sums)])
+                for i, part in enumerate(_by_range(keys, ranges)) if part.stop > part.start]
+
+    return _at_places(shards, send)
+
+
+def _key_totals(shards: DataFrame, ranges: int, samples: int) -> DataFrame:
+    """One block a key range: keys, their counts and their tables in the newest samples."""
+    def add(place: int, blocks: dict) -> list[Block]:
+        keys, *sums = _joined(blocks["sums"])
+        keys, at = np.unique(keys, return_inverse=True)
+        return [(place, "keys", 0, [keys, *(np.bincount(at, s).astype(np.int64) for s in sums)])]
+
+    return _at_places(_sent_sums(shards, ranges, samples, counts=True), add)
+
+
+def _sweep(pairs: DataFrame, seats: DataFrame | None, number: int, discount: float,
+           parent_discount: float, customers: int, ranges: int) -> DataFrame:
+    """Seat the customers of all repeated pairs anew; the newest tables come first."""
+    def answer(place: int, blocks: dict) -> list[Block]:
+        keys, tables = _joined(blocks["sums"])
+        _, at = np.unique(keys, return_inverse=True)
+        totals = np.bincount(at, tables).astype(np.int64)[at]
+        ends = np.cumsum([len(arrays[0]) for _, arrays in blocks["sums"]])
+        return [(shard, "totals", place, [part])
+                for (shard, _), part in zip(blocks["sums"], np.split(totals, ends[:-1]))]
+
+    def draw(shard: int, blocks: dict) -> list[Block]:
+        _, context, word, n, tables = _pairs(blocks)
+        totals, = _joined(blocks["totals"])
+        seated = n > 1
+        parent = (totals[word[seated]] - parent_discount) / (_STRENGTH + customers)
+        weight = (_STRENGTH + discount * totals[context[seated]]) * parent
+        newest = draw_tables(n[seated], weight, discount, np.random.default_rng([17, shard, number]))
+        return [(shard, "tables", 0, [newest, *tables[:-1, seated]])]
+
+    shards = pairs.union(seats) if seats else pairs
+    totals = _at_places(_sent_sums(shards, ranges, 1, counts=False), answer)
+    return checkpointed(_at_places(shards.union(totals), draw))
+
+
 @dataclass
 class PitmanYorModel:
-    """Seatings of the last sweeps by pair, context and word, and the corpus totals."""
+    """Pairs and their tables in the last sweeps by shard, totals by key range and of the corpus."""
 
     pairs: DataFrame
-    contexts: DataFrame | None = None
-    words: DataFrame | None = None
+    seats: DataFrame | None = None
+    keys: DataFrame | None = None
+    shards: int = 1
     tokens: int = 0
     vocabulary: int = 0
     discount: float = 0.5
     parent_discount: float = 0.5
-    parents: tuple[float, ...] = ()   # customers of the parent after each of these sweeps
+    parents: tuple[int, ...] = ()   # customers of the parent after each of these sweeps
+
+    @property
+    def contexts(self) -> DataFrame:
+        """Keys of the contexts of the training texts."""
+        return self._known("context", 1)
+
+    @property
+    def words(self) -> DataFrame:
+        """Keys of the words of the training texts."""
+        return self._known("word", 0)
+
+    def _known(self, name: str, role: int) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for arrays in batch.column("arrays").to_pylist():
+                    keys = _unpacked(arrays[0])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[keys & _ROLE == role].view(np.int64))], [name])
+
+        return self.keys.mapInArrow(run, f"{name} long")
 
     def chances(self, tokens: DataFrame) -> DataFrame:
-        """``tokens`` with n_word, the training count of the word, and its averaged chance."""
-        found = (tokens.join(self.pairs, _PAIR, "left").join(self.contexts, "context", "left")
-                 .join(self.words, "word", "left"))
-        zero = lambda name: F.coalesce(F.col(name), F.lit(0))
-        chance = F.lit(0.0)
-        for i, customers in enumerate(self.parents):
-            own = zero("n") - self.discount * zero(f"tables{i}")
-            new = _STRENGTH + self.parent_discount * self.vocabulary
-            parent = F.coalesce(F.col(f"word_tables{i}") - self.parent_discount, F.lit(new))
-            back_off = _STRENGTH + self.discount * zero(f"context_tables{i}")
-            chance += (own + back_off * parent / (_STRENGTH + customers)) \
-                / (_STRENGTH + zero("customers"))
-        return found.select(*tokens.columns, zero("n_word").alias("n_word"),
-                            (chance / len(self.parents)).alias("chance"))
+        """The context of each row of ``tokens`` and the averaged chance that its word follows."""
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for number, batch in enumerate(batches):
+                context, word = (batch.column(i).to_numpy().view(np.uint64) for i in (0, 1))
+                yield from _dealt(number, batch.column(0), context | _ROLE, word & ~_ROLE,
+                                  np.arange(len(word), dtype=np.uint32), shards)
 
+        shards = self.shards
+        return self.scores(tokens.select("context", "word").mapInArrow(split, _BLOCK)).select(
+            F.col("id").alias("context"), F.pow(F.lit(10.0), "score").alias("chance"))
 
-def _share(once: int, twice: int) -> float:
-    return float(np.clip(once / (once + 2 * twice), 0.05, 0.95)) if once else 0.5
+    def scores(self, texts: DataFrame) -> DataFrame:
+        """Id, token counts and log10 probabilities of the texts whose tokens were dealt out."""
+        shards, discount, parent_discount, parents = (
+            self.shards, self.discount, self.parent_discount, self.parents)
+        new_word = _STRENGTH + parent_discount * self.vocabulary
+        base_total = self.tokens + self.vocabulary + 1
 
+        def ask(shard: int, blocks: dict) -> list[Block]:
+            if not blocks["tokens"]:
+                return []
+            context, word, _ = _joined(blocks["tokens"])
+            keys = np.unique(np.concatenate([context, word]))
+            return [(i, "asked", shard, [keys[part]])
+                    for i, part in enumerate(_by_range(keys, shards)) if part.stop > part.start]
 
-def _sweep(seats: DataFrame, number: int, discount: float, parent_discount: float,
-           once: int, shards: int) -> DataFrame:
-    """Seat the customers of all repeated pairs anew; the newest tables come first."""
-    total = once + (seats.agg(F.sum("tables0")).first()[0] or 0)
-    sums = lambda key: seats.groupBy(key).agg(F.sum("tables0").alias(f"{key}_sum"))
-    parent = (F.col("word_once") + F.col("word_sum") - parent_discount) / (_STRENGTH + total)
-    weight = (_STRENGTH + discount * (F.col("context_once") + F.col("context_sum"))) * parent
-    columns = seats.columns
-    kept = [c for c in columns if not c.startswith("tables")]
-    older = [F.col(f"tables{i}").alias(f"tables{i + 1}") for i in range(SAMPLES - 1)]
-    asked = (seats.join(sums("context"), "context").join(sums("word"), "word")
-             .select(*kept, F.lit(1).cast("long").alias("tables0"), *older, weight.alias("weight"),
-                     F.pmod(F.xxhash64(*_PAIR), F.lit(shards)).cast("int").alias("shard")))
-
-    def draw(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(_PAIR)
-        rng = np.random.default_rng([17, int(rows["shard"].iloc[0]), number])
-        rows["tables0"] = draw_tables(rows["n"].to_numpy(), rows["weight"].to_numpy(), discount, rng)
-        return rows[columns]
-
-    return checkpointed(asked.groupBy("shard").applyInPandas(draw, seats.schema))
+        def answer(place: int, blocks: dict) -> list[Block]:
+            none = [np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * (1 + SAMPLES)]
+            keys, *totals = blocks["keys"][0][1] if blocks["keys"] else none
+            return [(shard, "totals", place, [_looked_up(keys, asked, t) for t in totals])
+                    for shard, (asked,) in blocks["asked"]]
+
+        def score(tokens: pa.Table, model: pa.Table) -> pa.Table:
+            sent, known = _read(tokens), _read(model)
+            ids = [(source, "ids", 0, arrays) for source, arrays in sent["ids"]]
+            if not sent["tokens"]:
+                return _written(ids)
+            context, word, text = _joined(sent["tokens"])
+            block = np.repeat(np.arange(len(sent["tokens"])), [len(a[0]) for _, a in sent["tokens"]])
+            asked, at = np.unique(np.concatenate([context, word]), return_inverse=True)
+            context, word = np.split(at, 2)
+            n_key, *key_tables = _joined(known["totals"])
+            keys, pair_context, pair_word, n, tables = _pairs(known)
+            here = _looked_up(keys, asked, np.arange(1, len(keys) + 1))  # 0: not in this shard
+            code = lambda c, w: c.astype(np.int64) * (len(keys) + 1) + w
+            pair = _looked_up(code(pair_context + 1, pair_word + 1), code(here[context], here[word]),
+                              np.arange(1, len(n) + 1))
+            n = np.append(0, n)[pair]
+            chance = np.zeros(len(pair))
+            for drawn, totals, customers in zip(tables, key_tables, parents):
+                parent = np.where(n_key[word] > 0, totals[word] - parent_discount, new_word)
+                back_off = _STRENGTH + discount * totals[context]
+                chance += (n - discount * np.append(0, drawn)[pair]
+                           + back_off * parent / (_STRENGTH + customers)) / (_STRENGTH + n_key[context])
+            texts, at = np.unique(block << 32 | text, return_inverse=True)
+            sums = [np.bincount(at), np.bincount(at, n_key[word] > 0).astype(np.int64),
+                    np.bincount(at, np.log10((n_key[word] + 1) / base_total)),
+                    np.bincount(at, np.log10(chance / len(parents)))]
+            ends = np.searchsorted(texts >> 32, np.arange(len(sent["tokens"]) + 1))
+            return _written(ids + [
+                (source, "sums", int(tokens["place"][0].as_py()),
+                 [(texts[a:b] & 0xFFFFFFFF).astype(np.uint32), *(s[a:b] for s in sums)])
+                for (source, _), a, b in zip(sent["tokens"], ends, ends[1:])])
+
+        def add(table: pa.Table) -> pa.Table:
+            blocks = _read(table)
+            (ids, missing), = [arrays for _, arrays in blocks["ids"]]
+            text, *sums = _joined(blocks["sums"])
+            n_tokens, n_known, base, total = (np.bincount(text, s, len(ids)) for s in sums)
+            return pa.table({"id": pa.array(ids, mask=missing), "n_tokens": n_tokens.astype(np.int64),
+                             "n_known": n_known.astype(np.int64), "base_score": base, "score": total})
+
+        totals = _at_places(_at_places(texts, ask).union(self.keys), answer)
+        model = reduce(DataFrame.union, [self.pairs, self.seats, totals])
+        return (texts.groupBy("place").cogroup(model.groupBy("place")).applyInArrow(score, _BLOCK)
+                .groupBy("place").applyInArrow(
+                    add, "id long, n_tokens long, n_known long, base_score double, score double"))
+
+
+def _looked_up(keys: np.ndarray, asked: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each asked key, from sorted keys; 0 if it is not there."""
+    if not len(keys):
+        return np.zeros(len(asked), np.int64)
+    at = np.minimum(np.searchsorted(keys, asked), len(keys) - 1)
+    return np.where(keys[at] == asked, values[at], 0)
+
+
+def _dealt(number: int, ids: pa.Array, context: np.ndarray, word: np.ndarray, text: np.ndarray,
+           shards: int) -> Iterator[pa.RecordBatch]:
+    """The tokens of some texts for each shard, and the texts' ids."""
+    source = (TaskContext.get().partitionId() << 32) + number
+    blocks = [(shard, "tokens", source, [context[order], word[order], text[order]])
+              for shard, order in _by_shard(context, word, shards)]
+    missing = ids.is_null().to_numpy(zero_copy_only=False)
+    blocks.append((source % shards, "ids", source, [ids.fill_null(0).to_numpy(), missing]))
+    yield from _written(blocks).to_batches()
+
+
+def _share(once: int, twice: int) -> float:
+    return float(np.clip(once / (once + 2 * twice), 0.05, 0.95)) if once else 0.5
 
 
 def fit(training: DataFrame, text_column: str = "text") -> PitmanYorModel:
     """Discounts from the counts of rare pairs and words, then ``SWEEPS`` Gibbs sweeps."""
-    shards = 4 * int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = checkpointed(token_pairs(training.withColumn("_id", F.lit(0)), "_id", text_column)
-                         .groupBy(_PAIR).agg(F.count("*").alias("n")))
-    single = F.count_if(F.col("n") == 1)
-    contexts = checkpointed(pairs.groupBy("context").agg(
-        F.sum("n").alias("customers"), single.alias("context_once")))
-    words = checkpointed(pairs.groupBy("word").agg(
-        F.sum("n").alias("n_word"), single.alias("word_once"), F.count("*").alias("places")))
-    once, twice = pairs.agg(single, F.count_if(F.col("n") == 2)).first()
-    tokens, vocabulary, one, two = words.agg(
-        F.coalesce(F.sum("n_word"), F.lit(0)), F.count("*"), F.count_if(F.col("places") == 1),
-        F.count_if(F.col("places") == 2)).first()
-    discount, parent_discount = _share(once, twice), _share(one, two)
-    names = [f"tables{i}" for i in range(SAMPLES)]
-    tables = [F.lit(1).cast("long").alias(name) for name in names]
-    seats = checkpointed(
-        pairs.where("n > 1").join(contexts.select("context", "context_once"), "context")
-        .join(words.select("word", "word_once"), "word").select(
-            *_PAIR, "n", "context_once", "word_once", *tables))
-    for number in range(SWEEPS):
-        seats = _sweep(seats, number, discount, parent_discount, once, shards)
-
-    def with_tables(totals: DataFrame, key: str, count: str) -> DataFrame:
-        sums = seats.groupBy(key).agg(*(F.sum(name).alias(name) for name in names))
-        return totals.join(sums, key, "left").select(key, count, *(
-            (F.col(f"{key}_once") + F.coalesce(F.col(name), F.lit(0))).alias(f"{key}_{name}")
-            for name in names))
-
-    parents = seats.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in names)).first()
-    return PitmanYorModel(
-        pairs.where("n = 1").select(*_PAIR, "n", *tables).union(seats.select(*_PAIR, "n", *names)),
-        checkpointed(with_tables(contexts, "context", "customers")),
-        checkpointed(with_tables(words, "word", "n_word")), tokens, vocabulary, discount,
-        parent_discount, tuple(float(once + p) for p in parents))
+    def rare_pairs(keys: np.ndarray, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> list[int]:
+        return [len(n), (n == 1).sum(), (n == 2).sum()]
+
+    def rare_words(keys: np.ndarray, n: np.ndarray, places: np.ndarray) -> list[int]:
+        word = keys & _ROLE == 0
+        return [n[word].sum(), word.sum(), (places[word] == 1).sum(), (places[word] == 2).sum()]
+
+    shards = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with short_lived_shuffles(training.sparkSession):
+        pairs = _counted_pairs(training, text_column, shards)
+        different, once, twice = _added(pairs, rare_pairs, 3)
+        tokens, vocabulary, one, two = _added(_key_totals(pairs, shards, 1), rare_words, 4)
+        discount, parent_discount = _share(once, twice), _share(one, two)
+        seats, parents = None, [different]
+        for number in range(SWEEPS):
+            seats = _sweep(pairs, seats, number, discount, parent_discount, parents[0], shards)
+            parents = [once + x for x in _added(seats, lambda *tables: [t.sum() for t in tables], SAMPLES)]
+        keys = checkpointed(_key_totals(pairs.union(seats), shards, SAMPLES))
+    return PitmanYorModel(pairs, seats, keys, shards, tokens, vocabulary, discount, parent_discount,
+                          tuple(parents))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
@@ -183,10 +425,17 @@ def score_texts(docs: DataFrame, training: DataFrame, id_column: str = "doc_id",
     event "a new word".  NULL counts as the empty text, which still has its end.
     Without training texts every word is new and both scores are 0.
     """
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, (ids, *tokens) in enumerate(_tokens(batches)):
+            yield from _dealt(number, ids, *tokens, shards)
+
     model = fit(training, text_column)
-    base: Column = (F.col("n_word") + 1) / F.lit(float(model.tokens + model.vocabulary + 1))
-    return (model.chances(token_pairs(docs, id_column, text_column)).groupBy("row", "id").agg(
-        F.count("*").alias("n_tokens"), F.count_if(F.col("n_word") > 0).alias("n_known"),
-        F.sum(F.log10(base)).alias("base_score"), F.sum(F.log10("chance")).alias("score"))
-        .select(F.col("id").alias(id_column), "n_tokens", "n_known",
-                F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+    shards = model.shards
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
+    with short_lived_shuffles(docs.sparkSession):
+        scored = reduce(DataFrame.union, [
+            checkpointed(model.scores(texts.where(part == i).mapInArrow(split, _BLOCK)))
+            for i in range(PARTS)])
+    return scored.select(F.col("id").alias(id_column), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -119,3 +120,19 @@ def test_long_training_texts_send_a_bounded_number_of_features():
     assert len(buckets) == len(share) == SAMPLE_FEATURES < len(np.unique(text_features(text)))
     assert abs(share.sum() - 1) < 1e-9
     assert len(feature_shares("short text")[0]) == len(np.unique(text_features("short text")))
+
+
+def test_scoring_keeps_little_scratch_data(spark, scratch):
+    rng = random.Random(4)
+    words = 200_000  # made up; nearly all pairs of neighbours are different
+    docs = spark.createDataFrame(
+        [(i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(words // 100))) for i in range(100)],
+        "doc_id long, text string")
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(scratch)
+    try:
+        assert score_texts(docs, docs).where("n_known = n_tokens").count() == 100
+    finally:
+        spark.sparkContext.setCheckpointDir(before.rsplit("/", 1)[0])
+    kept = sum(p.stat().st_size for p in Path(scratch).rglob("part-*"))
+    assert kept < 20 * words
