@@ -8,10 +8,12 @@ the Chinese restaurant process, given the restaurants' totals of the sweep befor
 The predictive probabilities of several sweeps are averaged.
 
 Pairs of context and word are dealt out to shards, totals of contexts and words to
-key ranges.  In each sweep the shards send the tables that they counted to the key
-ranges and get the totals of all shards back.  A shard travels as a few packed
-arrays, not as a row per token, and texts are scored a part at a time, so the model
-needs little scratch space.  A pair that occurs once always has one table.
+key ranges.  Every shard exchanges a block with every range, so the size of the
+training texts sets their number, not the session's number of partitions.  In each
+sweep the shards send the tables that they counted to the key ranges and get the
+totals of all shards back.  A shard travels as a few packed arrays, not as a row per
+token, and texts are scored a part at a time, so the model needs little scratch
+space.  A pair that occurs once always has one table.
 Seatings are drawn in a fixed order, so a lost task draws the same again.
 """
 
@@ -28,14 +30,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.frames import checkpointed, short_lived_shuffles, text_slices
+from orderflow.llm.frames import checkpointed, text_slices
 from orderflow.llm.hashes import mix, word_hashes
+from orderflow.session import short_lived_shuffles
 
 SWEEPS, SAMPLES = 5, 3   # Gibbs sweeps, and how many of the last are averaged
 START, END = mix(np.array([5, 7], np.uint64))
-PARTS = 8                # texts are scored in so many parts, one after another
+PARTS = 4                # texts are scored in so many parts, each of which reads the model again
 _STRENGTH = 1.0
 _BLOCK_TOKENS = 1 << 21
+_SHARD_BYTES = 1 << 24   # of training text
 _ROLE = np.uint64(1)     # the last bit of a key: 1 for a context, 0 for a word
 
 # Arrays on their way to one place: a shard, a key range or the texts of one block.
@@ -390,6 +394,11 @@ def _share(once: int, twice: int) -> float:
     return float(np.clip(once / (once + 2 * twice), 0.05, 0.95)) if once else 0.5
 
 
+def _shards(training: DataFrame, text_column: str) -> int:
+    size = training.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    return 1 + size // _SHARD_BYTES
+
+
 def fit(training: DataFrame, text_column: str = "text") -> PitmanYorModel:
     """Discounts from the counts of rare pairs and words, then ``SWEEPS`` Gibbs sweeps."""
     def rare_pairs(keys: np.ndarray, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> list[int]:
@@ -399,7 +408,7 @@ def fit(training: DataFrame, text_column: str = "text") -> PitmanYorModel:
         word = keys & _ROLE == 0
         return [n[word].sum(), word.sum(), (places[word] == 1).sum(), (places[word] == 2).sum()]
 
-    shards = int(training.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = _shards(training, text_column)
     with short_lived_shuffles(training.sparkSession):
         pairs = _counted_pairs(training, text_column, shards)
         different, once, twice = _added(pairs, rare_pairs, 3)

@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from orderflow.llm import pitman_yor
 from orderflow.llm.language import identify_language, learn_profiles
 from orderflow.llm.pitman_yor import PitmanYorModel, draw_tables, fit, score_texts
 from orderflow.llm.quality import (
@@ -77,6 +78,24 @@ def test_model_probabilities_sum_to_one(spark, corpus):
     assert len(rows) > 100 and np.allclose([r[1] for r in rows], 1, atol=1e-9)
 
 
+@pytest.mark.parametrize("partitions", ["3", "40"])
+def test_size_of_the_texts_sets_the_number_of_shards(spark, corpus, monkeypatch, partitions):
+    docs = spark.createDataFrame(corpus, SCHEMA)
+    size = sum(len((text or "").encode()) for _, text, *_ in corpus)
+    monkeypatch.setattr(pitman_yor, "_SHARD_BYTES", size // 6 + 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        model = fit(docs)
+        assert model.shards == model.keys.count() == 6 and 1 < model.pairs.count() <= 6
+        tokens = model.contexts.select("context").limit(3).crossJoin(
+            model.words.select("word").union(spark.createDataFrame([(1,)], "word long")))
+        rows = model.chances(tokens).groupBy("context").agg({"chance": "sum"}).collect()
+        assert np.allclose([r[1] for r in rows], 1, atol=1e-9)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_the_word_before_tells_the_next(spark):
     texts = ["redat apple", "bluat berry"] * 20 + ["redat berry"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
