@@ -33,7 +33,7 @@ from orderflow.operators.status import (
     is_unshipped,
 )
 from orderflow.plans.backlog import classified_backlog
-from orderflow.session import ensure_checkpoint_dir
+from orderflow.session import ensure_checkpoint_dir, short_lived_shuffles
 from orderflow.sources.tables import BacklogTables
 
 # Columns of the backlog detail and exceptions reports, in order.
@@ -180,11 +180,13 @@ def materialized_report(rows: DataFrame) -> DataFrame:
     sampling pass and its shuffle read them instead of recomputing the star
     join; the sorted result is checkpointed too, so writing the file and
     reading the returned frame do not sort again.  Partition order of the
-    checkpoint is the report order.
+    checkpoint is the report order.  The shuffle files of the star join are gone
+    before the sort begins.
     """
     ensure_checkpoint_dir(rows.sparkSession)
-    narrow = report_view(rows, sort=False).checkpoint(eager=True)
-    return report_view(narrow, sort=True).checkpoint(eager=True)
+    with short_lived_shuffles(rows.sparkSession):
+        narrow = report_view(rows, sort=False).checkpoint(eager=True)
+        return report_view(narrow, sort=True).checkpoint(eager=True)
 
 
 def backlog_detail_report(t: BacklogTables, settings: BacklogSettings | None = None,

@@ -68,6 +68,19 @@ def test_failing_report_leaves_all_old_outputs(spark, data_dir, scratch, monkeyp
     assert {name: current_version(spark, f"{scratch}/{name}") for name in OUTPUTS} == before
 
 
+def test_daily_run_keeps_no_whole_backlog(spark, data_dir, scratch, monkeypatch):
+    frame, widths = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+
+    def counted(df, *args, **kwargs):
+        widths.append(len(df.columns))
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(frame, "checkpoint", counted)
+    jobs.daily_refresh(spark, f"{data_dir}/odd", output_dir=scratch)
+    assert widths and max(widths) == len(reports.REPORT_COLUMNS)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_updated_backlog_equals_a_full_assembly(spark, data_dir, scratch, folder):
     t = BacklogTables(spark, f"{data_dir}/{folder}")
