daily_refresh: assemble the backlog once for all outputs

Symptom: daily_refresh shuffled 949 MB for 0.12 GB of tables, and later runs in one session ran out of driver memory.
Evidence: the dozen-table join behind the delivery plan and both reports ran three times, each time with all ERP lines, items and shipments.
Fix: join once, keeping only the lines and columns that some output may show, and make the outputs from those rows, stored as Parquet until they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1487 -> 1058 s, shuffle 8.19 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 1.52 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 646 -> 445 MB; at 6 GB of input CPU 5562 -> 3488 s, shuffle 60.94 -> 31.12 GB, spill 0.00 -> 0.00 GB, read 12.25 -> 9.66 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 780 -> 373 MB; with hot keys, at 1 GB of input CPU 1615 -> 1334 s, shuffle 8.88 -> 4.60 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 1.61 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 646 -> 478 MB.

@@ -21,7 +21,7 @@ from orderflow.operators import assemble, checks, relations, status
 from orderflow.operators.ordered import DISTRIBUTED
 from orderflow.plans import allocation, containers, delivery, follow_up, forecast, history, reports, updates
 from orderflow.plans.backlog import classified_backlog
-from orderflow.session import resolve_output_dir, short_lived_shuffles
+from orderflow.session import resolve_output_dir, short_lived_shuffles, stored_rows
 from orderflow.sinks.publish import commit, publish, read_current, read_version, write_version
 from orderflow.sinks.stamps import with_refresh_stamp
 from orderflow.sources.feed import load_feed, write_feed
@@ -398,8 +398,8 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_R
                   output_dir: str | None = None) -> DataFrame:
     """Load the newest carrier feed, renew every published output from it and count them.
 
-    Each output assembles only the lines and columns that it needs, and its shuffle
-    files go before the next begins: the whole backlog would take far more scratch space.
+    The backlog is assembled once, with only the lines and columns that some output
+    needs, and its shuffle files go before the outputs are made from it.
     All five outputs become current with one commit at the end: whatever fails before,
     readers keep the outputs of the last run.
     """
@@ -409,11 +409,12 @@ def daily_refresh(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_R
     feed = read_version(spark, loaded)
     # All outputs are made from the loaded rows, which are one delivery.
     t = t.replacing(carrier_feed=feed.withColumn("delivered_at", F.current_timestamp()))
-    with short_lived_shuffles(spark):
+    with short_lived_shuffles(spark), stored_rows(reports.daily_lines(t)) as lines:
+        t = t.with_assembled(lines)
         planned, settings = _planned_of(t)
         plan = write_version(delivery.restart_plan(planned, settings, as_of=as_of), f"{out}/restart_plan")
-    detail = reports.materialized_report(reports.backlog_detail_rows(t))
-    exceptions = reports.materialized_report(reports.exceptions_rows(t))
+        detail = reports.materialized_report(reports.backlog_detail_rows(t))
+        exceptions = reports.materialized_report(reports.exceptions_rows(t))
     snapshot = write_version(with_refresh_stamp(detail), f"{out}/backlog_snapshot")
     files = [write_version(report, f"{out}/{name}", options=CSV_OPTIONS, fmt="csv") for name, report
              in (("backlog_detail_report", detail), ("exceptions_report", exceptions))]

@@ -23,6 +23,7 @@ from orderflow.config import (
 )
 from orderflow.functions.dates import day_of, iso_date_lenient, iso_date_strict, key_to_date
 from orderflow.functions.text import not_equal_keep_null
+from orderflow.operators.assemble import PO_LINE, assemble_backlog
 from orderflow.operators.ordered import DISTRIBUTED, SortKey, rank
 from orderflow.operators.status import (
     CANONICAL,
@@ -57,6 +58,13 @@ REPORT_ORDER = [
     "act_factory_finish_date", "so_launch_date",
 ]
 
+# What the reports and the delivery plan read of the backlog.
+DAILY_COLUMNS = [
+    "po_item_wid", *[c for c in REPORT_COLUMNS if c != "carton_status"], "so_date", "so_status",
+    "factory_status", "std_index", "mto_dropship", "delivery_pod_wid",
+    "house_bill_of_lading_release_date",
+]
+
 PRIORITY_COLUMNS = [
     "destination_actual_arrival_date", "actual_arrival_wh_date",
     "arrival_port_actual_departure_date", "arrival_port_actual_arrival_date",
@@ -73,21 +81,48 @@ def _on_or_after_or_null(c: Column, day) -> Column:
     return c.isNull() | (c >= F.lit(day))
 
 
-def _report_exclusions(df: DataFrame, settings: BacklogSettings) -> DataFrame:
-    """Add ``_passes``: the line survives the planners' NULL-keeping exclusions."""
+def _with_exclusions(df: DataFrame, settings: BacklogSettings, out: str,
+                     more: list[Column]) -> DataFrame:
+    """Add ``out``: no exclusion of reports and delivery plan hits the line, and ``more`` holds."""
     df = settings.flag(df, "vendor", EXCLUDE_VENDOR, "_x_vendor")
     df = settings.flag(df, "container_name", EXCLUDE_CONTAINER, "_x_container")
     df = settings.flag(df, "po_number", EXCLUDE_PO, "_x_po")
     passes = _all([
-        not_equal_keep_null("carton_status", DELIVERED),
-        not_equal_keep_null("std_index", "miss_soi_wid"),
-        not_equal_keep_null("std_index", "non_std"),
+        *more,
         not_equal_keep_null("mto_dropship", "Dropship"),
         not_equal_keep_null("factory_status", "Cancellation"),
         not_equal_keep_null("so_status", "cancellation"),
         ~F.col("_x_vendor"), ~F.col("_x_container"), ~F.col("_x_po"),
     ])
-    return df.withColumn("_passes", passes).drop("_x_vendor", "_x_container", "_x_po")
+    return df.withColumn(out, passes).drop("_x_vendor", "_x_container", "_x_po")
+
+
+def _standard_order() -> Column:
+    return not_equal_keep_null("std_index", "miss_soi_wid") & not_equal_keep_null("std_index", "non_std")
+
+
+def _report_exclusions(df: DataFrame, settings: BacklogSettings) -> DataFrame:
+    """Add ``_passes``: the line survives the planners' NULL-keeping exclusions."""
+    return _with_exclusions(df, settings, "_passes", [
+        not_equal_keep_null("carton_status", DELIVERED), _standard_order()])
+
+
+def daily_lines(t: BacklogTables, settings: BacklogSettings | None = None,
+                rules: BacklogRules = DEFAULT_RULES) -> DataFrame:
+    """Backlog lines that the reports or the delivery plan may show, with the columns they read.
+
+    Only lines that all of them drop are left out.  The conditions here are on facts
+    of the order and the item, so most such lines go before the later joins.
+    """
+    settings = settings or BacklogSettings(t.backlog_config)
+    first = min(rules.so_date_cutoff, rules.arrival_closed_cutoff, rules.plan_so_date_floor)
+    df = _with_exclusions(assemble_backlog(t, PO_LINE, rules.po_year_floor), settings, "_needed", [
+        not_equal_keep_null("so_status", "delivered"),
+        _on_or_after_or_null(F.col("so_date"), first),
+        # The plan takes orders of every type, but only recent ones.
+        _standard_order() | (F.col("so_date") >= F.lit(rules.plan_so_date_floor)),
+    ])
+    return df.where("_needed").select(*DAILY_COLUMNS)
 
 
 def _detail_base(t: BacklogTables, settings: BacklogSettings,

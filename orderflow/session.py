@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "orderflow.output.dir"
 
@@ -84,6 +84,23 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+@contextmanager
+def stored_rows(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df``, computed once for several readers within this block.
+
+    They lie in a new folder beside the checkpoints, which goes when the block ends.
+    Unlike a checkpoint they are compressed, and each reader reads only its columns.
+    """
+    spark = df.sparkSession
+    folder = f"{ensure_checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    try:
+        df.write.parquet(folder)
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def resolve_output_dir(spark: SparkSession, output_dir: str | None = None) -> str:
     """Folder for published tables: the argument, else ``orderflow.output.dir``.
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from frames import TS, tables
 from orderflow import jobs
-from orderflow.operators.assemble import backlog_lines
+from orderflow.operators.assemble import PO_LINE, assemble_backlog, backlog_lines
 from orderflow.operators.joins import busy_keys, left_join_spread_busy
-from orderflow.plans import reports, updates
+from orderflow.plans import backlog, reports, updates
+from orderflow.session import stored_rows
 from orderflow.sinks.publish import (
     commit,
     current_together,
@@ -81,6 +83,27 @@ def test_daily_run_keeps_no_whole_backlog(spark, data_dir, scratch, monkeypatch)
     assert widths and max(widths) == len(reports.REPORT_COLUMNS)
 
 
+def test_daily_run_assembles_the_backlog_once(spark, data_dir, scratch, monkeypatch):
+    grains = []
+
+    def counted(t, grain, *args):
+        grains.append(grain)
+        return assemble_backlog(t, grain, *args)
+
+    for module in (backlog, reports):
+        monkeypatch.setattr(module, "assemble_backlog", counted, raising=False)
+    jobs.daily_refresh(spark, f"{data_dir}/odd", output_dir=scratch)
+    assert grains == [PO_LINE]
+
+
+def test_stored_rows_go_with_their_block(spark):
+    with stored_rows(spark.range(5).selectExpr("id", "nullif(id, 3) AS x")) as rows:
+        folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
+        assert os.path.isdir(folder)
+        assert sorted(r.id for r in rows.where("x IS NULL OR x > 3").collect()) == [3, 4]
+    assert not os.path.exists(folder) and os.path.isdir(os.path.dirname(folder))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_updated_backlog_equals_a_full_assembly(spark, data_dir, scratch, folder):
     t = BacklogTables(spark, f"{data_dir}/{folder}")
