op8_lm_scoring: move only repeated word pairs in the sampling sweeps

Symptom: op8_lm_scoring shuffled 1823 MB for 0.10 GB of texts.
Evidence: every sweep moved all word pairs twice and summed them all again, though four in five pairs occur once and never change.
Fix: the key ranges keep the sums of pairs that occur once, sweeps move the repeated pairs only, and the task that seats them also sends the sums for the next sweep.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1260 -> 1246 s, shuffle 9.05 -> 5.35 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 3.63 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 10603 -> 9942 s, shuffle 92.57 -> 61.90 GB, spill 0.00 -> 0.00 GB, read 36.26 -> 36.26 GB, longest task 43 -> 46 s, peak JVM execution memory of a task 202 -> 202 MB; with hot keys, at 0.6 GB of input CPU 727 -> 657 s, shuffle 2.86 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.07 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -11,16 +11,17 @@ Pairs of context and word are dealt out to shards, totals of contexts and words
 key ranges.  Every shard exchanges a block with every range, so the size of the
 training texts sets their number, not the session's number of partitions.  In each
 sweep the shards send the tables that they counted to the key ranges and get the
-totals of all shards back.  A shard travels as a few packed arrays, not as a row per
-token, and texts are scored a part at a time, so the model needs little scratch
-space.  A pair that occurs once always has one table.
+totals of all shards back.  A pair that occurs once always has one table, so the key
+ranges know those, and only repeated pairs take part in the sweeps.  A shard travels
+as a few packed arrays, not as a row per token, and texts are scored a part at a time,
+so the model needs little scratch space.
 Seatings are drawn in a fixed order, so a lost task draws the same again.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -85,6 +86,16 @@ def _at_places(blocks: DataFrame, work: Callable[[int, dict], list[Block]]) -> D
         lambda key, table: _written(work(key[0].as_py(), _read(table))), _BLOCK)
 
 
+def _in_place(blocks: DataFrame, work: Callable[[int, list[np.ndarray]], list[Block]]) -> DataFrame:
+    """The blocks that ``work`` makes of the place and arrays of each block, which doesn't move."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, arrays in zip(batch.column("place").to_pylist(), batch.column("arrays")):
+                yield from _written(work(place, [_unpacked(a) for a in arrays.as_py()])).to_batches()
+
+    return blocks.mapInArrow(run, _BLOCK)
+
+
 def _added(blocks: DataFrame, measure: Callable[..., list[int]], size: int) -> list[int]:
     """Sums over all blocks of the ``size`` numbers that ``measure`` takes of a block's arrays."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,51 +221,86 @@ def _pairs(blocks: dict) -> tuple[np.ndarray, ...]:
     return keys, context, word, n, tables
 
 
-def _sent_sums(shards: DataFrame, ranges: int, samples: int, counts: bool) -> DataFrame:
-    """To each key range: the shards' sums by key of the newest tables, after those of the counts."""
-    def send(shard: int, blocks: dict) -> list[Block]:
-        keys, context, word, n, tables = _pairs(blocks)
-        sums = [(np.bincount(context, v, len(keys)) + np.bincount(word, v, len(keys))).astype(np.int64)
-                for v in [*([n] if counts else []), *tables[:samples]]]
-        return [(i, "sums", shard, [keys[part], *(s[part] for s in sums)])
-                for i, part in enumerate(_by_range(keys, ranges)) if part.stop > part.start]
+def _sums_by_range(shard: int, keys: np.ndarray, context: np.ndarray, word: np.ndarray,
+                   values: Sequence[np.ndarray], ranges: int) -> list[Block]:
+    """To each key range: the shard's sums by key of some ``values`` of its pairs."""
+    sums = [(np.bincount(context, v, len(keys)) + np.bincount(word, v, len(keys))).astype(np.int64)
+            for v in values]
+    return [(i, "sums", shard, [keys[part], *(s[part] for s in sums)])
+            for i, part in enumerate(_by_range(keys, ranges)) if part.stop > part.start]
 
-    return _at_places(shards, send)
 
+def _key_counts(pairs: DataFrame, ranges: int) -> DataFrame:
+    """One block a key range: keys, their counts, their pairs and those that occur once."""
+    def send(shard: int, arrays: list[np.ndarray]) -> list[Block]:
+        *places, n = arrays
+        return _sums_by_range(shard, *places, [n, np.ones(len(n)), n == 1], ranges)
 
-def _key_totals(shards: DataFrame, ranges: int, samples: int) -> DataFrame:
-    """One block a key range: keys, their counts and their tables in the newest samples."""
     def add(place: int, blocks: dict) -> list[Block]:
         keys, *sums = _joined(blocks["sums"])
         keys, at = np.unique(keys, return_inverse=True)
         return [(place, "keys", 0, [keys, *(np.bincount(at, s).astype(np.int64) for s in sums)])]
 
-    return _at_places(_sent_sums(shards, ranges, samples, counts=True), add)
+    return checkpointed(_at_places(_in_place(pairs, send), add))
+
+
+def _repeated_pairs(pairs: DataFrame) -> DataFrame:
+    """The pairs that occur more than once, in blocks of the same form."""
+    def keep(shard: int, arrays: list[np.ndarray]) -> list[Block]:
+        keys, context, word, n = arrays
+        again = n > 1
+        used, at = np.unique(np.concatenate([context[again], word[again]]), return_inverse=True)
+        return [(shard, "pairs", 0, [keys[used], *np.split(at.astype(np.uint32), 2), n[again]])
+                ] if len(used) else []
 
+    return checkpointed(_in_place(pairs, keep))
+
+
+def _key_totals(counts: DataFrame, sums: DataFrame) -> DataFrame:
+    """One block a key range: keys, their counts and their tables in the newest samples."""
+    def add(place: int, blocks: dict) -> list[Block]:
+        keys, n, _, once = blocks["keys"][0][1]
+        totals = [once] * SAMPLES
+        if blocks["sums"]:
+            seated, *tables = _joined(blocks["sums"])
+            at = np.searchsorted(keys, seated)
+            totals = [once + np.bincount(at, t, len(keys)).astype(np.int64) for t in tables]
+        return [(place, "keys", 0, [keys, n, *totals])]
+
+    return checkpointed(_at_places(counts.union(sums), add))
+
+
+def _sweep(repeated: DataFrame, counts: DataFrame, seats: DataFrame | None, sums: DataFrame, number: int,
+           discount: float, parent_discount: float, customers: int, ranges: int) -> DataFrame:
+    """Seat the customers of all repeated pairs anew; the newest tables come first.
+
+    Returns the shards' tables and their sums for the key ranges.
+    """
+    samples = SAMPLES if number == SWEEPS - 1 else 1
 
-def _sweep(pairs: DataFrame, seats: DataFrame | None, number: int, discount: float,
-           parent_discount: float, customers: int, ranges: int) -> DataFrame:
-    """Seat the customers of all repeated pairs anew; the newest tables come first."""
     def answer(place: int, blocks: dict) -> list[Block]:
+        if not blocks["sums"]:
+            return []
         keys, tables = _joined(blocks["sums"])
-        _, at = np.unique(keys, return_inverse=True)
-        totals = np.bincount(at, tables).astype(np.int64)[at]
+        known, _, _, once = blocks["keys"][0][1]
+        keys, at = np.unique(keys, return_inverse=True)
+        totals = (np.bincount(at, tables).astype(np.int64) + _looked_up(known, keys, once))[at]
         ends = np.cumsum([len(arrays[0]) for _, arrays in blocks["sums"]])
         return [(shard, "totals", place, [part])
                 for (shard, _), part in zip(blocks["sums"], np.split(totals, ends[:-1]))]
 
     def draw(shard: int, blocks: dict) -> list[Block]:
-        _, context, word, n, tables = _pairs(blocks)
+        keys, context, word, n, tables = _pairs(blocks)
         totals, = _joined(blocks["totals"])
-        seated = n > 1
-        parent = (totals[word[seated]] - parent_discount) / (_STRENGTH + customers)
-        weight = (_STRENGTH + discount * totals[context[seated]]) * parent
-        newest = draw_tables(n[seated], weight, discount, np.random.default_rng([17, shard, number]))
-        return [(shard, "tables", 0, [newest, *tables[:-1, seated]])]
+        parent = (totals[word] - parent_discount) / (_STRENGTH + customers)
+        weight = (_STRENGTH + discount * totals[context]) * parent
+        newest = draw_tables(n, weight, discount, np.random.default_rng([17, shard, number]))
+        tables = [newest, *tables[:-1]]
+        return [(shard, "tables", 0, tables),
+                *_sums_by_range(shard, keys, context, word, tables[:samples], ranges)]
 
-    shards = pairs.union(seats) if seats else pairs
-    totals = _at_places(_sent_sums(shards, ranges, 1, counts=False), answer)
-    return checkpointed(_at_places(shards.union(totals), draw))
+    shards = repeated.union(seats) if seats else repeated
+    return checkpointed(_at_places(shards.union(_at_places(counts.union(sums), answer)), draw))
 
 
 @dataclass
@@ -404,21 +450,28 @@ def fit(training: DataFrame, text_column: str = "text") -> PitmanYorModel:
     def rare_pairs(keys: np.ndarray, context: np.ndarray, word: np.ndarray, n: np.ndarray) -> list[int]:
         return [len(n), (n == 1).sum(), (n == 2).sum()]
 
-    def rare_words(keys: np.ndarray, n: np.ndarray, places: np.ndarray) -> list[int]:
+    def rare_words(keys: np.ndarray, n: np.ndarray, places: np.ndarray, _: np.ndarray) -> list[int]:
         word = keys & _ROLE == 0
         return [n[word].sum(), word.sum(), (places[word] == 1).sum(), (places[word] == 2).sum()]
 
+    def one_table_each(shard: int, arrays: list[np.ndarray]) -> list[Block]:
+        *places, n = arrays
+        return _sums_by_range(shard, *places, [np.ones(len(n))], shards)
+
     shards = _shards(training, text_column)
     with short_lived_shuffles(training.sparkSession):
         pairs = _counted_pairs(training, text_column, shards)
         different, once, twice = _added(pairs, rare_pairs, 3)
-        tokens, vocabulary, one, two = _added(_key_totals(pairs, shards, 1), rare_words, 4)
+        counts = _key_counts(pairs, shards)
+        tokens, vocabulary, one, two = _added(counts, rare_words, 4)
         discount, parent_discount = _share(once, twice), _share(one, two)
-        seats, parents = None, [different]
+        repeated = _repeated_pairs(pairs)
+        seats, sums, parents = None, _in_place(repeated, one_table_each), [different]
         for number in range(SWEEPS):
-            seats = _sweep(pairs, seats, number, discount, parent_discount, parents[0], shards)
+            drawn = _sweep(repeated, counts, seats, sums, number, discount, parent_discount, parents[0], shards)
+            seats, sums = drawn.where("kind = 'tables'"), drawn.where("kind = 'sums'")
             parents = [once + x for x in _added(seats, lambda *tables: [t.sum() for t in tables], SAMPLES)]
-        keys = checkpointed(_key_totals(pairs.union(seats), shards, SAMPLES))
+        keys = _key_totals(counts, sums)
     return PitmanYorModel(pairs, seats, keys, shards, tokens, vocabulary, discount, parent_discount,
                           tuple(parents))
 

@@ -96,6 +96,25 @@ def test_size_of_the_texts_sets_the_number_of_shards(spark, corpus, monkeypatch,
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_only_repeated_pairs_are_seated_anew(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "five one two six")], "doc_id long, text string")
+    moved, sweep = [], pitman_yor._sweep
+    monkeypatch.setattr(pitman_yor, "_sweep", lambda pairs, *more: moved.append(pairs) or sweep(pairs, *more))
+    fit(docs)
+    assert len(moved) == pitman_yor.SWEEPS
+    for pairs in moved:
+        assert [pitman_yor._unpacked(r["arrays"][3]).tolist() for r in pairs.collect()] == [[2]]
+
+
+def test_model_of_texts_without_repeated_pairs(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "five six")], "doc_id long, text string")
+    model = fit(docs)
+    new = spark.createDataFrame([(1,)], "word long")
+    tokens = model.contexts.select("context").crossJoin(model.words.select("word").union(new))
+    rows = model.chances(tokens).groupBy("context").agg({"chance": "sum"}).collect()
+    assert len(rows) == 6 and np.allclose([r[1] for r in rows], 1, atol=1e-9)
+
+
 def test_the_word_before_tells_the_next(spark):
     texts = ["redat apple", "bluat berry"] * 20 + ["redat berry"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
