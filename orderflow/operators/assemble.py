backlog_lines_detail: join narrow facts first and order texts last

Symptom: backlog_lines_detail shuffled so much that its run over 0.12 GB of tables was stopped at 0.78 GB of disk.
Evidence: the order's texts joined the lines first and were then shuffled with every line for each of the four later joins.
Fix: lines first get only the ERP id of their order, then items, ERP dates, shipments and containers; the order's texts join last.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1064 -> 799 s, shuffle 7.47 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.89 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 319 -> 438 MB; at 6 GB of input CPU 3818 -> 3080 s, shuffle 55.58 -> 36.34 GB, spill 0.00 -> 0.00 GB, read 5.25 -> 5.32 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 428 -> 377 MB; with hot keys, at 1 GB of input CPU 972 -> 815 s, shuffle 6.98 -> 4.55 GB, spill 0.00 -> 0.26 GB, read 0.88 -> 0.89 GB, longest task 16 -> 28 s, peak JVM execution memory of a task 495 -> 839 MB.

@@ -1,7 +1,8 @@
 """Assembly of the backlog: every recent PO line with its surrounding facts.
 
 The star schema is joined per key family rather than table by table, so the
-large line table is shuffled once per key:
+large line table is shuffled once per key (at shipment-detail grain the header
+comes in two steps: the ERP id first and the wide texts last):
 
 * header side, keyed by ``purchase_order_wid``: PO header, order-type index,
   sales order and its latest delivery (all pre-joined on the small side);
@@ -131,6 +132,46 @@ def _erp_side(t: BacklogTables) -> DataFrame:
         "act_factory_finish_date", "act_loading_date", "est_cbm")
 
 
+def _with_items(b: DataFrame, t: BacklogTables) -> DataFrame:
+    return left_join_spread_nulls(b, _item_side(t), ["sales_order_item_wid"],
+                                  ["sales_order_item_wid"], spread_by=["po_item_wid"])
+
+
+def _with_containers(b: DataFrame, t: BacklogTables) -> DataFrame:
+    return left_join_spread_busy(b, _container_side(t), "container_name",
+                                 busy_keys(t.po_lines, "container_name"), spread_by=["po_item_wid"])
+
+
+def _with_erp_dates(b: DataFrame, t: BacklogTables) -> DataFrame:
+    return left_join_spread_nulls(b, _erp_side(t), ["erp_po_id", "po_line_number"],
+                                  ["transaction_id", "transaction_line_id"],
+                                  spread_by=["po_item_wid"])
+
+
+def _with_volume(b: DataFrame, t: BacklogTables) -> DataFrame:
+    vol = reconciled_volume(t.po_lines, t.container_details).select(
+        "po_item_wid", F.col("ext_cbm").alias("cbm"))
+    return b.join(vol, "po_item_wid", "left")
+
+
+def _with_shipments(b: DataFrame, t: BacklogTables) -> DataFrame:
+    dd = t.deliveries.where(F.col("po_item_wid").isNotNull()).select(
+        "po_item_wid", "delivery_pod_wid", "domestic_shipment_wid",
+        "domestic_shipment_details_wid", "sales_order_line_detail_id", "tracking_number",
+        F.col("quantity").alias("domestic_shipment_qty"))
+    return b.join(dd, "po_item_wid", "left")
+
+
+def _with_header(b: DataFrame, header: DataFrame) -> DataFrame:
+    """Add the order facts to lines that were joined with each ``erp_po_id`` of their order.
+
+    An order can be listed twice with different ids, or with none, so those must be the same.
+    """
+    h = header.withColumnsRenamed({"purchase_order_wid": "_order", "erp_po_id": "_erp"})
+    same = (F.col("purchase_order_wid") == F.col("_order")) & F.col("erp_po_id").eqNullSafe(F.col("_erp"))
+    return b.join(h, same).drop("_order", "_erp")
+
+
 def assemble_backlog(t: BacklogTables, grain: str = PO_LINE, year_floor: int = 2020,
                      containers: DataFrame | None = None) -> DataFrame:
     """Assembled backlog with all output columns plus the descriptive columns.
@@ -149,25 +190,19 @@ def assemble_backlog(t: BacklogTables, grain: str = PO_LINE, year_floor: int = 2
     )
     if containers is not None:
         lines = lines.join(containers, "container_name", "left_semi")
-    b = lines.join(_header_side(t, year_floor, grain), "purchase_order_wid", "inner")
-    b = left_join_spread_nulls(b, _item_side(t), ["sales_order_item_wid"],
-                               ["sales_order_item_wid"], spread_by=["po_item_wid"])
-    b = left_join_spread_busy(b, _container_side(t), "container_name",
-                              busy_keys(t.po_lines, "container_name"), spread_by=["po_item_wid"])
-    b = left_join_spread_nulls(b, _erp_side(t), ["erp_po_id", "po_line_number"],
-                               ["transaction_id", "transaction_line_id"],
-                               spread_by=["po_item_wid"])
-    vol = reconciled_volume(t.po_lines, t.container_details).select(
-        "po_item_wid", F.col("ext_cbm").alias("cbm"))
-    b = b.join(vol, "po_item_wid", "left")
+    header = _header_side(t, year_floor, grain)
     extra: list = []
     if grain == SHIPMENT_DETAIL:
-        dd = t.deliveries.where(F.col("po_item_wid").isNotNull()).select(
-            "po_item_wid", "delivery_pod_wid", "domestic_shipment_wid",
-            "domestic_shipment_details_wid", "sales_order_line_detail_id", "tracking_number",
-            F.col("quantity").alias("domestic_shipment_qty"))
-        b = b.join(dd, "po_item_wid", "left")
+        # Read as a whole: what takes few bytes comes first, so that less is shuffled again.
+        orders = header.select("purchase_order_wid", "erp_po_id").distinct()
+        b = _with_items(lines.join(orders, "purchase_order_wid"), t)
+        b = _with_shipments(_with_volume(_with_erp_dates(b, t), t), t)
+        b = _with_header(_with_containers(b, t), header)
         extra = DETAIL_COLUMNS
+    else:
+        # Reports filter by order facts first, which leaves fewer lines for the later joins.
+        b = lines.join(header, "purchase_order_wid", "inner")
+        b = _with_volume(_with_erp_dates(_with_containers(_with_items(b, t), t), t), t)
     b = b.withColumn("so_launch_date", F.coalesce(F.col("bndl_date"), F.col("so_date")))
     return b.select(*BACKLOG_COLUMNS, *extra, *DESCRIPTIVE_COLUMNS)
 

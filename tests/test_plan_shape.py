@@ -57,6 +57,28 @@ def test_backlog_scan_reads_only_used_columns(spark, data_dir):
         assert "shipping_first_name" not in schema and "multifactory" not in schema
 
 
+def _shuffles_with(df, column: str) -> int:
+    """Shuffles of the plan whose rows hold ``column``."""
+    found, nodes = 0, [df._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        found += node.nodeName() == "Exchange" and f"{column}#" in node.output().mkString(" ")
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return found
+
+
+def test_detail_lines_get_wide_order_texts_last(spark, data_dir):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    try:
+        lines = jobs.backlog_lines_detail(spark, f"{data_dir}/sf0.001")
+        # Once with the sales order and once with the purchase order, never with the lines.
+        assert _shuffles_with(lines, "email") == 2
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_newest_feed_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(jobs.containers_missing_from_feed(spark, f"{data_dir}/sf0.001"))
     feed_scans = [s for s in _scans(plan, "carrier_feed") if "container_number" in s]

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from frames import DAY, TS, backlog_rows, config, dec, tables
 from orderflow.config import BacklogSettings
 from orderflow.operators import status
-from orderflow.operators.assemble import backlog_lines_detail
+from orderflow.operators.assemble import backlog_lines, backlog_lines_detail
 from orderflow.operators.relations import feed_clean
 from orderflow.plans import reports
 from orderflow.plans.backlog import classified_backlog
@@ -144,6 +144,18 @@ def test_each_delivery_row_repeats_its_line(spark):
     assert rows(got) == Counter([(1, 7, 7, 20220301), (1, 8, 8, None), (2, None, None, None)])
 
 
+def test_repeated_orders_keep_their_own_erp_lines(spark):
+    orders = [("a", 8), ("b", 9), ("b", 9), ("c", None), ("d", None)]
+    t = tables(spark, purchase_orders=[{"purchase_order_wid": 1, "po_number": name, "erp_po_id": erp,
+                                        "po_created_date_wid": 20220101} for name, erp in orders],
+               po_lines=[{"po_item_wid": 1, "purchase_order_wid": 1, "po_line_number": 1}],
+               erp_transactions=[{"transaction_id": i, "transaction_type": "Purchase Order"} for i in (8, 9)],
+               erp_lines=[{"transaction_id": i, "transaction_line_id": 1, "est_cbm": dec(i)} for i in (8, 9)])
+    assert rows(backlog_lines_detail(t).select("po_number", "est_cbm")) == rows(
+        backlog_lines(t).select("po_number", "est_cbm")) == Counter(
+            (name, dec(erp)) for name, erp in orders)
+
+
 def test_blank_feed_text_is_missing(spark):
     feed = tables(spark, carrier_feed=[{"container_number": "C", "delivered_at": TS, "feed_file": "f",
                                         "destination_actual_arrival_date": value} for value in ("", "TBD", None)])
