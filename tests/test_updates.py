@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from frames import TS, tables
+from frames import TS, backlog_rows, config, tables
 from orderflow import jobs
+from orderflow.config import BacklogSettings
 from orderflow.operators.assemble import PO_LINE, assemble_backlog, backlog_lines
 from orderflow.operators.joins import busy_keys, left_join_spread_busy
-from orderflow.plans import backlog, reports, updates
+from orderflow.plans import backlog, delivery, reports, updates
 from orderflow.session import stored_rows
 from orderflow.sinks.publish import (
     commit,
@@ -96,6 +100,37 @@ def test_daily_run_assembles_the_backlog_once(spark, data_dir, scratch, monkeypa
     assert grains == [PO_LINE]
 
 
+def test_daily_lines_are_all_that_some_output_shows(spark, monkeypatch):
+    values = {
+        "so_status": [None, "delivered", "cancellation", "canceled", "open"],
+        "std_index": [None, "std", "non_std", "miss_soi_wid"],
+        "so_date": [None, dt.date(2019, 12, 31), dt.date(2020, 1, 1), dt.date(2021, 12, 31), dt.date(2022, 1, 1)],
+        "mto_dropship": [None, "Dropship", "MTO"],
+        "factory_status": [None, "Cancellation", "Closed"],
+        ("vendor", "container_name", "po_number"): [
+            (None, None, None), ("Vendor B", None, "P"), ("Vendor C1", "ACON0000001", None),
+            ("Excluded Vendor", None, "P"), ("Vendor B", "XCON0000001", "P"), ("Vendor B", None, "PO-EXCLUDED-1")],
+    }
+    *names, together = values
+    lines = [{**dict(zip(names, row)), **dict(zip(together, row[-1]))} for row in product(*values.values())]
+    whole = backlog_rows(spark, lines, T.StructType([T.StructField("piece_description", T.StringType())]))
+    monkeypatch.setattr(reports, "assemble_backlog", lambda *args: whole)
+    t = tables(spark).replacing(backlog_config=config(spark))
+    settings = BacklogSettings(t.backlog_config)
+
+    def outputs(lines):
+        of = t.with_assembled(lines)
+        classified = backlog.classified_backlog(of, settings, restart_path=True)
+        planned = delivery.planned_lines(classified, settings).select(*delivery.PLAN_INPUT_COLUMNS)
+        shown = [reports.backlog_detail_rows(of), reports.exceptions_rows(of)]
+        return [Counter(df.collect()) for df in (
+            planned, *(df.select("po_item_wid", *reports.REPORT_COLUMNS) for df in shown))]
+
+    few = reports.daily_lines(t)
+    assert few.count() < len(lines)
+    assert all(outputs(whole)) and outputs(few) == outputs(whole)
+
+
 def test_stored_rows_go_with_their_block(spark):
     with stored_rows(spark.range(5).selectExpr("id", "nullif(id, 3) AS x")) as rows:
         folder = os.path.dirname(rows.inputFiles()[0].removeprefix("file://"))
